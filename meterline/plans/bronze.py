@@ -80,6 +80,23 @@ def parse_batches(
     return raw.join(owned, SOURCE_FILE_COLUMN, "inner").select(*schema.fieldNames(), SOURCE_FILE_COLUMN, BATCH_COLUMN)
 
 
+def stage_batches(
+    spark: SparkSession,
+    landing_root: str,
+    manifest: DataFrame,
+    path: str,
+    batches: list[int] | None = None,
+    schema: T.StructType = FEED_SCHEMA,
+) -> DataFrame:
+    """Parse batch files and stage every row and column at ``path`` (replaced), read back.
+
+    A raw JSON scan decides corruption by the columns a query reads, and Spark
+    refuses scans that read only the marker; every consumer of a parse should
+    read this staged copy instead.
+    """
+    return stage(spark, parse_batches(spark, landing_root, manifest, batches, schema), path)
+
+
 def ingest(
     spark: SparkSession,
     landing_root: str,
