@@ -59,42 +59,27 @@ def measure(c: str | Column) -> Column:
     return _col(c).try_cast(MEASURE_TYPE)
 
 
-def half_up_units(num: Column, den: Column, places: int) -> Column:
+def half_up_units(num: str, den: str, places: int) -> Column:
     """num / den rounded half-up (away from zero) to ``places`` decimals, as integer units.
 
-    Both inputs must be integer-valued (integral or scale-0 decimal). The
-    result is ``floor((2|num| * 10^places + |den|) / (2|den|))`` with the sign
-    restored, computed in exact integer arithmetic, so no intermediate rounding
+    ``num`` and ``den`` are SQL expressions (usually column names) with
+    integer values. The result is ``(2|num| * 10^places + |den|) div (2|den|)``
+    with the sign restored: exact integer division, so no intermediate rounding
     can move a value across a tie. A zero or NULL denominator gives NULL.
+    Each input appears once per branch, which keeps generated code small;
+    compute inputs into named columns first when they are themselves complex.
     """
-    n = num.cast(INTEGER_DECIMAL)
-    d = den.cast(INTEGER_DECIMAL)
-    top = F.abs(n) * F.lit(2 * 10**places) + F.abs(d)
-    bottom = F.abs(d) * F.lit(2)
-    units = exact_floor_div(top, bottom)
-    return F.when(d != 0, F.when((n < 0) != (d < 0), -units).otherwise(units))
+    n = f"CAST(({num}) AS DECIMAL(38, 0))"
+    d = f"CAST(({den}) AS DECIMAL(38, 0))"
+    units = f"((abs({n}) * {2 * 10**places} + abs({d})) div (abs({d}) * 2))"
+    return F.expr(f"CASE WHEN {d} = 0 THEN NULL WHEN ({n} < 0) <> ({d} < 0) THEN -{units} ELSE {units} END")
 
 
-def half_up_ratio(num: Column, den: Column, places: int) -> Column:
+def half_up_ratio(num: str, den: str, places: int) -> Column:
     """``half_up_units`` as a double with ``places`` decimals."""
     return half_up_units(num, den, places).cast("double") / F.lit(float(10**places))
 
 
-def exact_floor_div(a: Column, b: Column) -> Column:
-    """floor(a / b) for non-negative integer-valued a and positive b, exactly.
-
-    Decimal division keeps at least six fractional digits, so its floor is off
-    by at most one; a single comparison step corrects it.
-    """
-    q = F.floor(a / b).cast(INTEGER_DECIMAL)
-    return (
-        F.when(q * b > a, q - 1)
-        .when((q + 1) * b <= a, q + 1)
-        .otherwise(q)
-        .cast(INTEGER_DECIMAL)
-    )
-
-
 def scaled_units(c: Column, scale: int = MEASURE_SCALE) -> Column:
     """An exact decimal with ``scale`` places as an integer count of its smallest unit."""
     return (c * F.lit(10**scale)).cast(INTEGER_DECIMAL)

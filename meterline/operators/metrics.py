@@ -21,21 +21,14 @@ def _units(c: str) -> Column:
     return scaled_units(F.sum(measure(c)), MEASURE_SCALE)
 
 
-def _round_units(units: Column, places: int) -> Column:
-    """Integer micro-units to a double rounded half-up to ``places``."""
-    return half_up_ratio(units, F.lit(10**MEASURE_SCALE), places)
-
-
-def _mean(units: Column, count: Column, places: int) -> Column:
-    """Half-up mean of a micro-unit sum over ``count`` rows."""
-    return half_up_ratio(units, count * F.lit(10**MEASURE_SCALE), places)
-
-
 def summarize(df: DataFrame, key: str = "vendor_id", places: int = 2) -> DataFrame:
     """Per key: trips, fare sum, mean fare, mean distance, mean passengers, max fare.
 
-    Rows come out ordered by revenue, highest first.
+    Sums are exact micro-unit integers; every rounded value is computed from
+    those named columns in one projection. Rows come out ordered by revenue,
+    highest first.
     """
+    unit = 10**MEASURE_SCALE
     grouped = df.groupBy(key).agg(
         F.count(F.lit(1)).alias("total_trips"),
         _units("fare_amount").alias("_fare"),
@@ -49,10 +42,10 @@ def summarize(df: DataFrame, key: str = "vendor_id", places: int = 2) -> DataFra
     out = grouped.select(
         key,
         F.col("total_trips").cast("long").alias("total_trips"),
-        _round_units(F.col("_fare"), places).alias("total_revenue"),
-        _mean(F.col("_fare"), F.col("_n_fare"), places).alias("avg_fare"),
-        _mean(F.col("_dist"), F.col("_n_dist"), places).alias("avg_distance_miles"),
-        _mean(F.col("_pax"), F.col("_n_pax"), places).alias("avg_passengers"),
+        half_up_ratio("_fare", str(unit), places).alias("total_revenue"),
+        half_up_ratio("_fare", f"_n_fare * {unit}", places).alias("avg_fare"),
+        half_up_ratio("_dist", f"_n_dist * {unit}", places).alias("avg_distance_miles"),
+        half_up_ratio("_pax", f"_n_pax * {unit}", places).alias("avg_passengers"),
         F.round(F.col("_max"), places).cast("double").alias("max_fare"),
     )
     return ordered(out, "total_revenue", [key])
@@ -66,15 +59,19 @@ def distribution(df: DataFrame, key: str = "payment_type", places: int = 2) -> D
     sum over the grouped rows (one row per code), never a second scan of the
     trips. Labels are added after grouping, so several codes can be Unknown.
     """
+    unit = 10**MEASURE_SCALE
     grouped = df.groupBy(key).agg(F.count(F.lit(1)).alias("trip_count"), _units("fare_amount").alias("_fare"))
-    total = F.sum("_fare").over(Window.partitionBy())
-    revenue_cents = half_up_units(F.col("_fare"), F.lit(10 ** (MEASURE_SCALE - places)), 0)
-    out = grouped.select(
+    with_total = grouped.select(
+        "*",
+        half_up_units("_fare", str(10 ** (MEASURE_SCALE - places)), 0).alias("_cents"),
+        F.sum("_fare").over(Window.partitionBy()).alias("_total"),
+    )
+    out = with_total.select(
         key,
         F.col("trip_count").cast("long").alias("trip_count"),
-        _round_units(F.col("_fare"), places).alias("revenue"),
-        # share % = cents * 10^6 / total micro-units, rounded half-up to `places`.
-        half_up_ratio(revenue_cents * F.lit(10**MEASURE_SCALE), total, places).alias("revenue_share_%"),
+        half_up_ratio("_fare", str(unit), places).alias("revenue"),
+        # share % = rounded cents * 10^6 / total micro-units, rounded half-up.
+        half_up_ratio(f"_cents * {unit}", "_total", places).alias("revenue_share_%"),
         label(key).alias("payment_label"),
     )
     return ordered(out, "revenue", [key])

@@ -58,7 +58,7 @@ def test_rounding_is_half_up_on_shortest_decimal(spark):
 
 def test_half_up_ratio_exact_at_ties(spark):
     df = spark.createDataFrame([(1, 16), (5, 1000), (-5, 1000), (2, 3), (1, 0), (0, 7)], "n long, d long")
-    got = [r[0] for r in df.select(half_up_ratio(F.col("n") * 100, F.col("d"), 1)).collect()]
+    got = [r[0] for r in df.select(half_up_ratio("n * 100", "d", 1)).collect()]
     assert got == [6.3, 0.5, -0.5, 66.7, None, 0.0]
 
 
