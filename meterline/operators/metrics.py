@@ -21,12 +21,17 @@ def _units(c: str) -> Column:
     return scaled_units(F.sum(measure(c)), MEASURE_SCALE)
 
 
-def summarize(df: DataFrame, key: str = "vendor_id", places: int = 2) -> DataFrame:
+def row_count(df: DataFrame) -> DataFrame:
+    """One row: the number of rows, repeats counted."""
+    return df.agg(F.count(F.lit(1)).cast("long").alias("row_count"))
+
+
+def summarize(df: DataFrame, key: str = "vendor_id", places: int = 2, sort: bool = True) -> DataFrame:
     """Per key: trips, fare sum, mean fare, mean distance, mean passengers, max fare.
 
     Sums are exact micro-unit integers; every rounded value is computed from
-    those named columns in one projection. Rows come out ordered by revenue,
-    highest first.
+    those named columns in one projection. With ``sort`` rows come out ordered
+    by revenue, highest first (skip it before writing: storage keeps no order).
     """
     unit = 10**MEASURE_SCALE
     grouped = df.groupBy(key).agg(
@@ -48,10 +53,23 @@ def summarize(df: DataFrame, key: str = "vendor_id", places: int = 2) -> DataFra
         half_up_ratio("_pax", f"_n_pax * {unit}", places).alias("avg_passengers"),
         F.round(F.col("_max"), places).cast("double").alias("max_fare"),
     )
-    return ordered(out, "total_revenue", [key])
+    return ordered(out, "total_revenue", [key]) if sort else out
 
 
-def distribution(df: DataFrame, key: str = "payment_type", places: int = 2) -> DataFrame:
+def share_of_total(grouped: DataFrame, units: str, places: int = 2, name: str = "revenue_share_%") -> DataFrame:
+    """Add each group's rounded measure as a percentage of the unrounded total.
+
+    ``units`` names an exact micro-unit sum per group. The group value is first
+    rounded half-up to ``places``; the total is a window sum over the grouped
+    rows (one row per group), so the source is not scanned twice.
+    """
+    cents = half_up_units(units, str(10 ** (MEASURE_SCALE - places)), 0)
+    staged = grouped.select("*", cents.alias("_rounded"), F.sum(units).over(Window.partitionBy()).alias("_total"))
+    share = half_up_ratio(f"_rounded * {10**MEASURE_SCALE}", "_total", places)
+    return staged.withColumn(name, share).drop("_rounded", "_total")
+
+
+def distribution(df: DataFrame, key: str = "payment_type", places: int = 2, sort: bool = True) -> DataFrame:
     """Per payment code: trips, revenue, share of total revenue and label.
 
     NULL is its own group. The share divides the rounded group revenue by the
@@ -61,20 +79,15 @@ def distribution(df: DataFrame, key: str = "payment_type", places: int = 2) -> D
     """
     unit = 10**MEASURE_SCALE
     grouped = df.groupBy(key).agg(F.count(F.lit(1)).alias("trip_count"), _units("fare_amount").alias("_fare"))
-    with_total = grouped.select(
-        "*",
-        half_up_units("_fare", str(10 ** (MEASURE_SCALE - places)), 0).alias("_cents"),
-        F.sum("_fare").over(Window.partitionBy()).alias("_total"),
-    )
-    out = with_total.select(
+    shared = share_of_total(grouped, "_fare", places)
+    out = shared.select(
         key,
         F.col("trip_count").cast("long").alias("trip_count"),
         half_up_ratio("_fare", str(unit), places).alias("revenue"),
-        # share % = rounded cents * 10^6 / total micro-units, rounded half-up.
-        half_up_ratio(f"_cents * {unit}", "_total", places).alias("revenue_share_%"),
+        F.col("revenue_share_%"),
         label(key).alias("payment_label"),
     )
-    return ordered(out, "revenue", [key])
+    return ordered(out, "revenue", [key]) if sort else out
 
 
 def total(df: DataFrame, column: str = "fare_amount") -> DataFrame:

@@ -45,7 +45,7 @@ def negative_fare_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trips(spark, data_dir).agg(F.count(F.lit(1)).cast("long").alias("row_count"))
+    return metrics.row_count(trips(spark, data_dir))
 
 
 def pickup_zone_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

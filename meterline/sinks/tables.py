@@ -19,6 +19,17 @@ class SourceIsDestination(ValueError):
     """A replace whose rows are read from the location being replaced."""
 
 
+class StreamSinkWrite(ValueError):
+    """A batch write into the folder of a streaming file sink."""
+
+
+def _refuse_stream_sink(spark: SparkSession, path: str) -> None:
+    # A streaming file sink lists its files in _spark_metadata; files written
+    # beside that log would be invisible to readers of the sink, or corrupt it.
+    if path_exists(spark, f"{path.rstrip('/')}/_spark_metadata"):
+        raise StreamSinkWrite(f"{path} is a streaming sink; batch writes into it are refused")
+
+
 def _shape(schema: T.StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
@@ -60,6 +71,7 @@ def append(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str
     The stored schema is compared column by column (name and type, in order)
     before anything is written; a mismatch raises ``SchemaMismatch``.
     """
+    _refuse_stream_sink(spark, path)
     if path_exists(spark, path):
         stored = spark.read.parquet(path).schema
         if not _same_shape(stored, df.schema, partition_by or []):
@@ -98,6 +110,7 @@ def replace(df: DataFrame, path: str, partition_by: list[str] | None = None, per
     Overwriting the location the rows are read from would destroy them before
     they are read, so that case raises ``SourceIsDestination`` and writes nothing.
     """
+    _refuse_stream_sink(df.sparkSession, path)
     if reads_from(df, path):
         raise SourceIsDestination(f"refusing to overwrite {path}: the rows are read from it")
     writer = df.write.mode("overwrite")

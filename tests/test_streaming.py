@@ -63,3 +63,17 @@ def test_mismatched_checkpoint_is_rejected(spark, tmp_root):
     with pytest.raises(streaming.CheckpointMismatch):
         streaming.ingest_stream(spark, land, tmp_root + "/new_sink", ck)
     assert streaming.read_sink(spark, sink).count() == 2
+
+
+def test_batch_writes_into_a_stream_sink_are_refused(spark, tmp_root):
+    from meterline.sinks.tables import StreamSinkWrite, append, replace
+
+    land, sink, ck = tmp_root + "/land", tmp_root + "/sink", tmp_root + "/ck"
+    write_file(land, "f1.json", FILE_1)
+    streaming.ingest_stream(spark, land, sink, ck)
+    rows = streaming.read_sink(spark, sink)
+    with pytest.raises(StreamSinkWrite):
+        append(spark, rows, sink)
+    with pytest.raises(StreamSinkWrite):
+        replace(rows.limit(1), sink)
+    assert streaming.read_sink(spark, sink).count() == 2
