@@ -121,13 +121,15 @@ def ingest_stream(
     checkpoint: str,
     schema: T.StructType = FEED_SCHEMA,
     dead_letters: tuple[str, str] | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = 1000,
     timeout_s: float = 600.0,
 ) -> None:
     """One incremental run: new files' well-formed rows appended to ``sink``.
 
-    With ``dead_letters=(path, checkpoint)`` the corrupt lines of the same
-    files go to a second sink under their own checkpoint.
+    A backlog is drained in micro-batches of at most ``max_files_per_trigger``
+    files, so each batch (and its commit) stays bounded however many files
+    wait. With ``dead_letters=(path, checkpoint)`` the corrupt lines of the
+    same files go to a second sink under their own checkpoint.
     """
     run_stream(spark, bronze_stream(spark, landing_root, schema, max_files_per_trigger), sink, checkpoint, timeout_s)
     if dead_letters is not None:
