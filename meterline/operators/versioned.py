@@ -209,5 +209,8 @@ def expire(df: DataFrame, horizon: int | None, key: str = KEY) -> DataFrame:
     """
     if horizon is None:
         return df
-    nxt = F.lead(VERSION).over(Window.partitionBy(key).orderBy(VERSION))
+    # The key's next strictly later version (a range frame over integer versions),
+    # so copies of one (key, version) row never count as later rows of each other.
+    later = Window.partitionBy(key).orderBy(VERSION).rangeBetween(1, Window.unboundedFollowing)
+    nxt = F.min(VERSION).over(later)
     return df.withColumn("_next", nxt).where(F.col("_next").isNull() | (F.col("_next") > F.lit(horizon))).drop("_next")

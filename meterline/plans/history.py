@@ -168,7 +168,9 @@ WITH horizon AS (
   SELECT max(version) AS h FROM trip_versions
   WHERE written_at <= (SELECT max(written_at) FROM trip_versions) - INTERVAL 168 HOUR
 ), spans AS (
-  SELECT *, lead(version) OVER (PARTITION BY trip_id ORDER BY version) AS next_version FROM trip_versions
+  SELECT *, min(version) OVER (PARTITION BY trip_id ORDER BY version
+                               RANGE BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_version
+  FROM trip_versions
 )
 SELECT trip_id, version, op, written_at, vendor_id, pickup_datetime, passenger_count, trip_distance, fare_amount, payment_type
 FROM spans, horizon WHERE horizon.h IS NULL OR next_version IS NULL OR next_version > horizon.h

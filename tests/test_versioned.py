@@ -107,3 +107,12 @@ def test_expire_keeps_every_snapshot_from_the_horizon(spark):
 def test_history_lists_each_version(spark):
     hist = {r.version: (r.op, r.rows) for r in versioned.history(_table(spark, HISTORY)).collect()}
     assert hist == {v: (next(r[2] for r in HISTORY if r[1] == v), len(list(g))) for v, g in itertools.groupby(sorted(HISTORY, key=lambda r: r[1]), key=lambda r: r[1])}
+
+
+def test_expire_treats_copies_of_a_row_as_one(spark):
+    copies = HISTORY + [HISTORY[0]]
+    kept = versioned.expire(_table(spark, copies), 3)
+    trip_1 = sorted(r.version for r in kept.where("trip_id = 1").collect())
+    assert trip_1 == [3]
+    trip_2 = sorted(r.version for r in kept.where("trip_id = 2").collect())
+    assert trip_2 == [0, 6]
