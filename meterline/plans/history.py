@@ -49,8 +49,8 @@ def store_by_version(spark: SparkSession, df: DataFrame, name: str = "versioned"
     return path
 
 
-def snapshot_as_of(spark: SparkSession, data_dir: str, version: int = 5) -> DataFrame:
-    """The table as it stood at ``version``."""
+def snapshot_as_of(spark: SparkSession, data_dir: str, version: int = 0) -> DataFrame:
+    """The table as it stood at ``version`` (by default its first write)."""
     return versioned.snapshot(versions(spark, data_dir), version).select(*SNAPSHOT_COLUMNS)
 
 
@@ -130,7 +130,9 @@ SELECT * FROM (
 ) WHERE rn = 1
 """
 _SNAPSHOT_SELECT = "SELECT trip_id, version, vendor_id, pickup_datetime, passenger_count, trip_distance, fare_amount, payment_type FROM ({rows})"
-SNAPSHOT_AT_VERSION_5_SQL = _SNAPSHOT_SELECT.format(rows=_NEWEST_AT_OR_BELOW.format(v=5))
+# The snapshot at any version: fill in {version}.
+SNAPSHOT_AS_OF_SQL_TEMPLATE = _SNAPSHOT_SELECT.format(rows=_NEWEST_AT_OR_BELOW.format(v="{version}"))
+SNAPSHOT_AT_FIRST_VERSION_SQL = SNAPSHOT_AS_OF_SQL_TEMPLATE.format(version=0)
 SNAPSHOT_LATEST_SQL = _SNAPSHOT_SELECT.format(rows=_NEWEST_AT_OR_BELOW.format(v="(SELECT max(version) FROM trip_versions)"))
 VERSION_HISTORY_SQL = """
 SELECT version, max(op) AS op, max(written_at) AS written_at, CAST(count(*) AS BIGINT) AS rows

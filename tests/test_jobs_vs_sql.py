@@ -20,7 +20,7 @@ CASES = {
     "payment_labels": (explore.payment_labels, explore.PAYMENT_CODE_LABELS_SQL),
     "column_arithmetic": (explore.column_arithmetic, explore.TIP_PERCENT_SQL),
     "rounded_measures": (explore.rounded_measures, explore.ROUNDED_TRIPS_SQL),
-    "snapshot_as_of": (history.snapshot_as_of, history.SNAPSHOT_AT_VERSION_5_SQL),
+    "snapshot_as_of": (history.snapshot_as_of, history.SNAPSHOT_AT_FIRST_VERSION_SQL),
     "snapshot_latest": (history.snapshot_latest, history.SNAPSHOT_LATEST_SQL),
     "version_history": (history.version_history, history.VERSION_HISTORY_SQL),
     "version_row_counts": (history.version_row_counts, history.VERSION_ROW_COUNTS_SQL),
@@ -83,3 +83,11 @@ def test_limit_rows_is_a_sub_multiset(spark, tables):
     for r in got:
         assert pool.get(r, 0) > 0
         pool[r] -= 1
+
+
+@pytest.mark.parametrize("version", [-1, 0, 4, 5, 9, 40])
+def test_snapshot_at_each_version_equals_sql(spark, tables, version):
+    folder, con = tables
+    got = history.snapshot_as_of(spark, folder, version).collect()
+    want = con.execute(history.SNAPSHOT_AS_OF_SQL_TEMPLATE.format(version=version)).fetchall()
+    assert _bag(got) == _bag(want)
