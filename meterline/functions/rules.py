@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterline.functions.scalars import typed_timestamp
-
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -51,4 +49,4 @@ def trip_rules() -> dict[str, Column]:
     }
 
 
-__all__ = ["not_null", "positive", "in_range", "trip_rules", "typed_timestamp"]
+__all__ = ["not_null", "positive", "in_range", "trip_rules"]

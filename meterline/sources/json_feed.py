@@ -35,11 +35,21 @@ def _root_path(root: str) -> str:
     return path.rstrip("/")
 
 
-def relative_file(file_path: Column, root: str) -> Column:
-    """The part of a scanned file's URI after the landing root's path."""
+def decoded_path(file_uri: Column) -> Column:
+    """A scanned file's URI with its percent-escapes decoded (``%20`` → space).
+
+    ``+`` is kept literal: it is escaped first, because ``url_decode`` would
+    otherwise read it as a space.
+    """
+    return F.url_decode(F.regexp_replace(file_uri, r"\+", "%2B"))
+
+
+def relative_file(file_uri: Column, root: str) -> Column:
+    """The part of a scanned file's decoded URI after the landing root's path."""
     prefix = _root_path(root) + "/"
-    start = F.locate(prefix, file_path)
-    return F.when(start > 0, file_path.substr(start + len(prefix), F.length(file_path)))
+    path = decoded_path(file_uri)
+    start = F.locate(prefix, path)
+    return F.when(start > 0, path.substr(start + len(prefix), F.length(path)))
 
 
 def read_json(spark: SparkSession, root: str, schema: T.StructType = FEED_SCHEMA, paths: list[str] | None = None) -> DataFrame:

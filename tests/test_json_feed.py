@@ -93,3 +93,10 @@ def test_full_parse_regardless_of_columns_read(spark, tmp_root):
     staged = stage_batches(spark, tmp_root, m, tmp_root + "/_stage")
     assert staged.where(F.col(CORRUPT_COLUMN).isNotNull()).select("vendor_id").count() == 1
     assert read_json(spark, tmp_root).count() == 2
+
+
+def test_file_names_with_special_characters(spark, tmp_root):
+    rel = "in dir+1/a b+c%d.json"
+    write_file(tmp_root, rel, ['{"vendor_id":"1"}'])
+    staged = stage_batches(spark, tmp_root, manifest(spark, [(rel, "batch", 3)]), tmp_root + "/_stage")
+    assert [(r["_source_file"], r["ingest_batch"]) for r in staged.collect()] == [(rel, 3)]
