@@ -103,7 +103,7 @@ def catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_named(spark, name)
 
 
-# Reference SQL (DuckDB dialect) stating what each job returns, over the table
+# Expected-result SQL (DuckDB dialect) stating what each job returns, over the table
 # registered as the view trip_records. Tests compare the jobs with it.
 ALL_TRIPS_SQL = "SELECT * FROM trip_records"
 TRIPS_ABOVE_TWO_PASSENGERS_SQL = "SELECT * FROM trip_records WHERE passenger_count > 2"

@@ -121,7 +121,7 @@ def expire_versions(spark: SparkSession, data_dir: str, retention_hours: int = R
     return spark.read.parquet(path).select(*df.columns)
 
 
-# Reference SQL (DuckDB dialect) stating what each job returns, over the table
+# Expected-result SQL (DuckDB dialect) stating what each job returns, over the table
 # registered as the view trip_versions. Tests compare the jobs with it.
 _NEWEST_AT_OR_BELOW = """
 SELECT * FROM (

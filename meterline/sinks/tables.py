@@ -47,7 +47,7 @@ def reads_from(df: DataFrame, path: str) -> bool:
     """Whether any file behind ``df`` lies under ``path``.
 
     A target that does not exist yet cannot be read from, so the file list
-    (metadata the driver holds for the scan anyway) is only consulted when
+    (metadata Spark's driver holds for the scan anyway) is only consulted when
     the target already exists.
     """
     if not path_exists(df.sparkSession, path):

@@ -1,4 +1,4 @@
-"""Exploration and lifecycle jobs against their reference SQL, run in DuckDB."""
+"""Exploration and lifecycle jobs against their expected-result SQL, run in DuckDB."""
 
 import datetime as dt
 import math
@@ -54,7 +54,7 @@ def tables(request, data_dir):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_equals_reference_sql(spark, tables, name):
+def test_job_equals_expected_sql(spark, tables, name):
     folder, con = tables
     job, sql = CASES[name]
     got = job(spark, folder).collect()
