@@ -20,6 +20,7 @@ def test_pattern_shape():
 
 
 def test_typed_timestamp_accepts_only_the_exact_shape(spark):
+    # made-up pickup texts, all but the first deliberately malformed
     values = [
         "2024-01-31 08:05:09",
         "2024-01-31T08:05:09",

@@ -15,6 +15,7 @@ def _parse(spark, root, lines):
 
 
 def test_line_outcomes(spark, tmp_root):
+    # Made-up feed lines, many deliberately broken, each with the outcome the reader must give.
     ok = '"vendor_id":"1","pickup_datetime":"2024-01-01 10:00:00"'
     cases = {
         # integer field: text, quoted digits, empty text, 2.0 and 3e9 are corrupt
@@ -54,6 +55,7 @@ def test_line_outcomes(spark, tmp_root):
 
 
 def test_arrays_blank_lines_and_values(spark, tmp_root):
+    # made-up lines for the test
     lines = [
         '[{"vendor_id":"1","fare_amount":1.5},{"vendor_id":"2","fare_amount":2.5}]',
         "[]",
@@ -68,6 +70,7 @@ def test_arrays_blank_lines_and_values(spark, tmp_root):
 
 
 def test_source_file_and_batch_attached(spark, tmp_root):
+    # made-up files; "bad" is a deliberately broken line
     write_file(tmp_root, "in/x/one.json", ['{"vendor_id":"1"}', "bad"])
     write_file(tmp_root, "in/y/two.json", ['{"vendor_id":"2"}'])
     write_file(tmp_root, "in/y/stream.json", ['{"vendor_id":"3"}'])
@@ -88,6 +91,7 @@ def test_selected_batches_read_only_their_files(spark, tmp_root):
 
 def test_full_parse_regardless_of_columns_read(spark, tmp_root):
     # a type error in a column a later step does not read must still mark the line corrupt
+    # (made-up lines for the test)
     write_file(tmp_root, "a.json", ['{"vendor_id":"1","passenger_count":"x"}', '{"vendor_id":"2"}'])
     m = manifest(spark, [("a.json", "batch", 1)])
     staged = stage_batches(spark, tmp_root, m, tmp_root + "/_stage")

@@ -66,6 +66,7 @@ def test_rerun_replaces_only_its_batch(spark, tmp_root):
 
 
 def test_unknown_rules_quarantined_by_default_and_dropped_on_request(spark, tmp_root):
+    # made-up trips: undecided rules, a repeated key and an empty vendor
     lines = [
         '{"vendor_id":"1","pickup_datetime":"2024-01-01 10:00:00","passenger_count":1,"trip_distance":1.0,"fare_amount":null,"payment_type":"1"}',
         '{"vendor_id":null,"pickup_datetime":"2024-01-01 10:00:00","passenger_count":1,"trip_distance":1.0,"fare_amount":null,"payment_type":"1"}',

@@ -14,6 +14,7 @@ T0 = dt.datetime(2024, 1, 1, 10, 0, 0)
 
 
 def test_dedupe_keeps_first_by_order_with_nulls_first(spark):
+    # made-up trips sharing keys
     rows = [
         ("1", T0, 2, 1.0, 11.0, "1"),
         ("1", T0, 2, 1.0, 10.0, "2"),
