@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterline.operators.parse import corrupt, well_formed
+from meterline.operators.reports import batch_reconciliation
 from meterline.plans.layout import Layout
 from meterline.schema import BATCH_COLUMN, CORRUPT_COLUMN, FEED_SCHEMA, SOURCE_FILE_COLUMN, TRIP_FIELDS
-from meterline.session import prepare
-from meterline.sinks.tables import replace, stage, write_dead_letters
+from meterline.session import path_exists, prepare
+from meterline.sinks.tables import append, replace, stage, write_dead_letters
 from meterline.sources.json_feed import read_json
 
 # Bronze as stored: the trip fields as received, the file they came from, and the batch partition.
@@ -109,7 +110,8 @@ def ingest(
 
     Steps: parse → stage (all rows, all columns, replaced each run) → well-formed
     rows replace their batches in bronze → corrupt lines, if any, replace their
-    batches' dead letters as JSON objects wrapping the raw line.
+    batches' dead letters as JSON objects wrapping the raw line → one ledger
+    row per batch of the run (files, parsed rows, bronze rows, dead letters).
     """
     prepare(spark)
     parsed = parse_batches(spark, landing_root, manifest, batches, schema)
@@ -126,6 +128,10 @@ def ingest(
     if counts["corrupt"]:
         bad = corrupt(staged).select(SOURCE_FILE_COLUMN, CORRUPT_COLUMN, BATCH_COLUMN)
         write_dead_letters(bad, layout.dead_letters, partition_by=[BATCH_COLUMN])
+    ledger = batch_reconciliation(staged, batch_files(manifest, batches)).withColumn(
+        "ingested_at", F.current_timestamp()
+    )
+    append(spark, ledger, layout.ingest_ledger)
     return IngestRun(
         staged=staged,
         parsed_rows=int(counts["parsed"]),
@@ -134,6 +140,41 @@ def ingest(
     )
 
 
+def pending_batches(spark: SparkSession, manifest: DataFrame, layout: Layout) -> list[int]:
+    """Batches listed in the manifest that no run has ingested yet (per the ledger).
+
+    An anti-join of two small tables (one row per batch); only the ids, one
+    per pending batch, reach the driver.
+    """
+    owned = batch_files(manifest).select(BATCH_COLUMN).distinct()
+    if path_exists(spark, layout.ingest_ledger):
+        owned = owned.join(spark.read.parquet(layout.ingest_ledger).select(BATCH_COLUMN), BATCH_COLUMN, "left_anti")
+    return sorted(int(r[0]) for r in owned.collect())
+
+
+def ingest_pending(
+    spark: SparkSession,
+    landing_root: str,
+    manifest: DataFrame,
+    layout: Layout,
+    schema: T.StructType = FEED_SCHEMA,
+) -> IngestRun | None:
+    """Ingest only batches not yet in the ledger, reading only their files.
+
+    Routine runs then cost in proportion to newly landed data, not to the
+    whole landing zone. Returns None when nothing is pending.
+    """
+    todo = pending_batches(spark, manifest, layout)
+    if not todo:
+        return None
+    return ingest(spark, landing_root, manifest, layout, batches=todo, schema=schema)
+
+
+def read_ledger(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Every run's per-batch counts, newest runs last (a batch rerun adds a row)."""
+    return spark.read.parquet(layout.ingest_ledger)
+
+
 def read_bronze(spark: SparkSession, layout: Layout) -> DataFrame:
     """The bronze table: trip fields as received, source file and ingest batch."""
     return spark.read.schema(BRONZE_TABLE_SCHEMA).parquet(layout.bronze)

@@ -34,6 +34,10 @@ class Layout:
     def dead_letters(self) -> str:
         return self._p("dead_letters")
 
+    @property
+    def ingest_ledger(self) -> str:
+        return self._p("bronze_ledger")
+
     @property
     def silver(self) -> str:
         return self._p("silver")
