@@ -184,8 +184,11 @@ def read_dead_letter_table(spark: SparkSession, layout: Layout) -> DataFrame:
     """Dead letters parsed back from JSON: source file, raw line and batch.
 
     The reader's own corrupt-record column is renamed, since the stored field
-    shares its default name and would otherwise be read as NULL.
+    shares its default name and would otherwise be read as NULL. Dead letters
+    are only written when there are any, so a missing folder reads as empty.
     """
+    if not path_exists(spark, layout.dead_letters):
+        return spark.createDataFrame([], DEAD_LETTER_SCHEMA)
     return (
         spark.read.schema(DEAD_LETTER_SCHEMA)
         .option("columnNameOfCorruptRecord", "_unreadable_dead_letter")

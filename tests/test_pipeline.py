@@ -132,3 +132,12 @@ def test_pending_ingest_reads_only_new_batches(spark, tmp_root):
     ledger = {r.ingest_batch: (r.files, r.parsed_rows) for r in bronze.read_ledger(spark, layout).collect()}
     assert ledger == {1: (1, 3), 2: (1, 4), 3: (1, 0)}
     assert bronze.pending_batches(spark, second, layout) == []
+
+
+def test_clean_batch_writes_no_dead_letters_and_reads_empty(spark, tmp_root):
+    write_file(tmp_root, "in/a.json", MESSY_BATCH[:2])
+    layout = Layout(tmp_root + "/lake")
+    run = bronze.ingest(spark, tmp_root + "/in", manifest(spark, [("a.json", "batch", 1)]), layout)
+    assert run.dead_letters == 0
+    assert bronze.read_dead_letter_table(spark, layout).count() == 0
+    assert read_dead_letters(spark, layout.dead_letters).count() == 0
