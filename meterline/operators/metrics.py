@@ -69,6 +69,14 @@ def share_of_total(grouped: DataFrame, units: str, places: int = 2, name: str =
     return staged.withColumn(name, share).drop("_rounded", "_total")
 
 
+def revenue_shares(df: DataFrame, key: str = "payment_type", places: int = 2) -> DataFrame:
+    """Per key: rounded revenue and its share of the unrounded total revenue."""
+    grouped = df.groupBy(key).agg(_units("fare_amount").alias("_fare"))
+    return share_of_total(grouped, "_fare", places).select(
+        key, half_up_ratio("_fare", str(10**MEASURE_SCALE), places).alias("revenue"), "revenue_share_%"
+    )
+
+
 def distribution(df: DataFrame, key: str = "payment_type", places: int = 2, sort: bool = True) -> DataFrame:
     """Per payment code: trips, revenue, share of total revenue and label.
 
