@@ -141,3 +141,15 @@ def test_clean_batch_writes_no_dead_letters_and_reads_empty(spark, tmp_root):
     assert run.dead_letters == 0
     assert bronze.read_dead_letter_table(spark, layout).count() == 0
     assert read_dead_letters(spark, layout.dead_letters).count() == 0
+
+
+def test_command_line_refresh_then_nothing_pending(spark, tmp_root, landed, capsys):
+    from meterline.__main__ import main
+
+    root, files = landed
+    files.write.parquet(tmp_root + "/manifest")
+    main(["refresh", "--landing", root, "--manifest", tmp_root + "/manifest", "--root", tmp_root + "/lake"])
+    main(["ingest-pending", "--landing", root, "--manifest", tmp_root + "/manifest", "--root", tmp_root + "/lake"])
+    out = capsys.readouterr().out
+    assert "vendor_revenue_summary" in out and out.rstrip().endswith("nothing pending")
+    assert silver.read_silver(spark, Layout(tmp_root + "/lake")).count() == 3
