@@ -26,16 +26,10 @@ def row_count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).cast("long").alias("row_count"))
 
 
-def summarize(df: DataFrame, key: str = "vendor_id", places: int = 2, sort: bool = True) -> DataFrame:
-    """Per key: trips, fare sum, mean fare, mean distance, mean passengers, max fare.
-
-    Sums are exact micro-unit integers; every rounded value is computed from
-    those named columns in one projection. With ``sort`` rows come out ordered
-    by revenue, highest first (skip it before writing: storage keeps no order).
-    """
-    unit = 10**MEASURE_SCALE
-    grouped = df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("total_trips"),
+def _measure_aggs() -> list[Column]:
+    """Exact sums and counts behind both gold tables (micro-unit integers)."""
+    return [
+        F.count(F.lit(1)).alias("_rows"),
         _units("fare_amount").alias("_fare"),
         F.count(measure("fare_amount")).alias("_n_fare"),
         _units("trip_distance").alias("_dist"),
@@ -43,19 +37,58 @@ def summarize(df: DataFrame, key: str = "vendor_id", places: int = 2, sort: bool
         _units("passenger_count").alias("_pax"),
         F.count(measure("passenger_count")).alias("_n_pax"),
         F.max(measure("fare_amount")).alias("_max"),
-    )
-    out = grouped.select(
+    ]
+
+
+def vendor_columns(grouped: DataFrame, key: str = "vendor_id", places: int = 2) -> DataFrame:
+    """The vendor summary's columns from per-key exact sums (``_measure_aggs``)."""
+    unit = 10**MEASURE_SCALE
+    return grouped.select(
         key,
-        F.col("total_trips").cast("long").alias("total_trips"),
+        F.col("_rows").cast("long").alias("total_trips"),
         half_up_ratio("_fare", str(unit), places).alias("total_revenue"),
         half_up_ratio("_fare", f"_n_fare * {unit}", places).alias("avg_fare"),
         half_up_ratio("_dist", f"_n_dist * {unit}", places).alias("avg_distance_miles"),
         half_up_ratio("_pax", f"_n_pax * {unit}", places).alias("avg_passengers"),
         F.round(F.col("_max"), places).cast("double").alias("max_fare"),
     )
+
+
+def payment_columns(grouped: DataFrame, key: str = "payment_type", places: int = 2) -> DataFrame:
+    """The payment distribution's columns from per-key exact sums (``_measure_aggs``)."""
+    shared = share_of_total(grouped, "_fare", places)
+    return shared.select(
+        key,
+        F.col("_rows").cast("long").alias("trip_count"),
+        half_up_ratio("_fare", str(10**MEASURE_SCALE), places).alias("revenue"),
+        F.col("revenue_share_%"),
+        label(key).alias("payment_label"),
+    )
+
+
+def summarize(df: DataFrame, key: str = "vendor_id", places: int = 2, sort: bool = True) -> DataFrame:
+    """Per key: trips, fare sum, mean fare, mean distance, mean passengers, max fare.
+
+    Sums are exact micro-unit integers; every rounded value is computed from
+    those named columns in one projection. With ``sort`` rows come out ordered
+    by revenue, highest first (skip it before writing: storage keeps no order).
+    """
+    out = vendor_columns(df.groupBy(key).agg(*_measure_aggs()), key, places)
     return ordered(out, "total_revenue", [key]) if sort else out
 
 
+def gold_groupings(df: DataFrame, vendor_key: str = "vendor_id", payment_key: str = "payment_type") -> DataFrame:
+    """Both gold groupings from one scan: ``GROUPING SETS ((vendor), (payment))``.
+
+    ``_set`` tells the rows apart (1: per vendor, 2: per payment code). The
+    result holds one row per vendor and per payment code; pass it to
+    ``vendor_columns`` / ``payment_columns`` after selecting its set.
+    """
+    return df.groupingSets([[vendor_key], [payment_key]], vendor_key, payment_key).agg(
+        F.grouping_id().alias("_set"), *_measure_aggs()
+    )
+
+
 def share_of_total(grouped: DataFrame, units: str, places: int = 2, name: str = "revenue_share_%") -> DataFrame:
     """Add each group's rounded measure as a percentage of the unrounded total.
 
@@ -85,16 +118,8 @@ def distribution(df: DataFrame, key: str = "payment_type", places: int = 2, sort
     sum over the grouped rows (one row per code), never a second scan of the
     trips. Labels are added after grouping, so several codes can be Unknown.
     """
-    unit = 10**MEASURE_SCALE
-    grouped = df.groupBy(key).agg(F.count(F.lit(1)).alias("trip_count"), _units("fare_amount").alias("_fare"))
-    shared = share_of_total(grouped, "_fare", places)
-    out = shared.select(
-        key,
-        F.col("trip_count").cast("long").alias("trip_count"),
-        half_up_ratio("_fare", str(unit), places).alias("revenue"),
-        F.col("revenue_share_%"),
-        label(key).alias("payment_label"),
-    )
+    grouped = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"), _units("fare_amount").alias("_fare"))
+    out = payment_columns(grouped, key, places)
     return ordered(out, "revenue", [key]) if sort else out
 
 
