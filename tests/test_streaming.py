@@ -77,3 +77,14 @@ def test_batch_writes_into_a_stream_sink_are_refused(spark, tmp_root):
     with pytest.raises(StreamSinkWrite):
         replace(rows.limit(1), sink)
     assert streaming.read_sink(spark, sink).count() == 2
+
+
+def test_command_line_stream_run(spark, tmp_root):
+    from meterline.__main__ import main
+    from meterline.plans.layout import Layout
+
+    write_file(tmp_root + "/land", "f2.json", FILE_2)
+    main(["stream", "--landing", tmp_root + "/land", "--root", tmp_root + "/lake", "--dead-letters"])
+    layout = Layout(tmp_root + "/lake")
+    assert streaming.read_sink(spark, layout.stream_bronze).count() == 2
+    assert streaming.read_sink(spark, layout.stream_dead_letters).count() == 1

@@ -116,3 +116,19 @@ def test_expire_treats_copies_of_a_row_as_one(spark):
     assert trip_1 == [3]
     trip_2 = sorted(r.version for r in kept.where("trip_id = 2").collect())
     assert trip_2 == [0, 6]
+
+
+def test_command_line_compact_and_expire(spark, tmp_root):
+    from meterline.__main__ import main
+
+    src = tmp_root + "/t"
+    for v in range(4):
+        _table(spark, [r for r in HISTORY if r[1] == v]).write.mode("append").parquet(src)
+    main(["compact", "--table", src, "--to", tmp_root + "/c"])
+    assert sorted(map(tuple, spark.read.parquet(tmp_root + "/c").collect())) == sorted(map(tuple, spark.read.parquet(src).collect()))
+    full = tmp_root + "/full"
+    _table(spark, HISTORY).write.parquet(full)
+    main(["expire", "--table", full, "--to", tmp_root + "/e", "--retention-hours", "168"])
+    kept = spark.read.parquet(tmp_root + "/e")
+    assert kept.count() == len(HISTORY) - 1
+    assert kept.where("trip_id = 1 AND version = 0").count() == 0
