@@ -104,11 +104,17 @@ def catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Expected-result SQL (DuckDB dialect) stating what each job returns, over the table
-# registered as the view trip_records. Tests compare the jobs with it.
-ALL_TRIPS_SQL = "SELECT * FROM trip_records"
-TRIPS_ABOVE_TWO_PASSENGERS_SQL = "SELECT * FROM trip_records WHERE passenger_count > 2"
-TRIPS_ABOVE_200_FARE_SQL = "SELECT * FROM trip_records WHERE fare_amount > 200"
-NEGATIVE_FARE_TRIPS_SQL = "SELECT * FROM trip_records WHERE fare_amount < 0"
+# registered as the view trip_records. Tests compare the jobs with it. Times are
+# returned as UTC wall-clock timestamps, as Spark hands them to Python.
+_TRIP_COLUMNS = (
+    "vendor_id, pickup_datetime AT TIME ZONE 'UTC' AS pickup_datetime, "
+    "dropoff_datetime AT TIME ZONE 'UTC' AS dropoff_datetime, passenger_count, trip_distance, "
+    "pu_location_id, do_location_id, payment_type, fare_amount, tip_amount, total_amount"
+)
+ALL_TRIPS_SQL = f"SELECT {_TRIP_COLUMNS} FROM trip_records"
+TRIPS_ABOVE_TWO_PASSENGERS_SQL = f"SELECT {_TRIP_COLUMNS} FROM trip_records WHERE passenger_count > 2"
+TRIPS_ABOVE_200_FARE_SQL = f"SELECT {_TRIP_COLUMNS} FROM trip_records WHERE fare_amount > 200"
+NEGATIVE_FARE_TRIPS_SQL = f"SELECT {_TRIP_COLUMNS} FROM trip_records WHERE fare_amount < 0"
 TRIP_COUNT_SQL = "SELECT CAST(count(*) AS BIGINT) AS row_count FROM trip_records"
 TRIPS_PER_PICKUP_ZONE_SQL = (
     "SELECT pu_location_id, CAST(count(*) AS BIGINT) AS count FROM trip_records GROUP BY pu_location_id"
@@ -130,7 +136,8 @@ FROM trip_records
 """
 # Half-up rounding of each value's shortest decimal text, as the job rounds.
 ROUNDED_TRIPS_SQL = """
-SELECT vendor_id, pickup_datetime, dropoff_datetime, passenger_count,
+SELECT vendor_id, pickup_datetime AT TIME ZONE 'UTC' AS pickup_datetime,
+       dropoff_datetime AT TIME ZONE 'UTC' AS dropoff_datetime, passenger_count,
        CAST(round(CAST(CAST(trip_distance AS VARCHAR) AS DECIMAL(38, 10)), 1) AS DOUBLE) AS trip_distance,
        pu_location_id, do_location_id, payment_type,
        CAST(round(CAST(CAST(fare_amount AS VARCHAR) AS DECIMAL(38, 10)), 0) AS DOUBLE) AS fare_amount,

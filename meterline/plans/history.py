@@ -122,7 +122,8 @@ def expire_versions(spark: SparkSession, data_dir: str, retention_hours: int = R
 
 
 # Expected-result SQL (DuckDB dialect) stating what each job returns, over the table
-# registered as the view trip_versions. Tests compare the jobs with it.
+# registered as the view trip_versions. Tests compare the jobs with it. Times are
+# returned as UTC wall-clock timestamps, as Spark hands them to Python.
 _NEWEST_AT_OR_BELOW = """
 SELECT * FROM (
   SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY version DESC) AS rn
@@ -135,7 +136,7 @@ SNAPSHOT_AS_OF_SQL_TEMPLATE = _SNAPSHOT_SELECT.format(rows=_NEWEST_AT_OR_BELOW.f
 SNAPSHOT_AT_FIRST_VERSION_SQL = SNAPSHOT_AS_OF_SQL_TEMPLATE.format(version=0)
 SNAPSHOT_LATEST_SQL = _SNAPSHOT_SELECT.format(rows=_NEWEST_AT_OR_BELOW.format(v="(SELECT max(version) FROM trip_versions)"))
 VERSION_HISTORY_SQL = """
-SELECT version, max(op) AS op, max(written_at) AS written_at, CAST(count(*) AS BIGINT) AS rows
+SELECT version, max(op) AS op, max(written_at) AT TIME ZONE 'UTC' AS written_at, CAST(count(*) AS BIGINT) AS rows
 FROM trip_versions GROUP BY version
 """
 VERSION_ROW_COUNTS_SQL = """
@@ -154,7 +155,7 @@ GROUP BY w.version, w.op, w.rows_written
 """
 _UPDATED_NEGATIVE_FARES = """
 SELECT trip_id, (SELECT max(version) + 1 FROM trip_versions) AS version, 'update' AS op,
-       TIMESTAMPTZ '2024-02-06 12:00:00+00' AS written_at, vendor_id, pickup_datetime,
+       TIMESTAMP '2024-02-06 12:00:00' AS written_at, vendor_id, pickup_datetime,
        passenger_count, trip_distance, {fare} AS fare_amount, payment_type
 FROM ({latest}) WHERE fare_amount < 0
 """
@@ -164,7 +165,11 @@ SIGN_FLIP_UPDATE_SQL = _UPDATED_NEGATIVE_FARES.format(
 UNIT_RESCALE_UPDATE_SQL = _UPDATED_NEGATIVE_FARES.format(
     fare="fare_amount * 1.0", latest=_NEWEST_AT_OR_BELOW.format(v="(SELECT max(version) FROM trip_versions)")
 )
-ALL_VERSION_ROWS_SQL = "SELECT * FROM trip_versions"
+_VERSION_COLUMNS = (
+    "trip_id, version, op, written_at AT TIME ZONE 'UTC' AS written_at, vendor_id, pickup_datetime, "
+    "passenger_count, trip_distance, fare_amount, payment_type"
+)
+ALL_VERSION_ROWS_SQL = f"SELECT {_VERSION_COLUMNS} FROM trip_versions"
 ROWS_KEPT_AFTER_EXPIRY_SQL = """
 WITH horizon AS (
   SELECT max(version) AS h FROM trip_versions
@@ -174,6 +179,7 @@ WITH horizon AS (
                                RANGE BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_version
   FROM trip_versions
 )
-SELECT trip_id, version, op, written_at, vendor_id, pickup_datetime, passenger_count, trip_distance, fare_amount, payment_type
+SELECT trip_id, version, op, written_at AT TIME ZONE 'UTC' AS written_at, vendor_id, pickup_datetime,
+       passenger_count, trip_distance, fare_amount, payment_type
 FROM spans, horizon WHERE horizon.h IS NULL OR next_version IS NULL OR next_version > horizon.h
 """
