@@ -93,17 +93,18 @@ def duplicate_keys(df: DataFrame, keys: list[str] = DEDUP_KEYS, measure: str = "
     )
 
 
-def reason_counts(quarantine: DataFrame, names: list[str]) -> DataFrame:
-    """Per rule: quarantined rows it failed (false) and rows it could not decide (NULL).
+def reason_counts(quarantine: DataFrame, names: list[str], by: list[str] | None = None) -> DataFrame:
+    """Per rule (and per ``by`` group): rows it failed (false) and rows it could not decide (NULL).
 
-    One aggregation pass computes all counts; the single result row is then
-    unpivoted into one row per rule.
+    One aggregation pass computes all counts (partially in every map task);
+    each result row is then unpivoted into one row per rule.
     """
+    by = by or []
     aggs = []
     for n in names:
         aggs.append(F.count_if(F.col(n) == F.lit(False)).alias(f"{n}__failed"))
         aggs.append(F.count_if(F.col(n).isNull()).alias(f"{n}__unknown"))
-    wide = quarantine.agg(*aggs)
+    wide = quarantine.groupBy(*by).agg(*aggs) if by else quarantine.agg(*aggs)
     rows = F.explode(
         F.array(
             *[
@@ -112,4 +113,6 @@ def reason_counts(quarantine: DataFrame, names: list[str]) -> DataFrame:
             ]
         )
     ).alias("r")
-    return wide.select(rows).select("r.rule", F.col("r.failed").cast("long").alias("failed"), F.col("r.unknown").cast("long").alias("unknown"))
+    return wide.select(*by, rows).select(
+        *by, "r.rule", F.col("r.failed").cast("long").alias("failed"), F.col("r.unknown").cast("long").alias("unknown")
+    )

@@ -28,9 +28,9 @@ class RefineRun:
     quarantine: DataFrame
 
 
-def tagged_rows(bronze: DataFrame, rules: dict[str, Column] | None = None) -> DataFrame:
-    """Bronze trip fields with a typed pickup time and one flag per rule."""
-    typed = with_timestamp(bronze.select(*TRIP_FIELDS))
+def tagged_rows(bronze: DataFrame, rules: dict[str, Column] | None = None, keep: list[str] | None = None) -> DataFrame:
+    """Bronze trip fields (and ``keep`` columns) with a typed pickup time and one flag per rule."""
+    typed = with_timestamp(bronze.select(*TRIP_FIELDS, *(keep or [])))
     return tag(typed, rules or trip_rules())
 
 
