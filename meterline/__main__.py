@@ -1,4 +1,4 @@
-"""Command line: run the refinery's jobs, e.g. with ``spark-submit -m``-style launchers.
+"""Command line for the refinery's jobs (run with python -m meterline, or from a spark-submit launcher script).
 
     python -m meterline refresh        --landing L --manifest M --root R
     python -m meterline ingest-pending --landing L --manifest M --root R

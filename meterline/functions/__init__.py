@@ -1,0 +1 @@
+"""Column functions: quality rules, typed times, exact rounding, labels."""

@@ -1,0 +1 @@
+"""DataFrame operators: parsing splits, quality, metrics, reports and versioned tables."""

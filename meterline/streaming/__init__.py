@@ -1,0 +1 @@
+"""Incremental file ingest with Structured Streaming."""
