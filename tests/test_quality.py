@@ -74,3 +74,14 @@ def test_duplicate_keys_reports_conflicting_fares(spark):
     rows = [("1", T0, 1, 1.0, 10.0, "1"), ("1", T0, 1, 1.0, 11.0, "1"), ("1", T0, 1, 1.0, 10.0, "1"), ("2", T0, 1, 1.0, 3.0, "1")]
     got = [(r.vendor_id, r.rows, r.distinct_fares) for r in duplicate_keys(spark.createDataFrame(rows, SCHEMA)).collect()]
     assert got == [("1", 3, 2)]
+
+
+def test_rule_outcomes_partition_records(spark):
+    from meterline.operators.reports import rule_outcomes
+
+    # made-up trips: one passing, one failing, one undecided
+    rows = [("1", T0, 1, 1.0, 2.0, "1"), ("1", T0, 0, 1.0, 2.0, "1"), ("1", T0, None, 1.0, 2.0, "1")]
+    tagged = tag(spark.createDataFrame(rows, SCHEMA), trip_rules())
+    corrupt_lines = spark.createDataFrame([("{broken",)], "_corrupt_record string")
+    r = rule_outcomes(tagged, RULE_NAMES, corrupt_lines).first()
+    assert (r.records, r.passed, r.failed, r.undecided, r.corrupt_lines) == (3, 1, 1, 1, 1)
