@@ -3,7 +3,7 @@
     python -m meterline refresh        --landing L --manifest M --root R
     python -m meterline ingest-pending --landing L --manifest M --root R
     python -m meterline stream         --landing L --root R [--dead-letters]
-    python -m meterline compact        --table T --to D [--target-mb 128]
+    python -m meterline compact        --table T --to D [--target-mb 128] [--no-sort]
     python -m meterline expire         --table T --to D [--retention-hours 168]
 
 ``--manifest`` is a Parquet table with one row per landed file (file_path,
@@ -40,6 +40,7 @@ def _parser() -> argparse.ArgumentParser:
     compact.add_argument("--table", required=True)
     compact.add_argument("--to", required=True)
     compact.add_argument("--target-mb", type=int, default=128)
+    compact.add_argument("--no-sort", action="store_true", help="merge files without re-sorting (no shuffle)")
     expire = jobs.add_parser("expire")
     expire.add_argument("--table", required=True)
     expire.add_argument("--to", required=True)
@@ -65,7 +66,7 @@ def main(argv: list[str] | None = None) -> None:
         dead = (layout.stream_dead_letters, layout.stream_dead_letter_checkpoint) if args.dead_letters else None
         streaming.ingest_stream(spark, args.landing, layout.stream_bronze, layout.stream_checkpoint, dead_letters=dead)
     elif args.job == "compact":
-        versioned.compact(spark, args.table, args.to, args.target_mb * 1024 * 1024)
+        versioned.compact(spark, args.table, args.to, args.target_mb * 1024 * 1024, sort=not args.no_sort)
     elif args.job == "expire":
         table = spark.read.parquet(args.table)
         horizon = versioned.retention_horizon(table, retention_hours=args.retention_hours)

@@ -164,13 +164,22 @@ def file_profile(spark: SparkSession, path: str) -> DataFrame:
     return files.agg(F.count(F.lit(1)).cast("long").alias("files"), F.coalesce(F.sum("length"), F.lit(0)).cast("long").alias("bytes"))
 
 
-def compact(spark: SparkSession, src: str, dst: str, target_bytes: int = 128 * 1024 * 1024, key: str = KEY) -> DataFrame:
+def compact(
+    spark: SparkSession,
+    src: str,
+    dst: str,
+    target_bytes: int = 128 * 1024 * 1024,
+    key: str = KEY,
+    sort: bool = True,
+) -> DataFrame:
     """Rewrite the table's small files as about ``size / target_bytes`` large ones at ``dst``.
 
-    Rows are unchanged. They are range-partitioned and sorted by version and
-    key, so each output file covers a narrow version range and Parquet min/max
-    statistics let ``version <= V`` snapshots skip row groups. The source is
-    never overwritten.
+    Rows are unchanged. With ``sort`` they are range-partitioned and sorted by
+    version and key, so each output file covers a narrow version range and
+    Parquet min/max statistics let ``version <= V`` snapshots skip row groups;
+    this costs one shuffle of the table. Without it the read partitions are
+    merged as they are (``coalesce``, no shuffle), for tables too large to
+    re-sort. The source is never overwritten.
     """
     if src.rstrip("/") == dst.rstrip("/"):
         raise SourceIsDestination("compaction writes to a new location")
@@ -179,12 +188,11 @@ def compact(spark: SparkSession, src: str, dst: str, target_bytes: int = 128 * 1
     table = spark.read.parquet(src)
     if reads_from(table, dst):
         raise SourceIsDestination("compaction writes to a new location")
-    (
-        table.repartitionByRange(parts, VERSION, key)
-        .sortWithinPartitions(VERSION, key)
-        .write.mode("errorifexists")
-        .parquet(dst)
-    )
+    if sort:
+        laid_out = table.repartitionByRange(parts, VERSION, key).sortWithinPartitions(VERSION, key)
+    else:
+        laid_out = table.coalesce(parts)
+    laid_out.write.mode("errorifexists").parquet(dst)
     return spark.read.parquet(dst)
 
 

@@ -132,3 +132,12 @@ def test_command_line_compact_and_expire(spark, tmp_root):
     kept = spark.read.parquet(tmp_root + "/e")
     assert kept.count() == len(HISTORY) - 1
     assert kept.where("trip_id = 1 AND version = 0").count() == 0
+
+
+def test_compaction_without_sort_keeps_rows_and_merges_files(spark, tmp_root):
+    src = tmp_root + "/t"
+    for v in range(4):
+        _table(spark, [r for r in HISTORY if r[1] == v]).write.mode("append").parquet(src)
+    out = versioned.compact(spark, src, tmp_root + "/c", sort=False)
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, spark.read.parquet(src).collect()))
+    assert versioned.file_profile(spark, tmp_root + "/c").first().files < versioned.file_profile(spark, src).first().files
