@@ -141,3 +141,20 @@ def test_compaction_without_sort_keeps_rows_and_merges_files(spark, tmp_root):
     out = versioned.compact(spark, src, tmp_root + "/c", sort=False)
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, spark.read.parquet(src).collect()))
     assert versioned.file_profile(spark, tmp_root + "/c").first().files < versioned.file_profile(spark, src).first().files
+
+
+def test_version_metrics_and_file_profile(spark, tmp_root):
+    from meterline.plans.history import store_by_version
+
+    path = store_by_version(spark, _table(spark, HISTORY))
+    for v in sorted({r[1] for r in HISTORY}):
+        m = versioned.version_metrics(spark, path, v).first()
+        assert m.rows == sum(1 for r in HISTORY if r[1] == v)
+        assert m.files >= 1 and m.bytes > 0
+    missing = versioned.version_metrics(spark, path, 99).first()
+    assert (missing.rows, missing.files, missing.bytes) == (0, 0, 0)
+    before = versioned.file_profile(spark, path).first()
+    assert before.files >= len({r[1] for r in HISTORY})
+    versioned.compact(spark, path, tmp_root + "/c")
+    after = versioned.file_profile(spark, tmp_root + "/c").first()
+    assert after.files < before.files and after.bytes > 0
