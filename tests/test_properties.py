@@ -8,6 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from meterline.functions.scalars import half_up_ratio
+from meterline.operators import versioned
 from meterline.operators.quality import dedupe
 
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -55,3 +56,39 @@ def test_dedupe_survivor_matches_brute_force(spark, rows):
     for r in data:
         groups.setdefault((r[0], r[1]), []).append(r)
     assert got == {k: _first(v) for k, v in groups.items()}
+
+
+history_rows = st.lists(
+    st.tuples(st.integers(1, 6), st.integers(0, 7), st.one_of(st.none(), st.sampled_from([-3.0, -0.5, 0.0, 2.0]))),
+    min_size=1,
+    max_size=40,
+    unique_by=lambda r: (r[0], r[1]),
+)
+
+
+def _as_of(rows, v):
+    newest = {}
+    for r in sorted(rows, key=lambda r: r[1]):
+        if r[1] <= v:
+            newest[r[0]] = r
+    return newest
+
+
+@SETTINGS
+@given(history_rows)
+def test_versioned_jobs_match_brute_force(spark, rows):
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    data = [(k, v, "append", base + dt.timedelta(days=3 * v), f) for k, v, f in rows]
+    df = spark.createDataFrame(data, "trip_id long, version long, op string, written_at timestamp, fare_amount double")
+    versions = sorted({r[1] for r in rows})
+    counts = {r.version: (r.rows_written, r.snapshot_rows, r.negative_fares) for r in versioned.version_counts(df).collect()}
+    for v in versions:
+        snap = _as_of(rows, v)
+        neg = sum(1 for r in snap.values() if r[2] is not None and r[2] < 0)
+        assert counts[v] == (sum(1 for r in rows if r[1] == v), len(snap), neg)
+    horizon = versioned.retention_horizon(df, retention_hours=168)
+    kept = versioned.expire(df, horizon)
+    for v in versions:
+        if horizon is None or v >= horizon:
+            a = {r.trip_id: r.version for r in versioned.snapshot(kept, v).collect()}
+            assert a == {k: r[1] for k, r in _as_of(rows, v).items()}
