@@ -13,6 +13,7 @@ gives the same tables.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -115,6 +116,34 @@ def ingest(
     """
     prepare(spark)
     parsed = parse_batches(spark, landing_root, manifest, batches, schema)
+    return _land(spark, parsed, layout, batch_files(manifest, batches))
+
+
+def ingest_directory(
+    spark: SparkSession,
+    source: str,
+    layout: Layout,
+    batch_id: int | None = None,
+    schema: T.StructType = FEED_SCHEMA,
+) -> IngestRun:
+    """Ingest every JSON-lines file under ``source`` as one batch, without a manifest.
+
+    With ``batch_id`` the run replaces that batch (rerunning it is harmless);
+    without one a new id (milliseconds since the epoch) is taken, so each call
+    adds a batch.
+    """
+    prepare(spark)
+    bid = int(batch_id) if batch_id is not None else int(time.time() * 1000)
+    parsed = read_json(spark, source, schema).withColumn(BATCH_COLUMN, F.lit(bid).cast("long"))
+    return _land(spark, parsed, layout, None)
+
+
+def _land(spark: SparkSession, parsed: DataFrame, layout: Layout, files: DataFrame | None) -> IngestRun:
+    """Stage a parse, then write bronze, dead letters and ledger rows for its batches.
+
+    ``files`` lists the run's files per batch; without it the files are those
+    the staged parse saw (files that yielded no row are then not counted).
+    """
     seen = Observation("bronze_stage")
     observed = parsed.observe(
         seen,
@@ -128,9 +157,9 @@ def ingest(
     if counts["corrupt"]:
         bad = corrupt(staged).select(SOURCE_FILE_COLUMN, CORRUPT_COLUMN, BATCH_COLUMN)
         write_dead_letters(bad, layout.dead_letters, partition_by=[BATCH_COLUMN])
-    ledger = batch_reconciliation(staged, batch_files(manifest, batches)).withColumn(
-        "ingested_at", F.current_timestamp()
-    )
+    if files is None:
+        files = staged.select(F.col(SOURCE_FILE_COLUMN).alias("file_path"), BATCH_COLUMN).distinct()
+    ledger = batch_reconciliation(staged, files).withColumn("ingested_at", F.current_timestamp())
     append(spark, ledger, layout.ingest_ledger)
     return IngestRun(
         staged=staged,

@@ -153,3 +153,16 @@ def test_command_line_refresh_then_nothing_pending(spark, tmp_root, landed, caps
     out = capsys.readouterr().out
     assert "vendor_revenue_summary" in out and out.rstrip().endswith("nothing pending")
     assert silver.read_silver(spark, Layout(tmp_root + "/lake")).count() == 3
+
+
+def test_directory_ingest_without_manifest(spark, tmp_root):
+    write_file(tmp_root, "raw/part1.json", MESSY_BATCH)
+    layout = Layout(tmp_root + "/lake")
+    run = bronze.ingest_directory(spark, tmp_root + "/raw", layout, batch_id=5)
+    assert (run.parsed_rows, run.bronze_rows, run.dead_letters) == (7, 6, 1)
+    bronze.ingest_directory(spark, tmp_root + "/raw", layout, batch_id=5)
+    assert bronze.read_bronze(spark, layout).count() == 6
+    bronze.ingest_directory(spark, tmp_root + "/raw", layout)
+    assert bronze.read_bronze(spark, layout).count() == 12
+    assert bronze.read_dead_letter_table(spark, layout).count() == 2
+    assert silver.refine(spark, layout).silver.count() == 3
