@@ -2,6 +2,7 @@
 
     python -m meterline refresh        --landing L --manifest M --root R
     python -m meterline ingest-pending --landing L --manifest M --root R
+    python -m meterline ingest-dir     --source S --root R [--batch-id N]
     python -m meterline stream         --landing L --root R [--dead-letters]
     python -m meterline compact        --table T --to D [--target-mb 128] [--no-sort]
     python -m meterline expire         --table T --to D [--retention-hours 168]
@@ -32,6 +33,10 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--landing", required=True, help="root the manifest's file paths are relative to")
         job.add_argument("--manifest", required=True, help="Parquet table of landed files")
         job.add_argument("--root", required=True, help="root folder of the pipeline's tables")
+    folder = jobs.add_parser("ingest-dir")
+    folder.add_argument("--source", required=True, help="folder of JSON-lines files, ingested as one batch")
+    folder.add_argument("--root", required=True)
+    folder.add_argument("--batch-id", type=int, default=None, help="replace this batch (default: a new batch)")
     stream = jobs.add_parser("stream")
     stream.add_argument("--landing", required=True)
     stream.add_argument("--root", required=True)
@@ -61,6 +66,9 @@ def main(argv: list[str] | None = None) -> None:
         else:
             done = bronze.ingest_pending(spark, args.landing, manifest, layout)
             print("nothing pending" if done is None else f"ingested {done.bronze_rows} rows, {done.dead_letters} dead letters")
+    elif args.job == "ingest-dir":
+        done = bronze.ingest_directory(spark, args.source, Layout(args.root), batch_id=args.batch_id)
+        print(f"ingested {done.bronze_rows} rows, {done.dead_letters} dead letters")
     elif args.job == "stream":
         layout = Layout(args.root)
         dead = (layout.stream_dead_letters, layout.stream_dead_letter_checkpoint) if args.dead_letters else None

@@ -166,3 +166,11 @@ def test_directory_ingest_without_manifest(spark, tmp_root):
     assert bronze.read_bronze(spark, layout).count() == 12
     assert bronze.read_dead_letter_table(spark, layout).count() == 2
     assert silver.refine(spark, layout).silver.count() == 3
+
+
+def test_command_line_directory_ingest(spark, tmp_root, capsys):
+    from meterline.__main__ import main
+
+    write_file(tmp_root, "raw/part1.json", MESSY_BATCH)
+    main(["ingest-dir", "--source", tmp_root + "/raw", "--root", tmp_root + "/lake", "--batch-id", "9"])
+    assert capsys.readouterr().out.strip() == "ingested 6 rows, 1 dead letters"
