@@ -26,7 +26,7 @@ from meterline.plans.layout import Layout
 from meterline.schema import BATCH_COLUMN, CORRUPT_COLUMN, FEED_SCHEMA, SOURCE_FILE_COLUMN, TRIP_FIELDS
 from meterline.session import path_exists, prepare
 from meterline.sinks.tables import append, replace, stage, write_dead_letters
-from meterline.sources.json_feed import read_json
+from meterline.sources.json_feed import read_json, relative_file
 
 # Bronze as stored: the trip fields as received, the file they came from, and the batch partition.
 BRONZE_TABLE_SCHEMA = T.StructType(
@@ -199,6 +199,21 @@ def ingest_pending(
     return ingest(spark, landing_root, manifest, layout, batches=todo, schema=schema)
 
 
+def unlisted_files(spark: SparkSession, landing_root: str, manifest: DataFrame) -> DataFrame:
+    """Landed files that the manifest does not list (bronze would skip them): path and size.
+
+    Uses the file listing only (no file contents are read) and an anti-join
+    with the manifest on the relative path.
+    """
+    listed = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(landing_root)
+        .select(relative_file(F.col("path"), landing_root).alias("file_path"), F.col("length").alias("bytes"))
+    )
+    return listed.join(manifest.select("file_path"), "file_path", "left_anti")
+
+
 def read_ledger(spark: SparkSession, layout: Layout) -> DataFrame:
     """Every run's per-batch counts, newest runs last (a batch rerun adds a row)."""
     return spark.read.parquet(layout.ingest_ledger)

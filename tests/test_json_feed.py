@@ -104,3 +104,13 @@ def test_file_names_with_special_characters(spark, tmp_root):
     write_file(tmp_root, rel, ['{"vendor_id":"1"}'])
     staged = stage_batches(spark, tmp_root, manifest(spark, [(rel, "batch", 3)]), tmp_root + "/_stage")
     assert [(r["_source_file"], r["ingest_batch"]) for r in staged.collect()] == [(rel, 3)]
+
+
+def test_unlisted_files_are_reported(spark, tmp_root):
+    from meterline.plans.bronze import unlisted_files
+
+    write_file(tmp_root, "in/a.json", ['{"vendor_id":"1"}'])
+    write_file(tmp_root, "in/stray/b.json", ['{"vendor_id":"2"}'])
+    m = manifest(spark, [("a.json", "batch", 1)])
+    got = [(r.file_path, r.bytes) for r in unlisted_files(spark, tmp_root + "/in", m).collect()]
+    assert got == [("stray/b.json", len('{"vendor_id":"2"}'))]
