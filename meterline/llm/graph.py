@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,3 +40,16 @@ def _pairs(df: DataFrame, a, b) -> DataFrame:
 def _fingerprint(edges: DataFrame) -> tuple:
     mixed = F.xxhash64("a", "b")
     return tuple(edges.agg(F.count("*"), F.sum(F.shiftright(mixed, 8)), F.bit_xor(mixed)).first())
+
+
+def forest(i: np.ndarray, j: np.ndarray, n: int) -> np.ndarray:
+    """At most one pair per row, of n rows, that together join all that the pairs (i, j) join."""
+    label, before = np.arange(n), None
+    while before is None or (label != before).any():
+        before = label.copy()
+        least = np.minimum(label[i], label[j])
+        np.minimum.at(label, i, least)
+        np.minimum.at(label, j, least)
+        label = label[label]
+    own = np.flatnonzero(label != np.arange(n))
+    return np.stack([own, label[own]], axis=1)

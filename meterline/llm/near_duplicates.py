@@ -7,22 +7,25 @@ one difference, so every document is filed under each chunk with each one of
 its symbols left out: all pairs within that signature distance share a key.
 (At a similarity of 0.75 a pair shares none with probability 0.0001.)
 
-Copies of one set are joined first and represented by one document. Then the
-links are confirmed in two steps, so a large group of near copies never turns
-into all its pairs: each document against the leader it shares most keys with,
-then those pairs that share a key but are still in different components.
+Copies of one set are joined first and represented by one document. Then links
+are confirmed on full sets: each document against the leader it shares most
+keys with, and then whatever shares a key but is still in different components.
+There, keys with few documents give pairs. A key with many, as in a large group
+of near copies, sends their texts to one task, which intersects all sets by
+matrix products and returns a spanning forest instead of pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.graph import components
+from meterline.llm.graph import components, forest
 from meterline.llm.tables import join_narrow, saved
 from meterline.llm.words import LOWER, as_bytes, mixed, window_hashes, word_hashes
 
@@ -32,8 +35,9 @@ SYMBOLS = CHUNKS * CHUNK
 #: Pairs that share a key but differ in more symbols are not compared in full: at a
 #: similarity of 0.75 that happens to one pair in 100,000.
 FARTHEST = 17
-#: Documents of one key that a task compares with each other; more are dealt out by pairs of blocks.
-BLOCK = 4096
+#: Documents of a key that are compared in pairs, and documents of a larger one that
+#: a task holds; still larger ones are dealt out by pairs of such blocks.
+FEW, BLOCK = 32, 2048
 #: Documents compared with one copy of their leader's text.
 FOLLOWERS = 512
 
@@ -69,9 +73,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     groups = components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("grp"))
     placed = buckets.join(groups, "doc_id", "left").withColumn("grp", F.coalesce("grp", "doc_id"))
     mixed_keys = placed.groupBy("key").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low <> high")
-    rest = saved(placed.join(mixed_keys.select("key"), "key").join(marks, "doc_id"), "mixed-keys")
-    pairs = saved(_close_pairs(rest).join(tried, ["a", "b"], "left_anti"), "pairs")
-    links = links.unionByName(_confirmed(docs, pairs, percent))
+    rest = saved(placed.join(mixed_keys.select("key"), "key"), "mixed-keys")
+    few = rest.where(F.col("n") <= FEW).join(marks, "doc_id").repartition("key").sortWithinPartitions("key")
+    pairs = saved(few.mapInArrow(_close_pairs, "a long, b long").distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
+    links = links.unionByName(_confirmed(docs, pairs, percent)).unionByName(_intersected(docs, rest.where(F.col("n") > FEW), percent))
 
     roots = components(links).withColumnsRenamed({"node": "first_id", "component": "root"})
     ids = classes.join(roots, "first_id", "left").select(*same, F.coalesce("root", "first_id").alias("component_id"))
@@ -122,52 +127,57 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch([pa.array(mixed(key).view(np.int64)), pa.array(ids)], ["key", "doc_id"])
 
 
-def _close_pairs(rows: DataFrame) -> DataFrame:
-    """Pairs (a < b) that share a key, lie in different groups and have close signatures."""
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
-    dealt = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    dealt = dealt.select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "doc_id", "grp", "marks")
-    cells = dealt.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "doc_id")
-    return cells.mapInArrow(_compared, "a long, b long").distinct()
-
-
-def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the rows of each cell (key, i, j); a cell of two blocks only across them."""
-    kept: list[pa.RecordBatch] = []
-    for batch in _with_end(batches):
+def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs (a < b) of rows sorted by key that share it, lie in different groups and have close signatures."""
+    kept: list[pa.RecordBatch] = []  # the last key may go on in the next batch
+    for batch in chain(batches, [None]):
         kept += [batch] if batch is not None else []
-        if not (table := pa.Table.from_batches(kept) if kept else None) or not table.num_rows:
+        if not (table := pa.Table.from_batches(kept) if kept else None):
             continue
         rows = table.combine_chunks().to_batches()[0]
-        cell = np.stack([np.asarray(rows[c]).astype(np.int64) for c in ("key", "i", "j")], axis=1)
-        same_cell = (cell[1:] == cell[:-1]).all(axis=1)
-        whole = len(cell) if batch is None else int(np.flatnonzero(~same_cell)[-1]) + 1 if not same_cell.all() else 0
+        keys, ids, group = (np.asarray(rows[c]) for c in ("key", "doc_id", "grp"))
+        marks = np.frombuffer(b"".join(rows["marks"].to_pylist()), np.uint16).reshape(-1, SYMBOLS)
+        whole = len(keys) if batch is None else int(np.searchsorted(keys, keys[-1]))
         kept = [rows.slice(whole)]
-        if whole:
-            yield from _pairs_in(rows.slice(0, whole), same_cell[: whole - 1])
-
-
-def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
-    yield from batches
-    yield None
-
-
-def _pairs_in(rows: pa.RecordBatch, same_cell: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Compare every row with the next, the one after it, and so on, while any lie in one cell."""
-    ids, group, own, i, j = (np.asarray(rows[c]) for c in ("doc_id", "grp", "own", "i", "j"))
-    marks = np.frombuffer(b"".join(rows["marks"].to_pylist()), np.uint16).reshape(-1, SYMBOLS)
-    first = np.concatenate([[0], np.cumsum(~same_cell)])
-    at = np.arange(len(ids))
-    lag = 1
-    while len(at := at[at + lag < len(ids)]) and len(at := at[first[at] == first[at + lag]]):
-        x, y = at, at + lag
-        wanted = (group[x] != group[y]) & ((i[x] == j[x]) | (own[x] != own[y]))
-        x, y = x[wanted], y[wanted]
-        close = (marks[x] != marks[y]).sum(axis=1) <= FARTHEST
-        if close.any():
-            yield pa.record_batch([pa.array(ids[x[close]]), pa.array(ids[y[close]])], ["a", "b"])
-        lag += 1
+        at, lag = np.arange(whole), 1
+        while len(at := at[at + lag < whole]) and len(at := at[keys[at] == keys[at + lag]]):
+            x, y = at[group[at] != group[at + lag]], at[group[at] != group[at + lag]] + lag
+            close = (marks[x] != marks[y]).sum(axis=1) <= FARTHEST
+            a, b = ids[x[close]], ids[y[close]]
+            yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+            lag += 1
+
+
+def _intersected(docs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join all similar documents of each key (key, doc_id, n)."""
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
+    dealt = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    cell = [F.col("key"), F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")]
+    dealt = saved(dealt.select("doc_id", *cell), "large-keys")
+
+    def intersect(table: pa.Table) -> pa.Table:
+        column = table["text"].combine_chunks()
+        sets = [shingles(as_bytes(column, k)) for k in range(table.num_rows)]
+        sizes = np.array([len(x) for x in sets])
+        _, place, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        row, shared = np.repeat(np.arange(len(sets)), sizes), count[place] > 1
+        row, place = row[shared], np.unique(place[shared], return_inverse=True)[1]
+        order = np.argsort(place, kind="stable")
+        row, place = row[order], place[order]
+        common = np.zeros((len(sets), len(sets)), np.float32)
+        for first in range(0, int(place[-1]) + 1 if len(place) else 0, 4096):
+            part = slice(*np.searchsorted(place, [first, first + 4096]))
+            held = np.zeros((len(sets), 4096), np.float32)
+            held[row[part], place[part] - first] = 1
+            common += held @ held.T
+        i, j = np.nonzero(100 * common >= percent * (sizes[:, None] + sizes - common))
+        links = forest(i, j, len(sets))
+        ids = table["doc_id"].to_numpy()
+        return pa.table({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
+
+    texts = join_narrow(docs, dealt, "doc_id")
+    return texts.groupBy("key", "i", "j").applyInArrow(intersect, "a long, b long")
 
 
 def _confirmed(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:

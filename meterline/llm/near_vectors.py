@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.llm.graph import components
+from meterline.llm.graph import components, forest
 from meterline.llm.tables import saved
 
 #: Vectors before it in the order of a pass that a vector is compared with.
@@ -123,7 +123,7 @@ def _compared(table: pa.Table, kind: type, cosine: float) -> pa.Table:
     x, sizes = _units(table["v"].to_pylist(), kind)
     rough = x.astype(np.float32)
     ranks = np.stack(table["ranks"].to_numpy())
-    n, forest = np.zeros(len(ids), np.int64), []
+    n, joined = np.zeros(len(ids), np.int64), []
     step = WINDOW // 2
     for start in range(int(np.searchsorted(rank, run * RUN)), len(ids), step):
         low = int(np.searchsorted(rank, rank[start] - WINDOW))
@@ -139,24 +139,11 @@ def _compared(table: pa.Table, kind: type, cosine: float) -> pa.Table:
         i, j = i[exact], j[exact]
         np.add.at(n, i, copies[j])
         np.add.at(n, j, copies[i])
-        forest.append(_forest(i, j, len(ids)))
-    linked = np.concatenate([np.zeros((0, 2), np.int64), *forest])
+        joined.append(forest(i, j, len(ids)))
+    linked = np.concatenate([np.zeros((0, 2), np.int64), *joined])
     some = np.flatnonzero(n)
     return pa.table({
         "id": np.concatenate([ids[some], ids[linked[:, 0]]]),
         "n": np.concatenate([n[some], np.zeros(len(linked), np.int64)]),
         "linked": pa.array(np.concatenate([np.zeros(len(some), np.int64), ids[linked[:, 1]]]), mask=np.arange(len(some) + len(linked)) < len(some)),
     })
-
-
-def _forest(i: np.ndarray, j: np.ndarray, n: int) -> np.ndarray:
-    """At most one link per vector that joins all that the pairs join."""
-    label, before = np.arange(n), None
-    while before is None or (label != before).any():
-        before = label.copy()
-        least = np.minimum(label[i], label[j])
-        np.minimum.at(label, i, least)
-        np.minimum.at(label, j, least)
-        label = label[label]
-    own = np.flatnonzero(label != np.arange(n))
-    return np.stack([own, label[own]], axis=1)
