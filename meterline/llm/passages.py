@@ -30,6 +30,8 @@ WINDOW, PHRASE = 50, 16
 SHARD_BYTES = 16_000_000
 #: Code points below the surrogates; a phrase is spelt with one for each word.
 ALPHABET = 0xD7FF
+#: Low bits of a phrase's hash that give way to its place in the text.
+PLACES = np.uint64(2**32 - 1)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -83,10 +85,14 @@ def _chosen(words: np.ndarray) -> np.ndarray:
     """For every window of words, where the phrase it names starts."""
     if len(words) < WINDOW:
         return np.zeros(0, np.int64)
-    spelt = _spelt(words).astype(np.uint64)
-    grams = window_hashes(spelt, PHRASE)
-    width = WINDOW - PHRASE + 1
-    return np.arange(len(words) - WINDOW + 1) + sliding_window_view(grams, width).argmin(axis=1)
+    grams = window_hashes(_spelt(words).astype(np.uint64), PHRASE)
+    least = (grams & ~PLACES) | np.arange(len(grams), dtype=np.uint64)  # the leftmost of equal ones
+    width, wanted = 1, WINDOW - PHRASE + 1
+    while width < wanted:  # minima over runs of `width` phrases
+        step = min(width, wanted - width)
+        least = np.minimum(least[:-step], least[step:])
+        width += step
+    return (least & PLACES).astype(np.int64)
 
 
 def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
