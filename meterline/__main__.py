@@ -1,6 +1,7 @@
 """Command line for the refinery's jobs (run with python -m meterline, or from a spark-submit launcher script).
 
     python -m meterline refresh        --landing L --manifest M --root R
+    python -m meterline refresh-new    --landing L --manifest M --root R
     python -m meterline ingest-pending --landing L --manifest M --root R
     python -m meterline ingest-dir     --source S --root R [--batch-id N]
     python -m meterline stream         --landing L --root R [--dead-letters]
@@ -28,7 +29,7 @@ from meterline.streaming import ingest as streaming
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="meterline", description=__doc__.splitlines()[0])
     jobs = parser.add_subparsers(dest="job", required=True)
-    for name in ("refresh", "ingest-pending"):
+    for name in ("refresh", "refresh-new", "ingest-pending"):
         job = jobs.add_parser(name)
         job.add_argument("--landing", required=True, help="root the manifest's file paths are relative to")
         job.add_argument("--manifest", required=True, help="Parquet table of landed files")
@@ -56,11 +57,15 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = prepare(SparkSession.builder.appName(f"meterline-{args.job}").getOrCreate())
-    if args.job in ("refresh", "ingest-pending"):
+    if args.job in ("refresh", "refresh-new", "ingest-pending"):
         layout = Layout(args.root)
         manifest = spark.read.parquet(args.manifest)
-        if args.job == "refresh":
-            run = pipeline.run(spark, args.landing, manifest, layout)
+        if args.job != "ingest-pending":
+            refresh = pipeline.run if args.job == "refresh" else pipeline.run_pending
+            run = refresh(spark, args.landing, manifest, layout)
+            if run is None:
+                print("nothing pending")
+                return
             run.quality.show(truncate=False)
             run.summary.show(truncate=False)
         else:

@@ -63,15 +63,17 @@ def half_up_units(num: str, den: str, places: int) -> Column:
     """num / den rounded half-up (away from zero) to ``places`` decimals, as integer units.
 
     ``num`` and ``den`` are SQL expressions (usually column names) with
-    integer values. The result is ``(2|num| * 10^places + |den|) div (2|den|)``
-    with the sign restored: exact integer division, so no intermediate rounding
-    can move a value across a tie. A zero or NULL denominator gives NULL.
+    integer values. The result is ``(2|num| * 10^places + |den|) / (2|den|)``
+    without its remainder and with the sign restored: exact division of
+    decimals, so no intermediate rounding can move a value across a tie and no
+    64-bit integer limits it. A zero or NULL denominator gives NULL.
     Each input appears once per branch, which keeps generated code small;
     compute inputs into named columns first when they are themselves complex.
     """
     n = f"CAST(({num}) AS DECIMAL(38, 0))"
     d = f"CAST(({den}) AS DECIMAL(38, 0))"
-    units = f"((abs({n}) * {2 * 10**places} + abs({d})) div (abs({d}) * 2))"
+    top, bottom = f"(abs({n}) * {2 * 10**places} + abs({d}))", f"(abs({d}) * 2)"
+    units = f"CAST(({top} - {top} % {bottom}) / {bottom} AS DECIMAL(38, 0))"
     return F.expr(f"CASE WHEN {d} = 0 THEN NULL WHEN ({n} < 0) <> ({d} < 0) THEN -{units} ELSE {units} END")
 
 

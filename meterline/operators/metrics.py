@@ -9,7 +9,7 @@ grouped hash/sort aggregate with a partial step in each map task, so a hot key
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.scalars import half_up_ratio, half_up_units, label, measure, percent, rounded, scaled_units
@@ -93,11 +93,12 @@ def share_of_total(grouped: DataFrame, units: str, places: int = 2, name: str =
     """Add each group's rounded measure as a percentage of the unrounded total.
 
     ``units`` names an exact micro-unit sum per group. The group value is first
-    rounded half-up to ``places``; the total is a window sum over the grouped
-    rows (one row per group), so the source is not scanned twice.
+    rounded half-up to ``places``; the total is one row, aggregated from the
+    groups in parallel and joined to each of them.
     """
     cents = half_up_units(units, str(10 ** (MEASURE_SCALE - places)), 0)
-    staged = grouped.select("*", cents.alias("_rounded"), F.sum(units).over(Window.partitionBy()).alias("_total"))
+    total_units = F.broadcast(grouped.agg(F.sum(units).alias("_total")))
+    staged = grouped.select("*", cents.alias("_rounded")).join(total_units)
     share = half_up_ratio(f"_rounded * {10**MEASURE_SCALE}", "_total", places)
     return staged.withColumn(name, share).drop("_rounded", "_total")
 
@@ -114,9 +115,7 @@ def distribution(df: DataFrame, key: str = "payment_type", places: int = 2, sort
     """Per payment code: trips, revenue, share of total revenue and label.
 
     NULL is its own group. The share divides the rounded group revenue by the
-    unrounded total, so shares need not add up to 100. The total is a window
-    sum over the grouped rows (one row per code), never a second scan of the
-    trips. Labels are added after grouping, so several codes can be Unknown.
+    unrounded total, so shares need not add up to 100. Labels are added after grouping, so several codes can be Unknown.
     """
     grouped = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"), _units("fare_amount").alias("_fare"))
     out = payment_columns(grouped, key, places)

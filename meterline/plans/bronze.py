@@ -1,14 +1,15 @@
 """Bronze: landed JSON-lines files to the bronze table and dead letters.
 
 One run parses the files of one or more ingest runs ("batches") in a single
-pass. The landing manifest says which files belong to which batch; it is
-joined to the parsed rows on the file path (adaptive execution broadcasts the
-manifest when its measured size is small and otherwise splits skewed files).
+pass. The landing manifest says which files belong to which batch; its rows for
+the run are broadcast to the parsed rows up to BROADCAST_FILES, so the feed is
+not shuffled. A listed file that is absent, or that Spark hides because its
+name starts with "_" or ".", is reported and stays pending.
 All parsed rows are staged once, so the good and bad branches see a single
 parse of every column. Bronze and dead letters are partitioned by batch and
-written with per-partition overwrite: a rerun replaces exactly the batches it
-ingests and leaves all others alone, so ingesting a batch any number of times
-gives the same tables.
+written with per-partition overwrite, and batches of the run that no longer have
+rows are emptied: a rerun replaces exactly the batches it ingests and leaves all
+others alone, so ingesting a batch any number of times gives the same tables.
 """
 
 from __future__ import annotations
@@ -24,10 +25,13 @@ from meterline.operators.parse import corrupt, well_formed
 from meterline.operators.reports import batch_reconciliation
 from meterline.plans.layout import Layout
 from meterline.schema import BATCH_COLUMN, CORRUPT_COLUMN, FEED_SCHEMA, SOURCE_FILE_COLUMN, TRIP_FIELDS
-from meterline.session import path_exists, prepare
+from meterline.session import file_size, path_exists, prepare
 from meterline.sinks.tables import append, replace, stage, write_dead_letters
 from meterline.sources.json_feed import read_json, relative_file
 
+#: Files of a run whose paths and batches are sent to every executor (some 100 MB at most).
+BROADCAST_FILES = 500_000
+
 # Bronze as stored: the trip fields as received, the file they came from, and the batch partition.
 BRONZE_TABLE_SCHEMA = T.StructType(
     FEED_SCHEMA.fields[:-1]
@@ -44,12 +48,13 @@ DEAD_LETTER_SCHEMA = T.StructType(
 
 @dataclass
 class IngestRun:
-    """Outcome of one bronze run: the staged parse and its counts."""
+    """Outcome of one bronze run: the staged parse, its counts, and listed files that could not be read."""
 
     staged: DataFrame
     parsed_rows: int
     bronze_rows: int
     dead_letters: int
+    unread_files: DataFrame | None = None
 
 
 def batch_files(manifest: DataFrame, batches: list[int] | None = None) -> DataFrame:
@@ -60,6 +65,25 @@ def batch_files(manifest: DataFrame, batches: list[int] | None = None) -> DataFr
     return files
 
 
+def landed(spark: SparkSession, landing_root: str, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Listed files (file_path, ingest_batch) that can be read under the landing root, and the others.
+
+    Spark's listing leaves out empty files; the few paths it lacks are looked up one by one.
+    """
+    listing = landing_listing(spark, landing_root).select("file_path")
+    rest = files.join(listing, "file_path", "left_anti").collect()
+    empty = [row for row in rest if file_size(spark, f"{landing_root.rstrip('/')}/{row['file_path']}") == 0]
+    readable = files.join(listing, "file_path", "left_semi")
+    readable = readable.unionByName(spark.createDataFrame(empty, files.schema)) if empty else readable
+    return readable, spark.createDataFrame([row for row in rest if row not in empty], files.schema)
+
+
+def landing_listing(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Path and size of every readable file under the landing root; no contents are read."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing_root)
+    return found.select(relative_file(F.col("path"), landing_root).alias("file_path"), F.col("length").alias("bytes"))
+
+
 def parse_batches(
     spark: SparkSession,
     landing_root: str,
@@ -72,13 +96,19 @@ def parse_batches(
     Without ``batches`` the whole landing root is scanned; with them, only the
     files those runs own are listed and read.
     """
-    files = batch_files(manifest, batches)
-    if batches is None:
+    files, _ = landed(spark, landing_root, batch_files(manifest, batches))
+    return _parse(spark, landing_root, files, batches is None, schema)
+
+
+def _parse(spark: SparkSession, landing_root: str, files: DataFrame, everything: bool, schema: T.StructType) -> DataFrame:
+    if everything:
         raw = read_json(spark, landing_root, schema)
     else:
         paths = [r["file_path"] for r in files.select("file_path").collect()]
         raw = read_json(spark, landing_root, schema, paths)
     owned = files.withColumnRenamed("file_path", SOURCE_FILE_COLUMN)
+    if owned.count() <= BROADCAST_FILES:
+        owned = F.broadcast(owned)
     return raw.join(owned, SOURCE_FILE_COLUMN, "inner").select(*schema.fieldNames(), SOURCE_FILE_COLUMN, BATCH_COLUMN)
 
 
@@ -115,8 +145,10 @@ def ingest(
     row per batch of the run (files, parsed rows, bronze rows, dead letters).
     """
     prepare(spark)
-    parsed = parse_batches(spark, landing_root, manifest, batches, schema)
-    return _land(spark, parsed, layout, batch_files(manifest, batches))
+    files, unread = landed(spark, landing_root, batch_files(manifest, batches))
+    run = _land(spark, _parse(spark, landing_root, files, batches is None, schema), layout, files)
+    run.unread_files = unread
+    return run
 
 
 def ingest_directory(
@@ -159,6 +191,10 @@ def _land(spark: SparkSession, parsed: DataFrame, layout: Layout, files: DataFra
         write_dead_letters(bad, layout.dead_letters, partition_by=[BATCH_COLUMN])
     if files is None:
         files = staged.select(F.col(SOURCE_FILE_COLUMN).alias("file_path"), BATCH_COLUMN).distinct()
+    run_batches = files.select(BATCH_COLUMN).distinct()
+    empty_partitions(read_bronze(spark, layout), run_batches, good, layout.bronze, "parquet")
+    empty_partitions(read_dead_letter_table(spark, layout), run_batches, corrupt(staged), layout.dead_letters, "json")
+    append(spark, files.select("file_path", BATCH_COLUMN), layout.ingested_files)
     ledger = batch_reconciliation(staged, files).withColumn("ingested_at", F.current_timestamp())
     append(spark, ledger, layout.ingest_ledger)
     return IngestRun(
@@ -169,16 +205,27 @@ def _land(spark: SparkSession, parsed: DataFrame, layout: Layout, files: DataFra
     )
 
 
+def empty_partitions(stored: DataFrame, run: DataFrame, written: DataFrame, path: str, kind: str) -> None:
+    """Empty the stored batches of a run that got no rows this time.
+
+    Writing by partition replaces only batches with rows; without this step a
+    batch whose lines all became corrupt, or all correct, would keep old rows.
+    """
+    stale = stored.select(BATCH_COLUMN).distinct().join(run, BATCH_COLUMN, "left_semi").join(written.select(BATCH_COLUMN), BATCH_COLUMN, "left_anti")
+    nothing = stored.sparkSession.createDataFrame([], stored.drop(BATCH_COLUMN).schema)
+    for row in stale.collect():
+        nothing.write.mode("overwrite").format(kind).save(f"{path}/{BATCH_COLUMN}={row[0]}")
+
+
 def pending_batches(spark: SparkSession, manifest: DataFrame, layout: Layout) -> list[int]:
-    """Batches listed in the manifest that no run has ingested yet (per the ledger).
+    """Batches with a listed file that no run has ingested yet, such as a late file of a known batch.
 
-    An anti-join of two small tables (one row per batch); only the ids, one
-    per pending batch, reach the driver.
+    An anti-join on the file path; only the ids, one per pending batch, reach the driver.
     """
-    owned = batch_files(manifest).select(BATCH_COLUMN).distinct()
-    if path_exists(spark, layout.ingest_ledger):
-        owned = owned.join(spark.read.parquet(layout.ingest_ledger).select(BATCH_COLUMN), BATCH_COLUMN, "left_anti")
-    return sorted(int(r[0]) for r in owned.collect())
+    owned = batch_files(manifest)
+    if path_exists(spark, layout.ingested_files):
+        owned = owned.join(spark.read.parquet(layout.ingested_files).select("file_path"), "file_path", "left_anti")
+    return sorted(int(r[0]) for r in owned.select(BATCH_COLUMN).distinct().collect())
 
 
 def ingest_pending(
@@ -188,10 +235,12 @@ def ingest_pending(
     layout: Layout,
     schema: T.StructType = FEED_SCHEMA,
 ) -> IngestRun | None:
-    """Ingest only batches not yet in the ledger, reading only their files.
+    """Ingest only batches with files that no run has ingested, reading only their files.
 
     Routine runs then cost in proportion to newly landed data, not to the
-    whole landing zone. Returns None when nothing is pending.
+    whole landing zone. A batch with a late file is ingested again as a whole,
+    so a run that was cut short can simply be repeated. Returns None when
+    nothing is pending.
     """
     todo = pending_batches(spark, manifest, layout)
     if not todo:
@@ -205,13 +254,7 @@ def unlisted_files(spark: SparkSession, landing_root: str, manifest: DataFrame)
     Uses the file listing only (no file contents are read) and an anti-join
     with the manifest on the relative path.
     """
-    listed = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(landing_root)
-        .select(relative_file(F.col("path"), landing_root).alias("file_path"), F.col("length").alias("bytes"))
-    )
-    return listed.join(manifest.select("file_path"), "file_path", "left_anti")
+    return landing_listing(spark, landing_root).join(manifest.select("file_path"), "file_path", "left_anti")
 
 
 def read_ledger(spark: SparkSession, layout: Layout) -> DataFrame:

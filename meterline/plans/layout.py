@@ -38,6 +38,14 @@ class Layout:
     def ingest_ledger(self) -> str:
         return self._p("bronze_ledger")
 
+    @property
+    def ingested_files(self) -> str:
+        return self._p("bronze_files")
+
+    @property
+    def refine_staging(self) -> str:
+        return self._p("silver_staging")
+
     @property
     def silver(self) -> str:
         return self._p("silver")

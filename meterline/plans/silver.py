@@ -19,7 +19,7 @@ from meterline.plans.bronze import read_bronze
 from meterline.plans.layout import Layout
 from meterline.schema import DEDUP_KEYS, DEDUP_ORDER, SILVER_SCHEMA, TRIP_FIELDS
 from meterline.session import prepare
-from meterline.sinks.tables import replace, write_quarantine
+from meterline.sinks.tables import replace, stage, write_quarantine
 
 
 @dataclass
@@ -46,11 +46,17 @@ def refine(
     rules: dict[str, Column] | None = None,
     on_unknown: str = "quarantine",
 ) -> RefineRun:
-    """Rebuild silver and quarantine from all of bronze; returns both as stored."""
+    """Rebuild silver and quarantine from all of bronze; returns both as stored.
+
+    The new rows are computed and checked in full before either table is
+    touched, so a run that fails on a rule or a row leaves both as they were.
+    """
     prepare(spark)
     rules = rules or trip_rules()
     tagged = tagged_rows(read_bronze(spark, layout), rules)
     clean, bad = split(tagged, list(rules), on_unknown)
+    clean = stage(spark, clean, f"{layout.refine_staging}/silver")
+    bad = stage(spark, bad, f"{layout.refine_staging}/quarantine")
     replace(clean, layout.silver)
     write_quarantine(bad, layout.quarantine)
     return RefineRun(read_silver(spark, layout), read_quarantine(spark, layout))

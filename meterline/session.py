@@ -8,7 +8,6 @@ is configured, as in local tests, is a fresh local folder created and set.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -16,13 +15,17 @@ from pyspark.sql import SparkSession
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the settings every job relies on: UTC times and adaptive execution.
+    """Pin the settings every job relies on: UTC times, whole corrupt lines and adaptive execution.
+
+    With partial JSON results, a line holding an array with one bad element
+    would give a row per element instead of one corrupt record.
 
     Pickup times carry no offset, so they are read as UTC. Adaptive execution
     coalesces small shuffle partitions, turns joins with a small measured side
     into broadcasts and splits skewed join partitions at run time.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.json.enablePartialResults", "false")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -30,7 +33,11 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by the session, set to a new local one if unset."""
+    """The shared folder named by the session, set to a new local one if unset.
+
+    Executors on other machines cannot see a local folder, so on a cluster an
+    unset checkpoint folder is an error.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
@@ -38,6 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
@@ -59,12 +68,19 @@ def local_path(path: str) -> str:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, on any Hadoop filesystem the session can reach."""
-    if path.startswith("file:") or "://" not in path:
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    fs, target = _on_filesystem(spark, path)
+    return bool(fs.exists(target))
+
+
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """Bytes of a file, or None if there is none."""
+    fs, target = _on_filesystem(spark, path)
+    return int(fs.getFileStatus(target).getLen()) if fs.exists(target) else None
+
+
+def _on_filesystem(spark: SparkSession, path: str):
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
 
 
 def unique_name(prefix: str) -> str:

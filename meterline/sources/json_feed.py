@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterline.schema import CORRUPT_COLUMN, FEED_SCHEMA, SOURCE_FILE_COLUMN
+from meterline.session import prepare
+
+#: Streams skip files this much older than the newest one seen: a century, so none.
+MAX_FILE_AGE = "36500d"
 
 
 def _reader_options(schema: T.StructType) -> dict[str, str]:
@@ -59,6 +63,7 @@ def read_json(spark: SparkSession, root: str, schema: T.StructType = FEED_SCHEMA
     parsed, so whether a line is corrupt never depends on which columns a later
     step reads.
     """
+    prepare(spark)
     reader = spark.read.schema(schema).options(**_reader_options(schema))
     targets = [f"{root.rstrip('/')}/{p}" for p in paths] if paths is not None else [root]
     if not targets:
@@ -76,9 +81,11 @@ def read_json_stream(
     """A streaming DataFrame over JSON-lines files landing under ``root``.
 
     Files are taken oldest first, each once; the checkpoint of the writing
-    query records which files were consumed.
+    query records which files were consumed. A file is taken however old its
+    modification time is when it lands.
     """
-    reader = spark.readStream.schema(schema).options(**_reader_options(schema))
+    prepare(spark)
+    reader = spark.readStream.schema(schema).options(**_reader_options(schema)).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.json(root)

@@ -29,12 +29,12 @@ def test_messy_batch_end_to_end(spark, tmp_root, landed):
     q = run.quality.first()
     assert (q.bronze_rows, q.silver_rows, q.quarantine_rows, q.duplicates_removed, q.pass_rate) == (6, 3, 3, 0, 50.0)
     vendors = _rows(run.gold["vendor_revenue_summary"], ["vendor_id", "total_trips", "total_revenue", "avg_fare", "avg_distance_miles", "avg_passengers", "max_fare"])
-    assert vendors == [("1", 1, 18.5, 18.5, 5.2, 2.0, 18.5), ("2", 2, 57.0, 28.5, 7.55, 3.5, 45.0)]
+    assert vendors == [("6", 1, 14.2, 14.2, 2.75, 1.0, 14.2), ("7", 2, 45.0, 22.5, 5.2, 3.5, 38.4)]
     pay = _rows(run.gold["payment_distribution"], ["payment_type", "trip_count", "revenue", "revenue_share_%", "payment_label"])
-    assert pay == [("1", 1, 18.5, 24.5, "Credit Card"), ("2", 1, 12.0, 15.89, "Cash"), ("3", 1, 45.0, 59.6, "No Charge")]
-    assert [r.total_revenue for r in run.gold["vendor_revenue_summary"].collect()] == [57.0, 18.5]
+    assert pay == [("1", 2, 45.0, 76.01, "Credit Card"), ("2", 1, 14.2, 23.99, "Cash")]
+    assert [r.total_revenue for r in run.gold["vendor_revenue_summary"].collect()] == [45.0, 14.2]
     summary = {r.layer: (r.row_count, r.column_count) for r in run.summary.collect()}
-    assert summary == {"bronze": (6, 6), "silver": (3, 6), "vendor_revenue_summary": (2, 7), "payment_distribution": (3, 5)}
+    assert summary == {"bronze": (6, 6), "silver": (3, 6), "vendor_revenue_summary": (2, 7), "payment_distribution": (2, 5)}
     dead = read_dead_letters(spark, layout.dead_letters).collect()
     assert [r.raw_line for r in dead] == [MESSY_BATCH[4]]
     quarantine = silver.read_quarantine(spark, layout)

@@ -19,10 +19,10 @@ def test_work_dirs_are_new_and_under_the_checkpoint_root(spark):
     assert not path_exists(spark, a)
 
 
-def test_local_path_and_exists(tmp_root):
+def test_local_path_and_exists(spark, tmp_root):
     assert local_path("file:///tmp/x") == "/tmp/x"
     assert local_path("file:/tmp/x") == "/tmp/x"
     assert local_path("/tmp/x") == "/tmp/x"
     os.makedirs(os.path.join(tmp_root, "d"))
-    assert path_exists(None, "file:" + os.path.join(tmp_root, "d"))
-    assert not path_exists(None, os.path.join(tmp_root, "missing"))
+    assert path_exists(spark, "file:" + os.path.join(tmp_root, "d"))
+    assert not path_exists(spark, os.path.join(tmp_root, "missing"))
