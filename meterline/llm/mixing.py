@@ -18,7 +18,7 @@ from meterline.llm.tables import BROADCAST_ROWS, saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Rows that one range of keys holds on average, over all sources.
-RANGE_ROWS = 20_000
+RANGE_ROWS = 1_000
 
 
 def sized(docs: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from meterline.llm.words import LOWER, as_bytes, bounds, sums_over
 
 #: Documents, about, that the scorer is trained on, and flagged documents that
 #: insults are learnt from; both picked by the hash of their id.
-SAMPLE = 8000
+SAMPLE = 5000
 #: Flagged documents that must hold a word before it counts as an insult, the times it must
 #: be more frequent in them than in others, and the insults kept.
 LEAST_FLAGGED, LIFT, MOST_INSULTS = 5, 20, 2000
