@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterline.llm.tables import join_narrow, saved
+
 #: Groups in a profile.
 PROFILE = 400
 #: Labelled documents, about, that the profile of a language is learnt from.
@@ -54,7 +56,7 @@ def learned_profiles(labelled: DataFrame, sample: int = SAMPLE) -> Profiles:
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
     shares = labelled.groupBy("lang").agg((F.lit(float(sample)) / F.count("*")).alias("share"))
     chance = F.xxhash64("text") / 2.0**64 + 0.5
-    picked = labelled.join(shares, "lang").where(chance < F.col("share")).select("text", "lang")
+    picked = join_narrow(labelled, saved(shares, "languages"), "lang").where(chance < F.col("share")).select("text", "lang")
     counts = picked.mapInArrow(_counted, "lang string, letters long, n long").groupBy("lang", "letters").agg(F.sum("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "letters"))
     top = counts.withColumn("place", place).where(F.col("place") <= PROFILE)
