@@ -25,7 +25,7 @@ from meterline.operators.parse import corrupt, well_formed
 from meterline.operators.reports import batch_reconciliation
 from meterline.plans.layout import Layout
 from meterline.schema import BATCH_COLUMN, CORRUPT_COLUMN, FEED_SCHEMA, SOURCE_FILE_COLUMN, TRIP_FIELDS
-from meterline.session import file_size, path_exists, prepare
+from meterline.session import file_size, path_exists, prepare, work_dir
 from meterline.sinks.tables import append, replace, stage, write_dead_letters
 from meterline.sources.json_feed import read_json, relative_file
 
@@ -75,13 +75,16 @@ def landed(spark: SparkSession, landing_root: str, files: DataFrame) -> tuple[Da
     empty = [row for row in rest if file_size(spark, f"{landing_root.rstrip('/')}/{row['file_path']}") == 0]
     readable = files.join(listing, "file_path", "left_semi")
     readable = readable.unionByName(spark.createDataFrame(empty, files.schema)) if empty else readable
+    path = work_dir(spark, "landed-files")  # stored, so that the landing root is listed once
+    readable.write.parquet(path)
+    readable = spark.read.schema(files.schema).parquet(path)
     return readable, spark.createDataFrame([row for row in rest if row not in empty], files.schema)
 
 
 def landing_listing(spark: SparkSession, landing_root: str) -> DataFrame:
     """Path and size of every readable file under the landing root; no contents are read."""
     found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing_root)
-    return found.select(relative_file(F.col("path"), landing_root).alias("file_path"), F.col("length").alias("bytes"))
+    return found.select(relative_file(F.col("_metadata.file_path"), landing_root).alias("file_path"), F.col("length").alias("bytes"))
 
 
 def parse_batches(
