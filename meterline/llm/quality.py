@@ -22,9 +22,10 @@ from meterline.llm.words import LOWER, as_bytes, bounds, sums_over
 #: Documents, about, that the scorer is trained on, and flagged documents that
 #: insults are learnt from; both picked by the hash of their id.
 SAMPLE = 5000
-#: Flagged documents that must hold a word before it counts as an insult, the times it must
-#: be more frequent in them than in others, and the insults kept.
-LEAST_FLAGGED, LIFT, MOST_INSULTS = 5, 20, 2000
+#: Different words that must precede a word in flagged documents before it counts as an insult, and
+#: the documents for which one more is needed, as edited copies of one document differ a little;
+#: the times it must be more frequent in flagged documents than in others, and the insults kept.
+LEAST_CONTEXTS, DOCUMENTS_PER_CONTEXT, LIFT, MOST_INSULTS = 4, 25, 20, 2000
 DETECTORS = ("decorated", "shouted", "torn", "stuttered", "insults", "insult_share")
 FEATURES = 1 << 15
 STEPS, RATE = 300, 1.0
@@ -88,6 +89,8 @@ def known_insults(docs: DataFrame | None = None, flagged: DataFrame | None = Non
     """Sorted hashes of the built-in insults and of words typical of flagged documents.
 
     flagged has doc_id and toxic (1 or 0; null is ignored). About SAMPLE of its documents are read.
+    A word must follow several different words: in the copies of one flagged document, each
+    ordinary word always follows the same one, however many copies there are.
     """
     listed = np.frombuffer(" ".join(INSULTS).encode(), np.uint8)
     known = sums_over(_TABLE[listed], *bounds(listed))
@@ -95,20 +98,26 @@ def known_insults(docs: DataFrame | None = None, flagged: DataFrame | None = Non
         flags = flagged.where("toxic is not null").select("doc_id", F.col("toxic").cast("long").alias("toxic"))
         rate = SAMPLE / max(1, flags.count())
         sample = flags.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 < rate)
-        words = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").mapInArrow(_distinct_words, "word long, toxic long")
+        words = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").mapInArrow(_distinct_words, "word long, before long, toxic long")
         toxic, all_docs = sample.agg(F.sum("toxic"), F.count("*")).first()
-        counts = words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
-        often = F.col("toxic") * max(1, (all_docs or 0) - (toxic or 0)) > F.lit(LIFT * (toxic or 0)) * (F.col("n") - F.col("toxic"))
-        rows = counts.where((F.col("toxic") >= LEAST_FLAGGED) & often).orderBy(F.desc("toxic"), "word").limit(MOST_INSULTS).collect()
+        counts = words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"), F.count_distinct(F.when(F.col("toxic") == 1, F.col("before"))).alias("contexts"))
+        often = F.col("contexts") * max(1, (all_docs or 0) - (toxic or 0)) > F.lit(LIFT * (toxic or 0)) * (F.col("n") - F.col("toxic"))
+        rows = counts.where((F.col("contexts") >= LEAST_CONTEXTS + F.col("toxic") / DOCUMENTS_PER_CONTEXT) & often).orderBy(F.desc("toxic"), "word").limit(MOST_INSULTS).collect()
         known = np.concatenate([known, np.array([row["word"] for row in rows], np.int64).view(np.uint64)])
     return np.unique(known)
 
 
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every word of a text once, with the word before its first occurrence (0 for none)."""
     for batch in batches:
-        found = [np.unique(Text(as_bytes(batch["text"], i)).bare) for i in range(batch.num_rows)]
-        toxic = np.repeat(np.asarray(batch["toxic"]), [len(x) for x in found])
-        yield pa.record_batch([pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)), pa.array(toxic)], ["word", "toxic"])
+        found, before = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+        for i in range(batch.num_rows):
+            words = Text(as_bytes(batch["text"], i)).bare
+            distinct, first = np.unique(words, return_index=True)
+            found.append(distinct)
+            before.append(np.concatenate([np.zeros(1, np.uint64), words])[first])
+        toxic = np.repeat(np.asarray(batch["toxic"]), [len(x) for x in found[1:]])
+        yield pa.record_batch([*(pa.array(np.concatenate(x).view(np.int64)) for x in (found, before)), pa.array(toxic)], ["word", "before", "toxic"])
 
 
 def learned(docs: DataFrame, insults: np.ndarray) -> np.ndarray:

@@ -1,5 +1,7 @@
 """Page text, embeddings, language and quality: known pages, all pairs, held-out accuracy."""
 
+import random
+
 import numpy as np
 
 from meterline.llm import language, near_vectors, page_text, quality
@@ -62,6 +64,21 @@ def test_quality_agrees_with_labels(spark, folder):
     assert sum(p >= 0.5 for p in poor) >= 0.9 * len(poor)
 
 
+def test_copies_of_a_flagged_document_teach_no_insults(spark):
+    # made-up words; "zonk" plays the insult
+    rng = random.Random(4)
+    text = lambda: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(60)]
+    copied, rows = text(), []
+    for i in range(300):
+        words = list(copied) if i < 60 else text()
+        words[rng.randrange(60)] = "zonk" if 60 <= i < 75 else "edited"
+        rows.append((i, " ".join(words), int(i < 75)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    zonk = quality.Text(np.frombuffer(b"zonk", np.uint8)).bare
+    learnt = np.setdiff1d(quality.known_insults(docs.drop("toxic"), docs.drop("text")), quality.known_insults())
+    assert learnt.tolist() == zonk.tolist()
+
+
 def test_rare_detectors_are_trusted():
     belief = posteriors({(False, False): 9000, (True, False): 500, (False, True): 300})
     assert belief[True, False] > 0.5 and belief[False, True] > 0.5 and belief[False, False] < 0.5
