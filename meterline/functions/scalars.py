@@ -16,6 +16,8 @@ from meterline.schema import MEASURE_SCALE, PAYMENT_LABELS, PICKUP_PATTERN, UNKN
 # Exact decimal type measures are taken to before summing.
 MEASURE_TYPE = T.DecimalType(38, MEASURE_SCALE)
 INTEGER_DECIMAL = T.DecimalType(38, 0)
+# Values from here on are summed as doubles, so that exact sums of the others never overflow.
+LARGE = 1e20
 
 
 def _col(c: str | Column) -> Column:
@@ -54,9 +56,16 @@ def typed_timestamp(c: str | Column, pattern: str = PICKUP_PATTERN) -> Column:
 def measure(c: str | Column) -> Column:
     """A double taken to ``MEASURE_SCALE`` decimal places (half-up) as an exact decimal.
 
-    NaN, infinities and values too large for the type give NULL.
+    NaN, infinities and values from ``LARGE`` on, which ``large_measure`` gives, are NULL.
     """
-    return _col(c).try_cast(MEASURE_TYPE)
+    v = _col(c)
+    return F.when(F.abs(v) < F.lit(LARGE), v.try_cast(MEASURE_TYPE))
+
+
+def large_measure(c: str | Column) -> Column:
+    """A finite value of ``LARGE`` or more, as a double; NULL for all others."""
+    v = _col(c).cast("double")
+    return F.when((F.abs(v) >= F.lit(LARGE)) & (F.abs(v) < F.lit(float("inf"))), v)
 
 
 def half_up_units(num: str, den: str, places: int) -> Column:

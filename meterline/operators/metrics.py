@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.scalars import half_up_ratio, half_up_units, label, measure, percent, rounded, scaled_units
+from meterline.functions.scalars import half_up_ratio, half_up_units, label, large_measure, measure, percent, rounded, scaled_units
 from meterline.schema import MEASURE_SCALE
 
 
@@ -21,46 +21,65 @@ def _units(c: str) -> Column:
     return scaled_units(F.sum(measure(c)), MEASURE_SCALE)
 
 
+def _large(c: str) -> Column:
+    """Sum of the values too large for exact addition; NULL when there are none."""
+    return F.sum(large_measure(c))
+
+
+def _counted(c: str) -> Column:
+    """Number of finite values."""
+    return F.count(F.coalesce(measure(c).cast("double"), large_measure(c)))
+
+
+def _with_large(units: str, large: str) -> Column:
+    """An exact sum in its smallest unit and a sum of large values added up, as a double; NULL without large values."""
+    return F.coalesce(F.col(units).cast("double") / F.lit(float(10**MEASURE_SCALE)), F.lit(0.0)) + F.col(large)
+
+
 def row_count(df: DataFrame) -> DataFrame:
     """One row: the number of rows, repeats counted."""
     return df.agg(F.count(F.lit(1)).cast("long").alias("row_count"))
 
 
 def _measure_aggs() -> list[Column]:
-    """Exact sums and counts behind both gold tables (micro-unit integers)."""
+    """Sums and counts behind both gold tables: exact micro-unit integers, and doubles for large values."""
     return [
         F.count(F.lit(1)).alias("_rows"),
         _units("fare_amount").alias("_fare"),
-        F.count(measure("fare_amount")).alias("_n_fare"),
+        _large("fare_amount").alias("_large_fare"),
+        _counted("fare_amount").alias("_n_fare"),
         _units("trip_distance").alias("_dist"),
-        F.count(measure("trip_distance")).alias("_n_dist"),
+        _large("trip_distance").alias("_large_dist"),
+        _counted("trip_distance").alias("_n_dist"),
         _units("passenger_count").alias("_pax"),
         F.count(measure("passenger_count")).alias("_n_pax"),
         F.max(measure("fare_amount")).alias("_max"),
+        F.max(large_measure("fare_amount")).alias("_large_max"),
     ]
 
 
 def vendor_columns(grouped: DataFrame, key: str = "vendor_id", places: int = 2) -> DataFrame:
     """The vendor summary's columns from per-key exact sums (``_measure_aggs``)."""
     unit = 10**MEASURE_SCALE
+    fare, dist = _with_large("_fare", "_large_fare"), _with_large("_dist", "_large_dist")
     return grouped.select(
         key,
         F.col("_rows").cast("long").alias("total_trips"),
-        half_up_ratio("_fare", str(unit), places).alias("total_revenue"),
-        half_up_ratio("_fare", f"_n_fare * {unit}", places).alias("avg_fare"),
-        half_up_ratio("_dist", f"_n_dist * {unit}", places).alias("avg_distance_miles"),
+        F.coalesce(fare, half_up_ratio("_fare", str(unit), places)).alias("total_revenue"),
+        F.coalesce(fare / F.col("_n_fare"), half_up_ratio("_fare", f"_n_fare * {unit}", places)).alias("avg_fare"),
+        F.coalesce(dist / F.col("_n_dist"), half_up_ratio("_dist", f"_n_dist * {unit}", places)).alias("avg_distance_miles"),
         half_up_ratio("_pax", f"_n_pax * {unit}", places).alias("avg_passengers"),
-        F.round(F.col("_max"), places).cast("double").alias("max_fare"),
+        F.greatest(F.round(F.col("_max"), places).cast("double"), F.col("_large_max")).alias("max_fare"),
     )
 
 
 def payment_columns(grouped: DataFrame, key: str = "payment_type", places: int = 2) -> DataFrame:
     """The payment distribution's columns from per-key exact sums (``_measure_aggs``)."""
-    shared = share_of_total(grouped, "_fare", places)
+    shared = share_of_total(grouped, "_fare", "_large_fare", places)
     return shared.select(
         key,
         F.col("_rows").cast("long").alias("trip_count"),
-        half_up_ratio("_fare", str(10**MEASURE_SCALE), places).alias("revenue"),
+        F.coalesce(_with_large("_fare", "_large_fare"), half_up_ratio("_fare", str(10**MEASURE_SCALE), places)).alias("revenue"),
         F.col("revenue_share_%"),
         label(key).alias("payment_label"),
     )
@@ -89,26 +108,26 @@ def gold_groupings(df: DataFrame, vendor_key: str = "vendor_id", payment_key: st
     )
 
 
-def share_of_total(grouped: DataFrame, units: str, places: int = 2, name: str = "revenue_share_%") -> DataFrame:
+def share_of_total(grouped: DataFrame, units: str, large: str, places: int = 2, name: str = "revenue_share_%") -> DataFrame:
     """Add each group's rounded measure as a percentage of the unrounded total.
 
-    ``units`` names an exact micro-unit sum per group. The group value is first
-    rounded half-up to ``places``; the total is one row, aggregated from the
-    groups in parallel and joined to each of them.
+    ``units`` names an exact micro-unit sum per group, ``large`` the sum of the
+    values too large for it. The group value is first rounded half-up to
+    ``places``; the total is one row, aggregated from the groups in parallel
+    and joined to each of them. With a large value anywhere, shares are
+    computed in doubles.
     """
     cents = half_up_units(units, str(10 ** (MEASURE_SCALE - places)), 0)
-    total_units = F.broadcast(grouped.agg(F.sum(units).alias("_total")))
-    staged = grouped.select("*", cents.alias("_rounded")).join(total_units)
-    share = half_up_ratio(f"_rounded * {10**MEASURE_SCALE}", "_total", places)
-    return staged.withColumn(name, share).drop("_rounded", "_total")
+    totals = F.broadcast(grouped.agg(F.sum(units).alias("_total"), F.sum(large).alias("_large_total")))
+    staged = grouped.select("*", cents.alias("_rounded"), F.coalesce(large, F.lit(0.0)).alias("_own")).join(totals)
+    rough = F.round(F.lit(100) * F.try_divide(_with_large(units, "_own"), _with_large("_total", "_large_total")), places)
+    share = F.coalesce(rough, half_up_ratio(f"_rounded * {10**MEASURE_SCALE}", "_total", places))
+    return staged.withColumn(name, share).drop("_rounded", "_own", "_total", "_large_total")
 
 
 def revenue_shares(df: DataFrame, key: str = "payment_type", places: int = 2) -> DataFrame:
     """Per key: rounded revenue and its share of the unrounded total revenue."""
-    grouped = df.groupBy(key).agg(_units("fare_amount").alias("_fare"))
-    return share_of_total(grouped, "_fare", places).select(
-        key, half_up_ratio("_fare", str(10**MEASURE_SCALE), places).alias("revenue"), "revenue_share_%"
-    )
+    return distribution(df, key, places, sort=False).select(key, "revenue", "revenue_share_%")
 
 
 def distribution(df: DataFrame, key: str = "payment_type", places: int = 2, sort: bool = True) -> DataFrame:
@@ -117,14 +136,17 @@ def distribution(df: DataFrame, key: str = "payment_type", places: int = 2, sort
     NULL is its own group. The share divides the rounded group revenue by the
     unrounded total, so shares need not add up to 100. Labels are added after grouping, so several codes can be Unknown.
     """
-    grouped = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"), _units("fare_amount").alias("_fare"))
+    grouped = df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_rows"), _units("fare_amount").alias("_fare"), _large("fare_amount").alias("_large_fare")
+    )
     out = payment_columns(grouped, key, places)
     return ordered(out, "revenue", [key]) if sort else out
 
 
 def total(df: DataFrame, column: str = "fare_amount") -> DataFrame:
     """Unrounded sum of a measure (each value taken to six places); NULL when empty."""
-    return df.agg(F.sum(measure(column)).cast("double").alias("total_revenue"))
+    sums = df.agg(_units(column).alias("_units"), F.sum(measure(column)).cast("double").alias("_exact"), _large(column).alias("_large"))
+    return sums.select(F.coalesce(_with_large("_units", "_large"), "_exact").alias("total_revenue"))
 
 
 def sum_by(df: DataFrame, keys: list[str], column: str, name: str | None = None) -> DataFrame:

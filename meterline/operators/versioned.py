@@ -135,6 +135,22 @@ def update(
     return version
 
 
+def update_named(
+    spark: SparkSession,
+    name: str,
+    where: str | Column,
+    assignments: dict[str, Column],
+    written_at: dt.datetime,
+    key: str = KEY,
+) -> int | None:
+    """``update`` for a catalog table, by its name."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}")
+    location = described.where("col_name = 'Location'").first()["data_type"]
+    version = update(spark, location, where, assignments, written_at, key)
+    spark.catalog.refreshTable(name)
+    return version
+
+
 def version_metrics(spark: SparkSession, path: str, version: int) -> DataFrame:
     """Rows, files and bytes holding one version of the table at ``path``."""
     df = spark.read.parquet(path).where(F.col(VERSION) == F.lit(version))

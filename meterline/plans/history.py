@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from meterline.operators import versioned
 from meterline.schema import RETENTION_HOURS
 from meterline.session import prepare, work_dir
-from meterline.sinks.tables import append
+from meterline.sinks.tables import append, split_by
 
 VERSIONS = "trip_versions.parquet"
 SNAPSHOT_COLUMNS = ["trip_id", "version", "vendor_id", "pickup_datetime", "passenger_count", "trip_distance", "fare_amount", "payment_type"]
@@ -39,13 +39,12 @@ def store_by_version(spark: SparkSession, df: DataFrame, name: str = "versioned"
     """Write the table as its history happened: one append per version, oldest first.
 
     Each version becomes its own small files, as a table written commit by
-    commit is. The loop runs once per commit (the table's version count), not
-    per row.
+    commit is. The rows are first split by version, so that each append reads
+    only its own and the table is scanned once whatever its number of versions.
     """
     path = work_dir(spark, name)
-    numbers = [r[0] for r in df.select(versioned.VERSION).distinct().orderBy(versioned.VERSION).collect()]
-    for v in numbers:
-        append(spark, df.where(F.col(versioned.VERSION) == F.lit(v)), path)
+    for _, rows in split_by(spark, df, versioned.VERSION):
+        append(spark, rows, path)
     return path
 
 

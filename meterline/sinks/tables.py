@@ -5,10 +5,13 @@ kept as JSON for inspection.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterline.session import path_exists
+from meterline.session import path_exists, work_dir
 
 
 class SchemaMismatch(ValueError):
@@ -65,6 +68,20 @@ def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def split_by(spark: SparkSession, df: DataFrame, column: str) -> Iterator[tuple[object, DataFrame]]:
+    """(value, its rows) for each value of an integer column, in rising order; NULL is left out.
+
+    The rows are written once, in a folder per value, so reading one value's
+    rows never scans the others. For columns of few values, such as batches.
+    """
+    path, part = work_dir(spark, "split"), f"{column}_part"
+    df.withColumn(part, F.col(column)).write.partitionBy(part).parquet(path)
+    schema = T.StructType([*df.schema.fields, T.StructField(part, df.schema[column].dataType)])
+    stored = spark.read.schema(schema).parquet(path)
+    for row in stored.select(part).where(F.col(part).isNotNull()).distinct().orderBy(part).collect():
+        yield row[part], stored.where(F.col(part) == F.lit(row[part])).drop(part)
+
+
 def append(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Add rows to a table, creating it on first use.
 

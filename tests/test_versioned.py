@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterline.operators import versioned
-from meterline.sinks.tables import SourceIsDestination
+from meterline.plans import history
+from meterline.sinks.tables import SourceIsDestination, save_named, split_by
 
 COLS = "trip_id long, version long, op string, written_at timestamp, fare_amount double"
 
@@ -158,3 +159,26 @@ def test_version_metrics_and_file_profile(spark, tmp_root):
     versioned.compact(spark, path, tmp_root + "/c")
     after = versioned.file_profile(spark, tmp_root + "/c").first()
     assert after.files < before.files and after.bytes > 0
+
+
+def test_update_by_catalog_name(spark, tmp_root):
+    save_named(_table(spark, HISTORY), "trips_by_name", tmp_root + "/t")
+    assert versioned.update_named(spark, "trips_by_name", "trip_id = 5", {"fare_amount": F.lit(3.5)}, _t(30)) == 7
+    assert [r.fare_amount for r in spark.table("trips_by_name").where("version = 7").collect()] == [3.5]
+    assert spark.table("trips_by_name").count() == len(HISTORY) + 1
+
+
+def test_split_rows_are_read_from_their_own_folder(spark):
+    parts = dict(split_by(spark, _table(spark, HISTORY), "version"))
+    assert list(parts) == [0, 1, 2, 3, 4, 6]
+    for version, rows in parts.items():
+        assert sorted(r.trip_id for r in rows.collect()) == sorted(r[0] for r in HISTORY if r[1] == version)
+        assert all(f"version_part={version}/" in name for name in rows.select("_metadata.file_path").distinct().toPandas()["file_path"])
+
+
+def test_table_stored_commit_by_commit(spark, tmp_root):
+    _table(spark, HISTORY).coalesce(1).write.parquet(f"{tmp_root}/{history.VERSIONS}")
+    latest = history.version_write_metrics(spark, tmp_root).first()
+    assert (latest.version, latest.rows, latest.files) == (6, 1, 1) and latest.bytes > 0
+    files = {r.stage: r.files for r in history.table_file_profile(spark, tmp_root).collect()}
+    assert files == {"before": 6, "after": 1}
