@@ -4,7 +4,8 @@ Markup is stripped to lines of text, one per block element. Menus, forms,
 adverts and other boxes that their element or class names give away become
 blank lines, as do the borders of an article. Over the lines, the text length
 in a sliding window of WINDOW lines surges where the main text starts and
-dives to nothing where it ends; the text between is kept.
+dives to nothing where it ends; the text between is kept. The borders of an
+article element count as surge and dive, unless more text surges outside.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Lines over which text lengths are summed, and the sum that marks a surge outside an article.
+#: Lines over which text lengths are summed, and the sum that marks a surge.
 WINDOW, SURGE = 3, 80
 #: Comments, raw-text elements and tags. Quoted attribute values may hold ">".
 MARKUP = re.compile(
@@ -40,8 +41,6 @@ ARTICLES = {"article", "main"}
 def main_text(page: str | None) -> str:
     """The article of a page: its blocks in order, one line each; empty for null or a page without text."""
     lines = list(text_lines(page or ""))
-    if any(inside for text, inside in lines if text):
-        return "\n".join(text for text, inside in lines if text and inside)
     lengths = [len(text) for text, _ in lines] + [0] * WINDOW
     sums = [sum(lengths[i : i + WINDOW]) for i in range(len(lines))]
     regions: list[list[int]] = [[]]
@@ -50,9 +49,21 @@ def main_text(page: str | None) -> str:
             regions.append([])
         elif lengths[i]:
             regions[-1].append(i)
-    surged = [r for r in regions if max((sums[i] for i in r), default=0) >= SURGE]
-    kept = surged or [max(regions, key=lambda r: sum(lengths[i] for i in r))]
-    return "\n".join(lines[i][0] for r in kept for i in r)
+
+    def size(some: list[list[int]]) -> int:
+        return sum(lengths[i] for r in some for i in r)
+
+    def surged(some: list[list[int]]) -> list[list[int]]:
+        return [r for r in some if max(sums[i] for i in r) >= SURGE]
+
+    articles = [r for r in regions if r and lines[r[0]][1]]
+    others = [r for r in regions if r and not lines[r[0]][1]]
+    plain = surged(others) or sorted(others, key=lambda r: size([r]))[-1:]
+    if size(plain) > size(articles):  # the article elements hold no more than teasers
+        articles = surged(articles)
+    else:
+        plain = surged(plain)
+    return "\n".join(lines[i][0] for r in sorted(articles + plain) for i in r)
 
 
 def text_lines(page: str) -> Iterator[tuple[str, bool]]:

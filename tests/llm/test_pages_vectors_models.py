@@ -24,6 +24,12 @@ def test_text_between_surge_and_dive_without_an_article_element():
     assert page_text.main_text(page).count("\n") == 3
 
 
+def test_main_text_beside_an_article_element_with_a_teaser():
+    body = ["Long enough sentence to be the main text of this page."] * 4
+    page = f"<article><h3>Read next</h3></article><div><p>{'</p><p>'.join(body)}</p></div><footer>f</footer>"
+    assert page_text.main_text(page) == "\n".join(body)
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, 1), (2, "", 1), (3, "a < b", 1), (4, "<p", 1)], "page_id long, html string, text int")
     assert {r.page_id: r.text for r in page_text.extracted(pages).collect()} == {1: "", 2: "", 3: "a < b", 4: "<p"}
