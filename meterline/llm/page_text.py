@@ -1,17 +1,20 @@
 """Main text of web pages by line-block distribution.
 
 Markup is stripped to lines of text, one per block element. Menus, forms,
-adverts and other boxes that their element or class names give away become
-blank lines, as do the borders of an article. Over the lines, the text length
-in a sliding window of WINDOW lines surges where the main text starts and
-dives to nothing where it ends; the text between is kept. The borders of an
-article element count as surge and dive, unless more text surges outside.
+adverts and other boxes that their element or class names give away are taken
+out; those that frame a page, such as its header, leave blank lines. Over the
+lines, the length of text outside links in a sliding window of WINDOW lines
+surges where the main text starts and dives to nothing where it ends. All
+between the first surge and the last dive is kept, with the rest of the
+container that holds it. The borders of an article element count as surge and
+dive, unless more text surges outside.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -35,93 +38,155 @@ ASIDES = set("head nav header footer aside form menu dialog button select object
 ASIDE_NAMES = set("ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disclaimer disqus footer masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 #: First words of class names that speak of a box elsewhere, as in "no-sidebar".
 NEGATIONS = {"no", "has", "with", "without"}
+#: Boxes that frame a page rather than interrupt its text.
+BORDERS = set("head nav header footer menu contentinfo masthead navbar navigation sidebar".split())
 ARTICLES = {"article", "main"}
+#: Elements that group blocks.
+CONTAINERS = ARTICLES | set("blockquote center details div dl figure ol section table td ul".split())
+
+
+class Layout:
+    """The lines of a page: their texts, how much of each is not link text, and the lines that each container spans."""
+
+    def __init__(self, page: str):
+        self.texts: list[str] = []
+        self.weights: list[int] = []
+        self.containers: list[tuple[int, int]] = []
+        self.articles: list[tuple[int, int]] = []  # the outermost ones, in order
+        self._read(page)
+
+    def _add(self, parts: list[str], plain: list[str]) -> None:
+        if text := " ".join(html.unescape("".join(parts)).split()):
+            words = text if len(plain) == len(parts) else " ".join(html.unescape("".join(plain)).split())
+            self.texts.append(text)
+            self.weights.append(len(words) if any(map(str.isalnum, words)) else 0)
+        parts.clear()
+        plain.clear()
+
+    def _blank(self) -> None:
+        self.texts += [""] * WINDOW
+        self.weights += [0] * WINDOW
+
+    def _read(self, page: str) -> None:
+        parts: list[str] = []
+        plain: list[str] = []  # the parts outside links
+        opened: list[tuple[str, int]] = []  # containers and their first lines
+        names: Counter[str] = Counter()  # of the opened ones
+        skipped, depth = "", 0  # the box being skipped, and open elements of its name
+        in_link, at, lower = False, 0, page.lower()
+
+        def close(name: str) -> None:
+            while names[name]:
+                last, start = opened.pop()
+                names[last] -= 1
+                self.containers.append((start, len(self.texts)))
+                if last in ARTICLES and not any(names[x] for x in ARTICLES):
+                    self.articles.append(self.containers[-1])
+                if last == name:
+                    break
+
+        for tag in [*MARKUP.finditer(page), None]:
+            if not skipped and (text := page[at : tag.start() if tag else len(page)]):
+                parts.append(text)
+                if not in_link:
+                    plain.append(text)
+            if not tag:
+                break
+            at = tag.end()
+            if not (name := (tag["name"] or "").lower()):
+                continue
+            ends = bool(tag["end"])
+            if skipped and not (skipped in ("p", "li") and name in BLOCKS):  # these two end at the next block
+                depth += (-1 if ends else 1) * (name == skipped)
+                skipped = skipped if depth else ""
+                continue
+            skipped = ""
+            if name == "a":
+                in_link = not ends
+            elif name == "br":
+                parts.append(" ")
+                plain.append(" ")
+            elif name in BLOCKS or name in ASIDES:
+                self._add(parts, plain)
+            if not ends and name not in VOID and (why := _aside(name, tag["attributes"], any(names[x] for x in ARTICLES))) and f"</{name}" in lower[at:]:
+                self._add(parts, plain)
+                if why in BORDERS:
+                    self._blank()
+                skipped, depth = name, 1
+            elif name in CONTAINERS and ends:
+                close(name)
+            elif name in CONTAINERS:
+                opened.append((name, len(self.texts)))
+                names[name] += 1
+        self._add(parts, plain)
+        while opened:
+            close(opened[-1][0])
 
 
 def main_text(page: str | None) -> str:
     """The article of a page: its blocks in order, one line each; empty for null or a page without text."""
-    lines = list(text_lines(page or ""))
-    lengths = [len(text) for text, _ in lines] + [0] * WINDOW
-    sums = [sum(lengths[i : i + WINDOW]) for i in range(len(lines))]
-    regions: list[list[int]] = [[]]
-    for i, total in enumerate(sums):
-        if not total:  # a dive
-            regions.append([])
-        elif lengths[i]:
-            regions[-1].append(i)
-
-    def size(some: list[list[int]]) -> int:
-        return sum(lengths[i] for r in some for i in r)
-
-    def surged(some: list[list[int]]) -> list[list[int]]:
-        return [r for r in some if max(sums[i] for i in r) >= SURGE]
-
-    articles = [r for r in regions if r and lines[r[0]][1]]
-    others = [r for r in regions if r and not lines[r[0]][1]]
-    plain = surged(others) or sorted(others, key=lambda r: size([r]))[-1:]
+    lines = Layout(page or "")
+    articles = [a for a in lines.articles if any(lines.texts[slice(*a)])]
+    edges = [0, *(i for a in articles for i in a), len(lines.texts)]
+    gaps = list(zip(edges[::2], edges[1::2]))
+
+    def size(spans: list[tuple[int, int]]) -> int:
+        return sum(sum(lines.weights[slice(*s)]) for s in spans)
+
+    plain = [_whole(lines, span, gap) for gap in gaps for span in _surged(lines, *gap)]
+    if not plain:
+        plain = sorted((r for gap in gaps for r in _regions(lines, *gap)), key=lambda r: size([r]))[-1:]
+        plain = plain if size(plain) > size(articles) else []
     if size(plain) > size(articles):  # the article elements hold no more than teasers
-        articles = surged(articles)
-    else:
-        plain = surged(plain)
-    return "\n".join(lines[i][0] for r in sorted(articles + plain) for i in r)
-
-
-def text_lines(page: str) -> Iterator[tuple[str, bool]]:
-    """(text, whether it is in an article) for every line; blank lines stand for what was taken out."""
-    parts: list[str] = []
-    linked = articles = 0
-    skipped, depth = "", 0  # the box being skipped, and open elements of its name
-    in_link, at, lower = False, 0, page.lower()
-
-    def line() -> Iterator[tuple[str, bool]]:
-        nonlocal linked
-        text = " ".join(html.unescape("".join(parts)).split())
-        if text and (articles or 2 * linked <= len(text)):
-            yield text, articles > 0
-        parts.clear()
-        linked = 0
-
-    for tag in [*MARKUP.finditer(page), None]:
-        if not skipped and (text := page[at : tag.start() if tag else len(page)]):
-            parts.append(text)
-            linked += len(text) * in_link
-        if not tag:
-            break
-        at = tag.end()
-        if not (name := (tag["name"] or "").lower()):
-            continue
-        ends = bool(tag["end"])
-        if skipped and not (skipped in ("p", "li") and name in BLOCKS):  # these two end at the next block
-            depth += (-1 if ends else 1) * (name == skipped)
-            skipped = skipped if depth else ""
-            continue
-        skipped = ""
-        if name == "a":
-            in_link = not ends
-        elif name == "br":
-            parts.append(" ")
-        elif name in BLOCKS or name in ASIDES:
-            yield from line()
-        if name in ARTICLES:
-            yield from [("", False)] * WINDOW
-            articles = max(0, articles + (-1 if ends else 1))
-        if not ends and name not in VOID and _aside(name, tag["attributes"], articles) and f"</{name}" in lower[at:]:
-            yield from line()
-            yield from [("", False)] * WINDOW
-            skipped, depth = name, 1
-    yield from line()
-
-
-def _aside(name: str, attributes: str, articles: int) -> bool:
-    if name in ASIDES and not (name == "header" and articles):
-        return True
+        articles = [a for a in articles if _surged(lines, *a)]
+    return "\n".join(text for span in sorted(articles + plain) for text in lines.texts[slice(*span)] if text)
+
+
+def _sums(lines: Layout, start: int, stop: int) -> list[int]:
+    weights = lines.weights[start:stop] + [0] * WINDOW
+    return [sum(weights[i : i + WINDOW]) for i in range(stop - start)]
+
+
+def _regions(lines: Layout, start: int, stop: int) -> list[tuple[int, int]]:
+    """The stretches between dives, from their first to their last line that is not all links."""
+    regions, first, last = [], -1, -1
+    for i, total in enumerate([*_sums(lines, start, stop), 0], start):
+        if not total and first >= 0:
+            regions.append((first, last + 1))
+            first = -1
+        elif total and lines.weights[i]:
+            first, last = (i if first < 0 else first), i
+    return regions
+
+
+def _surged(lines: Layout, start: int, stop: int) -> list[tuple[int, int]]:
+    """The stretch from the first surge to the last dive after one, if there is a surge."""
+    sums = _sums(lines, start, stop)
+    found = [r for r in _regions(lines, start, stop) if max(sums[r[0] - start : r[1] - start]) >= SURGE]
+    return [(found[0][0], found[-1][1])] if found else []
+
+
+def _whole(lines: Layout, span: tuple[int, int], gap: tuple[int, int]) -> tuple[int, int]:
+    """The span with the rest of the smallest container around its long lines, such as a last short line after a removed box."""
+    long = [i for i in range(*span) if lines.weights[i] * WINDOW >= SURGE]
+    around = [c for c in lines.containers if long and gap[0] <= c[0] <= long[0] and long[-1] < c[1] <= gap[1]]
+    start, stop = min(around, key=lambda c: c[1] - c[0], default=span)
+    return min(start, span[0]), max(stop, span[1])
+
+
+def _aside(name: str, attributes: str, in_article: bool) -> str:
+    """The word that marks an element as a box without main text, or an empty string."""
+    if name in ASIDES and not (name == "header" and in_article):
+        return name
     if name in ("html", "body"):
-        return False
+        return ""
     for _, value, hidden in ATTRIBUTE.findall(attributes or ""):
-        names = [re.split(r"[^a-z]+", x) for x in value.lower().strip("\"'").split()]
-        if hidden or any(x[0] not in NEGATIONS and ASIDE_NAMES & set(x) for x in names):
-            return True
-    return False
+        if hidden:
+            return "hidden"
+        for words in (re.split(r"[^a-z]+", x) for x in value.lower().strip("\"'").split()):
+            if words[0] not in NEGATIONS and (marks := ASIDE_NAMES & set(words)):
+                return min(marks, key=lambda x: (x not in BORDERS, x))
+    return ""
 
 
 def extracted(pages: DataFrame) -> DataFrame:

@@ -30,6 +30,17 @@ def test_main_text_beside_an_article_element_with_a_teaser():
     assert page_text.main_text(page) == "\n".join(body)
 
 
+def test_short_and_linked_blocks_around_removed_boxes_stay():
+    # a made-up page
+    long = "<p>Long enough sentence to be the main text of this page, and then some more of it.</p>"
+    ad, form, toc = '<div class="ad">Buy!</div>', "<form>Your name</form>", "<nav><a href=b>Part 2</a></nav>"
+    body = f"<h2>Title</h2>{toc}{long}{ad}<h3>Part 2</h3>{form}<p><a href=c>A sentence that is a link</a>.</p>{ad}{long}{toc}<p>The end.</p>"
+    for page in (f"<div><a href=a>One</a></div><nav>x</nav><div>{body}</div><footer>f</footer><div>Imprint</div>", f"<div>{body}</div>"):
+        text = page_text.main_text(page).split("\n")
+        assert [text[0], *text[2:4], *text[5:]] == ["Title", "Part 2", "A sentence that is a link.", "The end."]
+    assert page_text.main_text(f"<body>{long}{ad}<p>The end.</p></body>").endswith("\nThe end.")
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, 1), (2, "", 1), (3, "a < b", 1), (4, "<p", 1)], "page_id long, html string, text int")
     assert {r.page_id: r.text for r in page_text.extracted(pages).collect()} == {1: "", 2: "", 3: "a < b", 4: "<p"}
