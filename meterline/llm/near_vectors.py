@@ -1,14 +1,15 @@
-"""Near-duplicate embeddings by sorted projection passes.
-
-Each pass gives every vector a string of random hyperplane bits, sorts all
-vectors by it and compares each one with the WINDOW vectors before it. Vectors
-at a small angle share long prefixes, so some pass brings them close together.
-Links are verified by their exact cosine and united across passes.
-
-Links found by several passes count once without listing the pairs: every
-vector carries its rank in each pass, so a task knows which pairs an earlier
-pass has compared. A task returns one count per vector and a spanning forest,
-never the pairs of a dense group.
+"""Near-duplicate embeddings by random projections.
+
+Each pass deals the vectors into buckets by the sides of random hyperplanes on
+which they lie, and compares all vectors of a bucket, however many there are.
+Vectors at a small angle rarely lie on different sides, so some pass puts them
+into one bucket. Links are verified by their exact cosine and united across passes.
+
+A crowded bucket is cut into blocks, and each pair of blocks is compared on its
+own. Links found by several passes count once without listing the pairs: every
+vector carries its bucket in each pass, so it is known which pairs an earlier
+pass has compared. A pair of blocks returns one count per vector and a spanning
+forest, never the pairs of a dense group.
 """
 
 from __future__ import annotations
@@ -24,14 +25,14 @@ from pyspark.sql import functions as F
 from meterline.llm.graph import components, forest
 from meterline.llm.tables import saved
 
-#: Vectors before it in the order of a pass that a vector is compared with.
-WINDOW = 2048
-#: Consecutive vectors of a pass that one group of rows holds.
-RUN = 8192
-BITS = 62
+#: Vectors of a bucket that are compared with as many others at a time.
+BLOCK = 8192
+#: Rows and columns of the matrices of cosines.
+TILE = 1024
 #: Chance that no pass compares a pair exactly at the threshold.
 MISSED = 0.001
-LEAST_PASSES = 8
+#: More than the error of a cosine in single precision.
+ROUNDING = 1e-4
 
 
 def near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
@@ -42,7 +43,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     Vectors that are null, zero or hold a null or non-finite number link with
     nothing; vectors of different lengths never link. Equal vectors are
     compared once and count as linked with each other. The number of passes
-    grows with the logarithm of the number of vectors, to keep the recall.
+    grows with the number of buckets, to keep the recall.
     """
     ids = vectors.select("vec_id", "embedding")
     double = "double" in ids.schema["embedding"].dataType.simpleString()
@@ -50,23 +51,20 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     packed = saved(ids.mapInArrow(lambda batches: _packed(batches, kind), "vec_id long, v binary"), "vectors")
     distinct = packed.where("v is not null").groupBy("v").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     distinct = saved(distinct, "distinct-vectors")
-    passes = passes_for(distinct.count(), cosine)
-
-    bits = distinct.mapInArrow(lambda batches: _projected(batches, kind, passes), "pass int, bits long, id long")
-    order = bits.repartitionByRange("pass", "bits", "id").sortWithinPartitions("pass", "bits", "id")
-    order = saved(order.select("pass", "id", F.monotonically_increasing_id().alias("at")), "order")
-    order = order.withColumn("part", F.shiftright("at", 33))
-    parts = order.groupBy("part").agg((F.max("at") - F.min("at") + 1).alias("n"))
-    before = parts.select("part", F.sum("n").over(Window.orderBy("part")) - F.col("n") - F.shiftleft("part", 33))
-    ranked = order.join(before.toDF("part", "shift"), "part").select("id", "pass", (F.col("at") + F.col("shift")).alias("rank"))
-    ranks = ranked.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("pass", "rank")))["rank"].alias("ranks"))
-
-    rows = distinct.join(ranks, "id").select("*", F.posexplode("ranks").alias("pass", "rank"))
-    run = F.floor(F.col("rank") / RUN)
-    following = F.floor((F.col("rank") + WINDOW) / RUN)
-    rows = rows.withColumn("run", F.explode(F.array_distinct(F.array(run, following))))
-    rows = rows.repartition("run").groupBy("run")
-    found = saved(rows.applyInArrow(lambda table: _compared(table, kind, cosine), "id long, n long, linked long"), "vector-links")
+    prefix = prefix_for(distinct.count())
+    passes = passes_for(prefix, cosine)
+
+    keyed = distinct.mapInArrow(lambda batches: _keyed(batches, kind, prefix, passes), "v binary, id long, copies long, keys array<long>")
+    keyed = saved(keyed, "keyed-vectors")
+    buckets = keyed.select(F.posexplode("keys").alias("pass", "key")).groupBy("pass", "key").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    crowded = saved(buckets.where("blocks > 1"), "crowded-buckets")
+
+    rows = keyed.select("*", F.posexplode("keys").alias("pass", "key")).join(F.broadcast(crowded), ["pass", "key"], "left")
+    blocks = F.coalesce("blocks", F.lit(1))
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("id"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    rows = rows.select("v", "id", "copies", "keys", "pass", "key", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    pairs = rows.groupBy("pass", "key", "low", "high")
+    found = saved(pairs.applyInArrow(lambda table: _compared(table, kind, cosine), "id long, n long, linked long"), "vector-links")
 
     counts = found.groupBy("id").agg(F.sum("n").alias("n"))
     roots = components(found.where("linked is not null").select(F.col("id").alias("a"), F.col("linked").alias("b")))
@@ -77,11 +75,15 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     return out.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
-def passes_for(n: int, cosine: float) -> int:
-    """Passes after which a pair at the threshold is compared with probability 1 - MISSED."""
-    prefix = max(1.0, math.log2(max(n, 2) / WINDOW))
+def prefix_for(n: int) -> int:
+    """Bits that deal n evenly spread vectors into buckets of about one block."""
+    return max(0, round(math.log2(max(n, 1) / BLOCK)))
+
+
+def passes_for(prefix: int, cosine: float) -> int:
+    """Passes after which a pair at the threshold has shared a bucket with probability 1 - MISSED."""
     together = (1 - math.acos(cosine) / math.pi) ** prefix
-    return max(LEAST_PASSES, math.ceil(math.log(MISSED) / math.log(1 - together)))
+    return 1 if together == 1 else math.ceil(math.log(MISSED) / math.log(1 - together))
 
 
 def _packed(batches: Iterator[pa.RecordBatch], kind: type) -> Iterator[pa.RecordBatch]:
@@ -103,47 +105,57 @@ def _units(values: list[bytes], kind: type) -> tuple[np.ndarray, np.ndarray]:
     return x / np.sqrt((x * x).sum(axis=1, keepdims=True)), sizes
 
 
-def _projected(batches: Iterator[pa.RecordBatch], kind: type, passes: int) -> Iterator[pa.RecordBatch]:
-    weights = np.int64(1) << np.arange(BITS - 1, -1, -1, dtype=np.int64)
+def _keyed(batches: Iterator[pa.RecordBatch], kind: type, prefix: int, passes: int) -> Iterator[pa.RecordBatch]:
+    """Add the bucket of each vector in every pass."""
+    weights = np.int64(1) << np.arange(prefix, dtype=np.int64)
     for batch in batches:
         if not batch.num_rows:
             continue
         x, _ = _units(batch["v"].to_pylist(), kind)
-        for k in range(passes):
-            planes = np.random.default_rng([k, 11]).standard_normal((BITS, x.shape[1])).T
-            bits = ((x @ planes) > 0) @ weights
-            yield pa.record_batch([pa.array(np.full(len(bits), k, np.int32)), pa.array(bits), batch["id"]], ["pass", "bits", "id"])
+        keys = np.zeros((len(x), passes), np.int64)
+        for k in range(passes if prefix else 0):
+            planes = np.random.default_rng([k, 11]).standard_normal((x.shape[1], prefix))
+            keys[:, k] = ((x @ planes) > 0) @ weights
+        yield pa.record_batch([batch["v"], batch["id"], batch["copies"], pa.array(list(keys), pa.list_(pa.int64()))], ["v", "id", "copies", "keys"])
 
 
 def _compared(table: pa.Table, kind: type, cosine: float) -> pa.Table:
-    """Links of one run: each vector with those up to WINDOW before it."""
-    table = table.sort_by("rank")
-    rank, turn, copies, ids = (table[c].to_numpy() for c in ("rank", "pass", "copies", "id"))
-    run = table["run"][0].as_py()
+    """Links between two blocks of a bucket, or within one."""
+    table = table.sort_by("block")
+    turn, low, high = (table[c][0].as_py() for c in ("pass", "low", "high"))
+    block, copies, ids = (table[c].to_numpy() for c in ("block", "copies", "id"))
     x, sizes = _units(table["v"].to_pylist(), kind)
     rough = x.astype(np.float32)
-    ranks = np.stack(table["ranks"].to_numpy())
-    n, joined = np.zeros(len(ids), np.int64), []
-    step = WINDOW // 2
-    for start in range(int(np.searchsorted(rank, run * RUN)), len(ids), step):
-        low = int(np.searchsorted(rank, rank[start] - WINDOW))
-        stop = min(start + step, len(ids))
-        i, j = np.nonzero(rough[start:stop] @ rough[low:stop].T >= cosine - 1e-4)
-        i, j = i + start, j + low
-        near = (j < i) & (rank[i] - rank[j] <= WINDOW) & (turn[i] == turn[j]) & (sizes[i] == sizes[j])
-        i, j = i[near], j[near]
-        for k in range(int(turn[stop - 1])):  # drop the pairs that an earlier pass has compared
-            new = (k >= turn[i]) | (np.abs(ranks[i, k] - ranks[j, k]) > WINDOW)
-            i, j = i[new], j[new]
-        exact = np.einsum("ij,ij->i", x[i], x[j]) >= cosine
-        i, j = i[exact], j[exact]
-        np.add.at(n, i, copies[j])
-        np.add.at(n, j, copies[i])
-        joined.append(forest(i, j, len(ids)))
-    linked = np.concatenate([np.zeros((0, 2), np.int64), *joined])
+    keys = np.stack(table["keys"].to_numpy())
+    total = len(ids)
+    border = int(np.searchsorted(block, high)) if low < high else 0
+    n, label, tree = np.zeros(total, np.int64), np.arange(total), np.zeros((0, 2), np.int64)
+    for top in range(border, total, TILE):
+        for left in range(0, border or min(top + TILE, total), TILE):
+            right = min(left + TILE, border or total)
+            near = rough[top : top + TILE] @ rough[left:right].T
+            i, j = np.nonzero(near >= cosine - ROUNDING)
+            sure = near[i, j] >= cosine + ROUNDING
+            i, j = i + top, j + left
+            new = (j < i) & (sizes[i] == sizes[j])
+            i, j, sure = i[new], j[new], sure[new]
+            for k in range(turn):  # drop the pairs that an earlier pass has compared
+                if not len(i):
+                    break
+                new = keys[i, k] != keys[j, k]
+                i, j, sure = i[new], j[new], sure[new]
+            unsure = np.flatnonzero(~sure)
+            for some in np.split(unsure, range(TILE, len(unsure), TILE)):
+                sure[some] = np.einsum("ij,ij->i", x[i[some]], x[j[some]]) >= cosine
+            i, j = i[sure], j[sure]
+            n += np.bincount(i, copies[j], total).astype(np.int64) + np.bincount(j, copies[i], total).astype(np.int64)
+            apart = label[i] != label[j]
+            if apart.any():
+                tree = forest(np.concatenate([tree[:, 0], i[apart]]), np.concatenate([tree[:, 1], j[apart]]), total)
+                label[tree[:, 0]] = tree[:, 1]
     some = np.flatnonzero(n)
     return pa.table({
-        "id": np.concatenate([ids[some], ids[linked[:, 0]]]),
-        "n": np.concatenate([n[some], np.zeros(len(linked), np.int64)]),
-        "linked": pa.array(np.concatenate([np.zeros(len(some), np.int64), ids[linked[:, 1]]]), mask=np.arange(len(some) + len(linked)) < len(some)),
+        "id": np.concatenate([ids[some], ids[tree[:, 0]]]),
+        "n": np.concatenate([n[some], np.zeros(len(tree), np.int64)]),
+        "linked": pa.array(np.concatenate([np.zeros(len(some), np.int64), ids[tree[:, 1]]]), mask=np.arange(len(some) + len(tree)) < len(some)),
     })

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from meterline.llm import language, near_vectors, page_text, quality
 from meterline.llm.weak_labels import posteriors
@@ -63,6 +64,28 @@ def test_embedding_links_equal_all_pairs(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(300, 305))
 
 
+def _linked(spark, x):
+    rows = spark.createDataFrame(pa.table({"vec_id": np.arange(len(x)), "embedding": list(x)}))
+    found = near_vectors.near_vectors(rows).orderBy("vec_id").toPandas()
+    return found.n_links.to_numpy(), found.component_id.to_numpy()
+
+
+def test_every_link_of_a_large_dense_group_counts(spark):
+    rng = np.random.default_rng(5)
+    x = rng.standard_normal(16) + 0.3 * rng.standard_normal((9000, 16))
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    assert (_linked(spark, x)[0] == (unit @ unit.T >= 0.9).sum(axis=1) - 1).all()
+
+
+def test_passes_and_blocks_count_each_link_once(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "BLOCK", 50)
+    monkeypatch.setattr(near_vectors, "prefix_for", lambda *_: 3)
+    rng = np.random.default_rng(6)
+    x = np.repeat(rng.standard_normal((4, 16)), 200, axis=0) + 0.1 * rng.standard_normal((800, 16))
+    n, component = _linked(spark, x)
+    assert (n == 199).all() and (component == np.arange(800) // 200 * 200).all()
+
+
 def test_language_on_held_out_documents(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     profiles = language.learned_profiles(docs.where("doc_id % 4 <> 2"))
