@@ -29,6 +29,8 @@ from meterline.llm.tables import saved
 BLOCK = 8192
 #: Rows and columns of the matrices of cosines.
 TILE = 1024
+#: Longest prefix that names a bucket.
+MOST_BITS = 20
 #: Chance that no pass compares a pair exactly at the threshold.
 MISSED = 0.001
 #: More than the error of a cosine in single precision.
@@ -43,7 +45,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     Vectors that are null, zero or hold a null or non-finite number link with
     nothing; vectors of different lengths never link. Equal vectors are
     compared once and count as linked with each other. The number of passes
-    grows with the number of buckets, to keep the recall.
+    follows from the length of the buckets' prefixes, to keep the recall however
+    crowded some directions are.
     """
     ids = vectors.select("vec_id", "embedding")
     double = "double" in ids.schema["embedding"].dataType.simpleString()
@@ -51,7 +54,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     packed = saved(ids.mapInArrow(lambda batches: _packed(batches, kind), "vec_id long, v binary"), "vectors")
     distinct = packed.where("v is not null").groupBy("v").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     distinct = saved(distinct, "distinct-vectors")
-    prefix = prefix_for(distinct.count())
+    prefix = prefix_for(distinct, kind, cosine)
     passes = passes_for(prefix, cosine)
 
     keyed = distinct.mapInArrow(lambda batches: _keyed(batches, kind, prefix, passes), "v binary, id long, copies long, keys array<long>")
@@ -75,9 +78,19 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     return out.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
-def prefix_for(n: int) -> int:
-    """Bits that deal n evenly spread vectors into buckets of about one block."""
-    return max(0, round(math.log2(max(n, 1) / BLOCK)))
+def prefix_for(distinct: DataFrame, kind: type, cosine: float) -> int:
+    """Bits a bucket that make all passes cheapest, by the sizes of the buckets in the first pass.
+
+    Vectors that point in similar directions share many bits. Then longer
+    prefixes need more passes but hardly give smaller buckets.
+    """
+    keyed = distinct.mapInArrow(lambda batches: _keyed(batches, kind, MOST_BITS, 1), "v binary, id long, copies long, keys array<long>")
+    full = keyed.groupBy(F.col("keys")[0].alias("key")).agg(F.count("*").alias("n"))
+    prefixes = full.withColumn("bits", F.explode(F.sequence(F.lit(0), F.lit(MOST_BITS))))
+    buckets = prefixes.groupBy("bits", F.expr("key & (shiftleft(1L, bits) - 1)").alias("key")).agg(F.sum("n").cast("double").alias("n"))
+    # handing a vector to a task takes about as long as comparing it with half a block
+    work = buckets.groupBy("bits").agg(F.sum(F.col("n") * (F.col("n") + BLOCK)).alias("work")).collect()
+    return min(((r.work * passes_for(r.bits, cosine), r.bits) for r in work), default=(0, 0))[1]
 
 
 def passes_for(prefix: int, cosine: float) -> int:

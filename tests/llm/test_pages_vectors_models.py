@@ -86,6 +86,33 @@ def test_passes_and_blocks_count_each_link_once(spark, monkeypatch):
     assert (n == 199).all() and (component == np.arange(800) // 200 * 200).all()
 
 
+def _crowded_pairs():
+    """3,000 pairs at a cosine of about 0.9, half of them above it, among vectors that are otherwise at about 0.8."""
+    rng = np.random.default_rng(7)
+    common, own, small = (rng.standard_normal((n, 256)) for n in (1, 3000, 6000))
+    return 2 * common + 0.742 * np.repeat(own, 2, axis=0) + 0.67 * small
+
+
+def test_pairs_in_a_crowded_direction_are_found(spark, monkeypatch):
+    x = _crowded_pairs()
+    n, _ = _linked(spark, x)
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    assert (n == (unit @ unit.T >= 0.9).sum(axis=1) - 1).all() and n.sum() > 3000
+    monkeypatch.setattr(near_vectors, "prefix_for", lambda *_: 6)
+    assert _linked(spark, x)[0].sum() >= 0.998 * n.sum()
+
+
+def test_prefixes_follow_the_measured_buckets(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "BLOCK", 16)
+    rng = np.random.default_rng(8)
+    spread = rng.standard_normal((20000, 16))
+    prefixes = []
+    for x in (spread, spread + 20):
+        rows = pa.table({"v": [v.tobytes() for v in x], "id": np.arange(len(x)), "copies": np.ones(len(x), np.int64)})
+        prefixes.append(near_vectors.prefix_for(spark.createDataFrame(rows), np.float64, 0.9))
+    assert prefixes[0] > 3 and prefixes[1] == 0
+
+
 def test_language_on_held_out_documents(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     profiles = language.learned_profiles(docs.where("doc_id % 4 <> 2"))
