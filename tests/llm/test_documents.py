@@ -10,6 +10,7 @@ from itertools import combinations
 
 import pytest
 
+import corpus_pipeline
 from meterline.llm import decontamination, mixing, near_duplicates, passages, personal_data, sharding
 from meterline.llm.graph import components
 
@@ -175,3 +176,10 @@ def test_personal_data_equals_plain_patterns(spark):
         assert [tuple(s) for s in r.base if s.kind != "card"] == want
         assert set(r.base) <= set(r.spans)
         assert [s.kind for s in r.base if s.kind == "card"] == []  # the trailing 9 breaks the check digit
+
+
+def test_repeated_rows_of_a_document_leave_one(spark):
+    texts = {i: " ".join(f"w{i}x{k}" for k in range(40)) for i in range(3)}
+    rows = [(0, texts[0]), (1, texts[1]), (1, texts[1]), (2, texts[1]), (2, texts[1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()) == [0, 1]
