@@ -6,6 +6,10 @@ results such as texts are reported as digests; the operators return them whole.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,10 +24,33 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return prepare(spark).read.parquet(f"{folder}/{name}.parquet")
 
 
-def _digest(text: Column) -> Column:
+def digest(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
+def text_digests(rows: DataFrame, key: str, order: list[str], line: str) -> DataFrame:
+    """Per key (a long), sha256 of its lines in order, joined by newlines. Texts are streamed, never held whole."""
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, state = None, hashlib.sha256()
+        for batch in batches:
+            done = []
+            for k, text in zip(batch[key].to_pylist(), batch[line].to_pylist()):
+                if k != current:
+                    if current is not None:
+                        done.append((current, state.hexdigest()))
+                    current, state = k, hashlib.sha256()
+                else:
+                    state.update(b"\n")
+                state.update(text.encode())
+            if done:
+                yield pa.record_batch([pa.array(c) for c in zip(*done)], [key, "sha256"])
+        if current is not None:
+            yield pa.record_batch([pa.array([current]), pa.array([state.hexdigest()])], [key, "sha256"])
+
+    dealt = rows.select(key, *order, line).repartition(key).sortWithinPartitions(key, *order)
+    return dealt.select(key, line).mapInArrow(digests, f"{key} long, sha256 string")
+
+
 def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """How many near copies each embedding has, and the group it belongs to."""
     return near_vectors.near_vectors(_table(spark, folder, "embeddings"))
@@ -50,7 +77,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat a passage of an earlier one, and a digest of the rest."""
     docs = passages.without_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
-    return docs.select("doc_id", "n_words", "n_removed", _digest(F.col("kept_text")).alias("kept_sha256"))
+    return docs.select("doc_id", "n_words", "n_removed", digest(F.col("kept_text")).alias("kept_sha256"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +90,7 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat a benchmark item, and which items."""
     docs = decontamination.benchmark_hits(_table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "benchmark"))
     hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
-    docs = docs.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"), _digest(F.array_join("items", ",")).alias("items_sha256"))
+    docs = docs.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"), digest(F.array_join("items", ",")).alias("items_sha256"))
     return docs.withColumn("contaminated", F.col("n_hit") > 0)
 
 
@@ -71,7 +98,7 @@ def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds personal data."""
     found = personal_data.personal_data(_table(spark, folder, "documents"))
     counts = (F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.FIXED)
-    return found.select("doc_id", *counts, _digest(personal_data.listed(F.col("base"))).alias("base_sha256"), personal_data.listed(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *counts, digest(personal_data.listed(F.col("base"))).alias("base_sha256"), personal_data.listed(F.col("spans")).alias("spans"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
