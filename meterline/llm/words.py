@@ -14,6 +14,9 @@ BETWEEN_SPACES = ~((_BYTES == 0x20) | ((_BYTES >= 0x09) & (_BYTES <= 0x0D)))
 #: Bytes with A-Z turned to a-z.
 LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
 
+#: Bytes of a text that are hashed at once; each takes up some 30 bytes meanwhile.
+PIECE = 1 << 22
+
 _rng = np.random.default_rng(20240131)
 _LETTER = _rng.integers(0, 2**64, 256, dtype=np.uint64)
 _BASE = np.uint64(0x9E3779B97F4A7C13)
@@ -39,12 +42,20 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def prefix_sums(values: np.ndarray) -> np.ndarray:
+    """Sums from which hashes_between takes the hash of any stretch of values."""
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power_tables(len(values) + 1)[0][: len(values)], out=total[1:])
+    return total
+
+
+def hashes_between(total: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return mixed((total[ends] - total[starts]) * _power_tables(len(total))[1][starts])
+
+
 def sums_over(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Polynomial hash of values[start:end] for every pair of bounds."""
-    up, down = _power_tables(len(values) + 1)
-    total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * up[: len(values)], out=total[1:])
-    return mixed((total[ends] - total[starts]) * down[starts])
+    return hashes_between(prefix_sums(values), starts, ends)
 
 
 def as_bytes(column, i: int) -> np.ndarray:
@@ -64,9 +75,15 @@ def bounds(data: np.ndarray, letters: np.ndarray = BETWEEN_SPACES) -> tuple[np.n
 
 
 def word_hashes(data: np.ndarray, letters: np.ndarray = BETWEEN_SPACES) -> np.ndarray:
-    """A 64-bit hash for every word of a text, in order."""
+    """A 64-bit hash for every word of a text, in order. Long texts are hashed piece by piece."""
     starts, ends = bounds(data, letters)
-    return sums_over(_LETTER[data], starts, ends)
+    cuts = [0, *np.searchsorted(starts, np.arange(PIECE, len(data), PIECE)), len(starts)]
+    hashes = [np.zeros(0, np.uint64)]
+    for a, b in zip(cuts, cuts[1:]):
+        if a < b:
+            offset = starts[a]
+            hashes.append(sums_over(_LETTER[data[offset : ends[b - 1]]], starts[a:b] - offset, ends[a:b] - offset))
+    return np.concatenate(hashes)
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
