@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import decontamination, language, mixing, near_duplicates, near_vectors, page_text, passages, personal_data, quality, sharding
+from meterline.llm import decontamination, language, language_model, mixing, near_duplicates, near_vectors, page_text, passages, personal_data, quality, sharding
 from meterline.session import prepare
 
 #: Shards that a corpus is dealt into.
@@ -113,3 +113,11 @@ def shard_plan(spark: SparkSession, folder: str) -> DataFrame:
     rows = sharding.measured(_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
     placed = sharding.sharded(rows, SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each text is under a language model; a seventh of the documents is held out from learning."""
+    docs = _table(spark, folder, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
+    model = language_model.learned(docs.where("not held_out"))
+    scored = language_model.scored(docs.select("doc_id", "held_out", "text"), model)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
