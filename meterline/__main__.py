@@ -61,7 +61,7 @@ def main(argv: list[str] | None = None) -> None:
         layout = Layout(args.root)
         manifest = spark.read.parquet(args.manifest)
         if args.job != "ingest-pending":
-            refresh = pipeline.run if args.job == "refresh" else pipeline.run_pending
+            refresh = pipeline.run if args.job == "refresh" else pipeline.run_new
             run = refresh(spark, args.landing, manifest, layout)
             if run is None:
                 print("nothing pending")
@@ -69,7 +69,7 @@ def main(argv: list[str] | None = None) -> None:
             run.quality.show(truncate=False)
             run.summary.show(truncate=False)
         else:
-            done = bronze.ingest_pending(spark, args.landing, manifest, layout)
+            done = bronze.ingest_new(spark, args.landing, manifest, layout)
             print("nothing pending" if done is None else f"ingested {done.bronze_rows} rows, {done.dead_letters} dead letters")
     elif args.job == "ingest-dir":
         done = bronze.ingest_directory(spark, args.source, Layout(args.root), batch_id=args.batch_id)

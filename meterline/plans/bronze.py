@@ -1,42 +1,53 @@
 """Bronze: landed JSON-lines files to the bronze table and dead letters.
 
-One run parses the files of one or more ingest runs ("batches") in a single
-pass. The landing manifest says which files belong to which batch; its rows for
-the run are broadcast to the parsed rows up to BROADCAST_FILES, so the feed is
-not shuffled. A listed file that is absent, or that Spark hides because its
-name starts with "_" or ".", is reported and stays pending.
-All parsed rows are staged once, so the good and bad branches see a single
-parse of every column. Bronze and dead letters are partitioned by batch and
-written with per-partition overwrite, and batches of the run that no longer have
-rows are emptied: a rerun replaces exactly the batches it ingests and leaves all
-others alone, so ingesting a batch any number of times gives the same tables.
+The landing manifest says which files belong to which ingest run ("batch"). Its
+rows for the run are broadcast to the parsed rows up to BROADCAST_FILES, so the
+feed is not shuffled. All parsed rows are staged once, so the good and bad
+branches see a single parse of every column. Bronze and dead letters are
+partitioned by batch, and whole partitions are replaced, so that any run may be
+repeated:
+
+- ``ingest`` replaces the batches it is given, by all their files.
+- ``ingest_new`` takes only files that no run has taken. Where a batch has older
+  rows, they are carried over from the bronze table; no old file is read again.
+
+The ledger lists every file taken, with its counts, and is written last. A
+listed file that is absent, or that Spark hides because its name starts with
+"_" or ".", is reported and stays pending. What a run costs follows its own
+files and batches, not all history.
 """
 
 from __future__ import annotations
 
+import re
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterline.operators.parse import corrupt, well_formed
-from meterline.operators.reports import batch_reconciliation
 from meterline.plans.layout import Layout
 from meterline.schema import BATCH_COLUMN, CORRUPT_COLUMN, FEED_SCHEMA, SOURCE_FILE_COLUMN, TRIP_FIELDS
-from meterline.session import file_size, path_exists, prepare, work_dir
+from meterline.session import path_exists, prepare
 from meterline.sinks.tables import append, replace, stage, write_dead_letters
 from meterline.sources.json_feed import read_json, relative_file
 
 #: Files of a run whose paths and batches are sent to every executor (some 100 MB at most).
 BROADCAST_FILES = 500_000
+#: Paths that are looked up at once.
+LOOKUPS = 32
+#: Spark skips files and folders with such names.
+HIDDEN = re.compile(r"(?:^|/)(?:\.|_(?![^/]*=))")
 
 # Bronze as stored: the trip fields as received, the file they came from, and the batch partition.
 BRONZE_TABLE_SCHEMA = T.StructType(
     FEED_SCHEMA.fields[:-1]
     + [T.StructField(SOURCE_FILE_COLUMN, T.StringType()), T.StructField(BATCH_COLUMN, T.LongType())]
 )
+FILES_SCHEMA = T.StructType([T.StructField("file_path", T.StringType()), T.StructField(BATCH_COLUMN, T.LongType())])
 DEAD_LETTER_SCHEMA = T.StructType(
     [
         T.StructField(SOURCE_FILE_COLUMN, T.StringType()),
@@ -51,10 +62,14 @@ class IngestRun:
     """Outcome of one bronze run: the staged parse, its counts, and listed files that could not be read."""
 
     staged: DataFrame
-    parsed_rows: int
+    files: int
     bronze_rows: int
     dead_letters: int
-    unread_files: DataFrame | None = None
+    unread_files: DataFrame
+
+    @property
+    def parsed_rows(self) -> int:
+        return self.bronze_rows + self.dead_letters
 
 
 def batch_files(manifest: DataFrame, batches: list[int] | None = None) -> DataFrame:
@@ -65,20 +80,16 @@ def batch_files(manifest: DataFrame, batches: list[int] | None = None) -> DataFr
     return files
 
 
-def landed(spark: SparkSession, landing_root: str, files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Listed files (file_path, ingest_batch) that can be read under the landing root, and the others.
+def readable(spark: SparkSession, landing_root: str, files: list[Row]) -> tuple[list[Row], list[Row]]:
+    """The files (rows with a file_path) that exist and that Spark does not hide, and the others."""
+    root = landing_root.rstrip("/")
 
-    Spark's listing leaves out empty files; the few paths it lacks are looked up one by one.
-    """
-    listing = landing_listing(spark, landing_root).select("file_path")
-    rest = files.join(listing, "file_path", "left_anti").collect()
-    empty = [row for row in rest if file_size(spark, f"{landing_root.rstrip('/')}/{row['file_path']}") == 0]
-    readable = files.join(listing, "file_path", "left_semi")
-    readable = readable.unionByName(spark.createDataFrame(empty, files.schema)) if empty else readable
-    path = work_dir(spark, "landed-files")  # stored, so that the landing root is listed once
-    readable.write.parquet(path)
-    readable = spark.read.schema(files.schema).parquet(path)
-    return readable, spark.createDataFrame([row for row in rest if row not in empty], files.schema)
+    def found(row: Row) -> bool:
+        return not HIDDEN.search(row["file_path"]) and path_exists(spark, f"{root}/{row['file_path']}")
+
+    with ThreadPoolExecutor(LOOKUPS) as pool:
+        known = list(pool.map(found, files))
+    return [f for f, ok in zip(files, known) if ok], [f for f, ok in zip(files, known) if not ok]
 
 
 def landing_listing(spark: SparkSession, landing_root: str) -> DataFrame:
@@ -99,18 +110,15 @@ def parse_batches(
     Without ``batches`` the whole landing root is scanned; with them, only the
     files those runs own are listed and read.
     """
-    files, _ = landed(spark, landing_root, batch_files(manifest, batches))
-    return _parse(spark, landing_root, files, batches is None, schema)
+    files = batch_files(manifest, batches)
+    paths = None if batches is None else readable(spark, landing_root, files.collect())[0]
+    return _parse(spark, landing_root, files, paths, schema)
 
 
-def _parse(spark: SparkSession, landing_root: str, files: DataFrame, everything: bool, schema: T.StructType) -> DataFrame:
-    if everything:
-        raw = read_json(spark, landing_root, schema)
-    else:
-        paths = [r["file_path"] for r in files.select("file_path").collect()]
-        raw = read_json(spark, landing_root, schema, paths)
+def _parse(spark: SparkSession, landing_root: str, files: DataFrame, paths: list[Row] | None, schema: T.StructType) -> DataFrame:
+    raw = read_json(spark, landing_root, schema, None if paths is None else [row["file_path"] for row in paths])
     owned = files.withColumnRenamed("file_path", SOURCE_FILE_COLUMN)
-    if owned.count() <= BROADCAST_FILES:
+    if (owned.count() if paths is None else len(paths)) <= BROADCAST_FILES:
         owned = F.broadcast(owned)
     return raw.join(owned, SOURCE_FILE_COLUMN, "inner").select(*schema.fieldNames(), SOURCE_FILE_COLUMN, BATCH_COLUMN)
 
@@ -145,13 +153,15 @@ def ingest(
     Steps: parse → stage (all rows, all columns, replaced each run) → well-formed
     rows replace their batches in bronze → corrupt lines, if any, replace their
     batches' dead letters as JSON objects wrapping the raw line → one ledger
-    row per batch of the run (files, parsed rows, bronze rows, dead letters).
+    row per file of the run (parsed rows, bronze rows, dead letters).
     """
     prepare(spark)
-    files, unread = landed(spark, landing_root, batch_files(manifest, batches))
-    run = _land(spark, _parse(spark, landing_root, files, batches is None, schema), layout, files)
-    run.unread_files = unread
-    return run
+    files = batch_files(manifest, batches)
+    if batches is None:
+        return _land(spark, landing_root, _parse(spark, landing_root, files, None, schema), layout, files)
+    taken, unread = readable(spark, landing_root, files.collect())
+    taken_files = spark.createDataFrame(taken, files.schema)
+    return _land(spark, landing_root, _parse(spark, landing_root, taken_files, taken, schema), layout, taken_files, unread)
 
 
 def ingest_directory(
@@ -170,85 +180,122 @@ def ingest_directory(
     prepare(spark)
     bid = int(batch_id) if batch_id is not None else int(time.time() * 1000)
     parsed = read_json(spark, source, schema).withColumn(BATCH_COLUMN, F.lit(bid).cast("long"))
-    return _land(spark, parsed, layout, None)
+    return _land(spark, source, parsed, layout, None)
 
 
-def _land(spark: SparkSession, parsed: DataFrame, layout: Layout, files: DataFrame | None) -> IngestRun:
+def _land(
+    spark: SparkSession,
+    landing_root: str,
+    parsed: DataFrame,
+    layout: Layout,
+    files: DataFrame | None,
+    unread: list[Row] | None = None,
+    carry_over: list[int] | None = None,
+) -> IngestRun:
     """Stage a parse, then write bronze, dead letters and ledger rows for its batches.
 
-    ``files`` lists the run's files per batch; without it the files are those
-    the staged parse saw (files that yielded no row are then not counted).
+    ``files`` lists the run's files; without it they are those that the staged
+    parse saw (files that yielded no row are then not counted). ``unread`` are
+    files already found missing; if None, those without rows are looked up.
+    Batches in ``carry_over`` keep their rows of other files.
     """
-    seen = Observation("bronze_stage")
-    observed = parsed.observe(
-        seen,
-        F.count(F.lit(1)).alias("parsed"),
-        F.count_if(F.col(CORRUPT_COLUMN).isNotNull()).alias("corrupt"),
-    )
-    staged = stage(spark, observed, layout.staging)
-    counts = seen.get
+    staged = stage(spark, parsed, layout.staging)
+    counts = staged.groupBy(F.col(SOURCE_FILE_COLUMN).alias("file_path"), BATCH_COLUMN).agg(
+        F.count(F.lit(1)).alias("parsed_rows"), F.count_if(F.col(CORRUPT_COLUMN).isNull()).alias("bronze_rows")
+    ).cache()
+    if files is None:
+        files = counts.select("file_path", BATCH_COLUMN)
+    elif unread is None:
+        silent = files.join(counts.select("file_path"), "file_path", "left_anti").collect()
+        unread = readable(spark, landing_root, silent)[1]
+        if unread:
+            files = files.join(F.broadcast(spark.createDataFrame(unread, files.schema).select("file_path")), "file_path", "left_anti")
+    ledger = files.join(counts.drop(BATCH_COLUMN), "file_path", "left").select(
+        "file_path", BATCH_COLUMN, *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("parsed_rows", "bronze_rows"))
+    ).withColumns({"dead_letters": F.expr("parsed_rows - bronze_rows"), "ingested_at": F.current_timestamp()})
+    batches = ledger.groupBy(BATCH_COLUMN).agg(*(F.sum(c).alias(c) for c in ("bronze_rows", "dead_letters")), F.count(F.lit(1)).alias("files")).collect()
+
     good = well_formed(staged).select(*TRIP_FIELDS, SOURCE_FILE_COLUMN, BATCH_COLUMN)
+    bad = corrupt(staged).select(SOURCE_FILE_COLUMN, CORRUPT_COLUMN, BATCH_COLUMN)
+    quiet = {kind: [row[BATCH_COLUMN] for row in batches if not row[kind]] for kind in ("bronze_rows", "dead_letters")}
+    any_bad = any(row["dead_letters"] for row in batches)
+    if carry_over:
+        good = good.unionByName(_carried(spark, read_bronze(spark, layout), carry_over, files, f"{layout.carried}/bronze"))
+        older = _carried(spark, read_dead_letter_table(spark, layout), carry_over, files, f"{layout.carried}/dead_letters")
+        bad, any_bad = bad.unionByName(older), any_bad or not older.isEmpty()
+        quiet = {kind: [b for b in ids if b not in carry_over] for kind, ids in quiet.items()}
     replace(good, layout.bronze, partition_by=[BATCH_COLUMN], per_partition=True)
-    if counts["corrupt"]:
-        bad = corrupt(staged).select(SOURCE_FILE_COLUMN, CORRUPT_COLUMN, BATCH_COLUMN)
+    if any_bad:
         write_dead_letters(bad, layout.dead_letters, partition_by=[BATCH_COLUMN])
-    if files is None:
-        files = staged.select(F.col(SOURCE_FILE_COLUMN).alias("file_path"), BATCH_COLUMN).distinct()
-    run_batches = files.select(BATCH_COLUMN).distinct()
-    empty_partitions(read_bronze(spark, layout), run_batches, good, layout.bronze, "parquet")
-    empty_partitions(read_dead_letter_table(spark, layout), run_batches, corrupt(staged), layout.dead_letters, "json")
-    append(spark, files.select("file_path", BATCH_COLUMN), layout.ingested_files)
-    ledger = batch_reconciliation(staged, files).withColumn("ingested_at", F.current_timestamp())
+    _emptied(spark, good, f"{layout.bronze}/{BATCH_COLUMN}=", quiet["bronze_rows"], "parquet")
+    _emptied(spark, bad, f"{layout.dead_letters}/{BATCH_COLUMN}=", quiet["dead_letters"], "json")
     append(spark, ledger, layout.ingest_ledger)
+    counts.unpersist()
     return IngestRun(
         staged=staged,
-        parsed_rows=int(counts["parsed"]),
-        bronze_rows=int(counts["parsed"] - counts["corrupt"]),
-        dead_letters=int(counts["corrupt"]),
+        files=sum(row["files"] for row in batches),
+        bronze_rows=sum(row["bronze_rows"] for row in batches),
+        dead_letters=sum(row["dead_letters"] for row in batches),
+        unread_files=spark.createDataFrame(unread or [], FILES_SCHEMA),
     )
 
 
-def empty_partitions(stored: DataFrame, run: DataFrame, written: DataFrame, path: str, kind: str) -> None:
-    """Empty the stored batches of a run that got no rows this time.
+def _carried(spark: SparkSession, stored: DataFrame, batches: list[int], files: DataFrame, path: str) -> DataFrame:
+    """Stored rows of some batches that come from other files, staged so that their partitions can be replaced."""
+    taken = files.select(F.col("file_path").alias(SOURCE_FILE_COLUMN))
+    return stage(spark, stored.where(F.col(BATCH_COLUMN).isin(batches)).join(taken, SOURCE_FILE_COLUMN, "left_anti").select(*stored.columns), path)
+
+
+def _emptied(spark: SparkSession, rows: DataFrame, prefix: str, batches: list[int], kind: str) -> None:
+    """Empty the stored partitions of batches that got no rows this time.
 
     Writing by partition replaces only batches with rows; without this step a
     batch whose lines all became corrupt, or all correct, would keep old rows.
     """
-    stale = stored.select(BATCH_COLUMN).distinct().join(run, BATCH_COLUMN, "left_semi").join(written.select(BATCH_COLUMN), BATCH_COLUMN, "left_anti")
-    nothing = stored.sparkSession.createDataFrame([], stored.drop(BATCH_COLUMN).schema)
-    for row in stale.collect():
-        nothing.write.mode("overwrite").format(kind).save(f"{path}/{BATCH_COLUMN}={row[0]}")
+    nothing = spark.createDataFrame([], rows.drop(BATCH_COLUMN).schema)
+    with ThreadPoolExecutor(LOOKUPS) as pool:
+        stored = list(pool.map(lambda b: path_exists(spark, f"{prefix}{b}"), batches))
+    for batch in (b for b, there in zip(batches, stored) if there):
+        nothing.write.mode("overwrite").format(kind).save(f"{prefix}{batch}")
+
+
+def pending_files(spark: SparkSession, manifest: DataFrame, layout: Layout) -> DataFrame:
+    """Batch files (file_path, ingest_batch) that no run has taken yet."""
+    files = batch_files(manifest)
+    if path_exists(spark, layout.ingest_ledger):
+        files = files.join(spark.read.parquet(layout.ingest_ledger).select("file_path"), "file_path", "left_anti")
+    return files
 
 
 def pending_batches(spark: SparkSession, manifest: DataFrame, layout: Layout) -> list[int]:
-    """Batches with a listed file that no run has ingested yet, such as a late file of a known batch.
-
-    An anti-join on the file path; only the ids, one per pending batch, reach the driver.
-    """
-    owned = batch_files(manifest)
-    if path_exists(spark, layout.ingested_files):
-        owned = owned.join(spark.read.parquet(layout.ingested_files).select("file_path"), "file_path", "left_anti")
-    return sorted(int(r[0]) for r in owned.select(BATCH_COLUMN).distinct().collect())
+    """Batches with a file that no run has taken yet; only their ids reach the driver."""
+    return sorted(int(r[0]) for r in pending_files(spark, manifest, layout).select(BATCH_COLUMN).distinct().collect())
 
 
-def ingest_pending(
+def ingest_new(
     spark: SparkSession,
     landing_root: str,
     manifest: DataFrame,
     layout: Layout,
     schema: T.StructType = FEED_SCHEMA,
 ) -> IngestRun | None:
-    """Ingest only batches with files that no run has ingested, reading only their files.
+    """Ingest exactly the files that no run has taken, late ones of known batches included.
 
-    Routine runs then cost in proportion to newly landed data, not to the
-    whole landing zone. A batch with a late file is ingested again as a whole,
-    so a run that was cut short can simply be repeated. Returns None when
-    nothing is pending.
+    Only these files are read. A run that was cut short can simply be repeated:
+    its files are not in the ledger yet, and what it has written of them is
+    replaced. Returns None, and changes no table, when no file is new.
     """
-    todo = pending_batches(spark, manifest, layout)
-    if not todo:
+    prepare(spark)
+    new = pending_files(spark, manifest, layout)
+    taken, unread = readable(spark, landing_root, new.collect())
+    if not taken:
         return None
-    return ingest(spark, landing_root, manifest, layout, batches=todo, schema=schema)
+    files = spark.createDataFrame(taken, new.schema)
+    known: list[int] = []
+    if path_exists(spark, layout.ingest_ledger):
+        batches = spark.read.parquet(layout.ingest_ledger).select(BATCH_COLUMN).distinct()
+        known = [row[0] for row in batches.join(files, BATCH_COLUMN, "left_semi").collect()]
+    return _land(spark, landing_root, _parse(spark, landing_root, files, taken, schema), layout, files, unread, known)
 
 
 def unlisted_files(spark: SparkSession, landing_root: str, manifest: DataFrame) -> DataFrame:
@@ -261,8 +308,10 @@ def unlisted_files(spark: SparkSession, landing_root: str, manifest: DataFrame)
 
 
 def read_ledger(spark: SparkSession, layout: Layout) -> DataFrame:
-    """Every run's per-batch counts, newest runs last (a batch rerun adds a row)."""
-    return spark.read.parquet(layout.ingest_ledger)
+    """Per batch: files taken, parsed rows, bronze rows and dead letters, by the newest ingest of each file."""
+    counts = ["parsed_rows", "bronze_rows", "dead_letters"]
+    newest = spark.read.parquet(layout.ingest_ledger).groupBy("file_path").agg(F.max(F.struct("ingested_at", BATCH_COLUMN, *counts)).alias("run"))
+    return newest.select("run.*").groupBy(BATCH_COLUMN).agg(F.count(F.lit(1)).alias("files"), *(F.sum(c).alias(c) for c in counts))
 
 
 def read_bronze(spark: SparkSession, layout: Layout) -> DataFrame:

@@ -39,12 +39,12 @@ class Layout:
         return self._p("bronze_ledger")
 
     @property
-    def ingested_files(self) -> str:
-        return self._p("bronze_files")
+    def carried(self) -> str:
+        return self._p("bronze_carried")
 
     @property
-    def refine_staging(self) -> str:
-        return self._p("silver_staging")
+    def run_log(self) -> str:
+        return self._p("run_log")
 
     @property
     def silver(self) -> str:
@@ -70,6 +70,14 @@ class Layout:
     def stream_checkpoint(self) -> str:
         return self._p("checkpoints/stream_bronze")
 
+    @property
+    def stream_records(self) -> str:
+        return self._p("stream_records")
+
+    @property
+    def merge_checkpoint(self) -> str:
+        return self._p("checkpoints/stream_merge")
+
     @property
     def stream_dead_letters(self) -> str:
         return self._p("stream_dead_letters")

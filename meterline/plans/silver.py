@@ -3,8 +3,14 @@
 Bronze rows get a typed pickup time and one boolean flag per named rule (one
 projection, no shuffle). Rows whose flags are all true are deduplicated on
 (vendor, pickup time) and conformed to the silver schema; every other row goes
-to quarantine with its flags. Both tables are replaced on every run, and the
-quarantine is written even when empty so reports can always read it.
+to quarantine with its flags.
+
+Silver is partitioned by pickup day, so that new trips can be merged by
+rewriting only the days that they touch. The row kept for a key is the least of
+all its rows, so it doesn't matter in which order rows arrive, or how often. The
+quarantine is partitioned by the feed its rows came from: the bronze table, or a
+micro-batch of the stream. A partition is replaced as a whole, so either job may
+be repeated.
 """
 
 from __future__ import annotations
@@ -12,14 +18,19 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meterline.functions.rules import trip_rules
 from meterline.operators.quality import conform, dedupe, failing, passing, tag, with_timestamp
 from meterline.plans.bronze import read_bronze
 from meterline.plans.layout import Layout
-from meterline.schema import DEDUP_KEYS, DEDUP_ORDER, SILVER_SCHEMA, TRIP_FIELDS
-from meterline.session import prepare
-from meterline.sinks.tables import replace, stage, write_quarantine
+from meterline.schema import BRONZE_SCHEMA, DEDUP_KEYS, DEDUP_ORDER, RULE_NAMES, SILVER_SCHEMA, TRIP_FIELDS
+from meterline.session import path_exists, prepare
+from meterline.sinks.tables import replace_partitions, write_quarantine
+
+#: Partition columns of silver and quarantine, and the feed of all rows that come from the bronze table.
+DAY_COLUMN, FEED_COLUMN, BRONZE_FEED = "_pickup_day", "_feed", "bronze"
 
 
 @dataclass
@@ -36,7 +47,7 @@ def tagged_rows(bronze: DataFrame, rules: dict[str, Column] | None = None, keep:
 
 def split(tagged: DataFrame, names: list[str], on_unknown: str = "quarantine") -> tuple[DataFrame, DataFrame]:
     """(silver rows, quarantine rows) of tagged bronze rows."""
-    clean = conform(dedupe(passing(tagged, names), DEDUP_KEYS, DEDUP_ORDER), SILVER_SCHEMA)
+    clean = conform(dedupe(passing(tagged, names).select(*TRIP_FIELDS), DEDUP_KEYS, DEDUP_ORDER), SILVER_SCHEMA)
     return clean, failing(tagged, names, on_unknown)
 
 
@@ -46,25 +57,60 @@ def refine(
     rules: dict[str, Column] | None = None,
     on_unknown: str = "quarantine",
 ) -> RefineRun:
-    """Rebuild silver and quarantine from all of bronze; returns both as stored.
+    """Rebuild silver and quarantine from all of bronze and all merged stream records; returns both as stored.
 
-    The new rows are computed and checked in full before either table is
-    touched, so a run that fails on a rule or a row leaves both as they were.
+    Each table is written once and switched as a whole, so a run that fails on
+    a rule or a row leaves it as it was.
     """
     prepare(spark)
     rules = rules or trip_rules()
-    tagged = tagged_rows(read_bronze(spark, layout), rules)
-    clean, bad = split(tagged, list(rules), on_unknown)
-    clean = stage(spark, clean, f"{layout.refine_staging}/silver")
-    bad = stage(spark, bad, f"{layout.refine_staging}/quarantine")
-    replace(clean, layout.silver)
-    write_quarantine(bad, layout.quarantine)
-    return RefineRun(read_silver(spark, layout), read_quarantine(spark, layout))
+    records = read_bronze(spark, layout).select(*TRIP_FIELDS, F.lit(BRONZE_FEED).alias(FEED_COLUMN))
+    if path_exists(spark, layout.stream_records):
+        records = records.unionByName(read_stream_records(spark, layout))
+    clean, bad = split(tagged_rows(records, rules, keep=[FEED_COLUMN]), list(rules), on_unknown)
+    replace_partitions(clean.withColumn(DAY_COLUMN, pickup_day()), layout.silver, DAY_COLUMN)
+    write_quarantine(bad, layout.quarantine, FEED_COLUMN)
+    return RefineRun(read_silver(spark, layout), read_quarantine(spark, layout, rules))
+
+
+def merge(spark: SparkSession, layout: Layout, records: DataFrame, feed: str) -> list[str]:
+    """Merge records (trip fields as in bronze) of a new feed into silver and quarantine; returns the days rewritten.
+
+    A new row may replace the stored one of its key; no key ever leaves silver.
+    Merging the same records again changes nothing.
+    """
+    prepare(spark)
+    new, bad = split(tagged_rows(records).withColumn(FEED_COLUMN, F.lit(feed)), RULE_NAMES)
+    new = new.withColumn(DAY_COLUMN, pickup_day())
+    days = [row[0] for row in new.select(DAY_COLUMN).distinct().collect()]
+    if days:
+        stored = _stored_silver(spark, layout).where(F.col(DAY_COLUMN).isin(days))
+        merged = dedupe(stored.unionByName(new), [*DEDUP_KEYS, DAY_COLUMN], DEDUP_ORDER)
+        replace_partitions(merged, layout.silver, DAY_COLUMN, whole=False)
+    write_quarantine(bad, layout.quarantine, FEED_COLUMN, whole=False)
+    return days
+
+
+def pickup_day() -> Column:
+    return F.date_format("pickup_datetime", "yyyy-MM-dd")
+
+
+def _stored_silver(spark: SparkSession, layout: Layout) -> DataFrame:
+    return spark.read.schema(T.StructType([*SILVER_SCHEMA.fields, T.StructField(DAY_COLUMN, T.StringType())])).parquet(layout.silver)
 
 
 def read_silver(spark: SparkSession, layout: Layout) -> DataFrame:
-    return spark.read.parquet(layout.silver)
+    return _stored_silver(spark, layout).drop(DAY_COLUMN)
+
+
+def read_quarantine(spark: SparkSession, layout: Layout, rules: dict[str, Column] | list[str] = RULE_NAMES) -> DataFrame:
+    """Quarantined rows with one flag per rule."""
+    flags = [T.StructField(name, T.BooleanType()) for name in rules]
+    fields = [T.StructField(f.name, f.dataType) for f in SILVER_SCHEMA.fields]
+    return spark.read.schema(T.StructType([*fields, *flags, T.StructField(FEED_COLUMN, T.StringType())])).parquet(layout.quarantine).drop(FEED_COLUMN)
 
 
-def read_quarantine(spark: SparkSession, layout: Layout) -> DataFrame:
-    return spark.read.parquet(layout.quarantine)
+def read_stream_records(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Well-formed records of the stream that were merged, with the feed that each belongs to."""
+    fields = T.StructType([*BRONZE_SCHEMA.fields, T.StructField(FEED_COLUMN, T.StringType())])
+    return spark.read.schema(fields).parquet(layout.stream_records)

@@ -72,10 +72,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(target))
 
 
-def file_size(spark: SparkSession, path: str) -> int | None:
-    """Bytes of a file, or None if there is none."""
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly in a folder; none if it doesn't exist."""
     fs, target = _on_filesystem(spark, path)
-    return int(fs.getFileStatus(target).getLen()) if fs.exists(target) else None
+    return [status.getPath().getName() for status in fs.listStatus(target)] if fs.exists(target) else []
 
 
 def _on_filesystem(spark: SparkSession, path: str):

@@ -7,11 +7,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterline.session import path_exists, work_dir
+from meterline.session import names_in, path_exists, work_dir
 
 
 class SchemaMismatch(ValueError):
@@ -138,6 +139,37 @@ def replace(df: DataFrame, path: str, partition_by: list[str] | None = None, per
     writer.parquet(path)
 
 
+def replace_partitions(df: DataFrame, path: str, column: str, whole: bool = True) -> list[str]:
+    """Write a table partitioned by a text column, replacing the partitions that get rows; returns their values.
+
+    With ``whole`` all others are emptied, so the table then holds these rows
+    only. The new files are moved into place once all of them are written: the
+    rows may be read from the same table, and a failed write leaves it as it
+    was. Rows are dealt out by partition, so each one gets few files.
+    """
+    spark = df.sparkSession
+    _refuse_stream_sink(spark, path)
+    written = Observation(f"partitions of {path}")
+    observed = df.observe(written, F.collect_set(column).alias("values")).hint("rebalance", column)
+    observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+    values = _observed_values(written, df)
+    if whole:
+        nothing = spark.createDataFrame([], df.drop(column).schema)
+        for name in names_in(spark, path):
+            if name.startswith(f"{column}=") and name.removeprefix(f"{column}=") not in values:
+                nothing.write.mode("overwrite").parquet(f"{path}/{name}")
+    return values
+
+
+def _observed_values(written: Observation, df: DataFrame) -> list[str]:
+    try:
+        return list(written.get["values"])
+    except Py4JJavaError:  # a plan that turns out to have no rows may end without metrics
+        if df.isEmpty():
+            return []
+        raise
+
+
 def write_dead_letters(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write corrupt rows as JSON dead letters, replacing only the partitions present.
 
@@ -150,9 +182,12 @@ def write_dead_letters(df: DataFrame, path: str, partition_by: list[str] | None
     writer.json(path)
 
 
-def write_quarantine(df: DataFrame, path: str) -> None:
-    """Replace the quarantine table, writing it even when there are no failing rows."""
-    replace(df, path)
+def write_quarantine(df: DataFrame, path: str, feed_column: str, whole: bool = True) -> None:
+    """Replace the quarantined rows of every feed (or, without ``whole``, of those in ``df``).
+
+    The table exists afterwards even when there are no failing rows.
+    """
+    replace_partitions(df, path, feed_column, whole)
 
 
 def save_named(df: DataFrame, name: str, path: str) -> None:

@@ -119,14 +119,14 @@ def test_pending_ingest_reads_only_new_batches(spark, tmp_root):
     write_file(tmp_root, "in/a.json", MESSY_BATCH[:3])
     layout = Layout(tmp_root + "/lake")
     first = manifest(spark, [("a.json", "batch", 1)])
-    run = bronze.ingest_pending(spark, tmp_root + "/in", first, layout)
+    run = bronze.ingest_new(spark, tmp_root + "/in", first, layout)
     assert run.bronze_rows == 3
-    assert bronze.ingest_pending(spark, tmp_root + "/in", first, layout) is None
+    assert bronze.ingest_new(spark, tmp_root + "/in", first, layout) is None
     write_file(tmp_root, "in/b.json", MESSY_BATCH[3:])
     write_file(tmp_root, "in/empty.json", [""])
     second = manifest(spark, [("a.json", "batch", 1), ("b.json", "batch", 2), ("empty.json", "batch", 3)])
     assert bronze.pending_batches(spark, second, layout) == [2, 3]
-    run = bronze.ingest_pending(spark, tmp_root + "/in", second, layout)
+    run = bronze.ingest_new(spark, tmp_root + "/in", second, layout)
     assert (run.parsed_rows, run.bronze_rows, run.dead_letters) == (4, 3, 1)
     assert bronze.read_bronze(spark, layout).count() == 6
     ledger = {r.ingest_batch: (r.files, r.parsed_rows) for r in bronze.read_ledger(spark, layout).collect()}

@@ -14,13 +14,13 @@ from meterline.session import checkpoint_root
 def test_a_late_file_of_a_known_batch_is_ingested(spark, tmp_root):
     layout, land = Layout(tmp_root + "/lake"), tmp_root + "/in"
     write_file(land, "a.json", MESSY_BATCH[:2])
-    assert pipeline.run_pending(spark, land, manifest(spark, [("a.json", "batch", 1)]), layout).bronze.bronze_rows == 2
+    assert pipeline.run_new(spark, land, manifest(spark, [("a.json", "batch", 1)]), layout).bronze.bronze_rows == 2
     write_file(land, "late.json", MESSY_BATCH[3:5])
     files = manifest(spark, [("a.json", "batch", 1), ("late.json", "batch", 1)])
-    run = pipeline.run_pending(spark, land, files, layout)
+    run = pipeline.run_new(spark, land, files, layout)
     assert run.quality.first().silver_rows == 3
     assert bronze.read_bronze(spark, layout).count() == 3
-    assert pipeline.run_pending(spark, land, files, layout) is None
+    assert pipeline.run_new(spark, land, files, layout) is None
 
 
 def test_unreadable_files_are_named_and_stay_pending(spark, tmp_root):
