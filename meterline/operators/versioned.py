@@ -1,10 +1,12 @@
 """Versioned tables as plain Parquet: snapshots, history, updates, compaction, expiry.
 
 A versioned table stores one row per key per write that touched it, with three
-ordinary columns: ``version`` (write number, rising), ``op`` (``append`` or
-``update``) and ``written_at`` (commit time, the same for all rows of a
-version). A key's values as of version V are its row with the highest version
-at or below V. Updates append whole new rows, so older versions stay readable.
+ordinary columns: ``version`` (write number, rising), ``op`` (``append``, ``update``,
+``restore`` or ``remove``) and ``written_at`` (commit time, the same for all rows
+of a version). A key's values as of version V are its row with the highest
+version at or below V; if that row's op is ``remove``, the key doesn't exist at V.
+Updates append whole new rows, so older versions stay readable. Copies of a row
+count once.
 These columns are not partition columns, so compaction can merge versions.
 
 Per-key work (snapshots, expiry) touches at most one row per version for a
@@ -29,6 +31,7 @@ VERSION = "version"
 OP = "op"
 WRITTEN_AT = "written_at"
 BOOKKEEPING = [VERSION, OP, WRITTEN_AT]
+REMOVE, RESTORE = "remove", "restore"
 
 
 def snapshot(df: DataFrame, version: int | None = None, key: str = KEY) -> DataFrame:
@@ -41,9 +44,71 @@ def snapshot(df: DataFrame, version: int | None = None, key: str = KEY) -> DataF
     rows = df if version is None else df.where(F.col(VERSION) <= F.lit(version))
     rest = [c for c in df.columns if c not in (key, VERSION)]
     newest = rows.groupBy(key).agg(F.max(F.struct(F.col(VERSION), *[F.col(c) for c in rest])).alias("_row"))
+    newest = newest.where(F.col(f"_row.{OP}") != F.lit(REMOVE)) if OP in rest else newest
     return newest.select(key, *[F.col(f"_row.{c}").alias(c) for c in [VERSION] + rest]).select(*df.columns)
 
 
+def snapshots(df: DataFrame, versions: list[int], key: str = KEY) -> DataFrame:
+    """The table as of each listed version, in one table with a column ``as_of``.
+
+    A row holds from its version until the key's next one, so one pass over the
+    table finds the listed versions at which it is current. Of copies of a row,
+    only the last one holds.
+    """
+    following = F.lead(VERSION).over(Window.partitionBy(key).orderBy(VERSION))
+    listed = F.array(*(F.lit(int(v)).cast("long") for v in sorted(set(versions)))) if versions else F.array().cast("array<long>")
+    current = lambda v: (v >= F.col(VERSION)) & (F.col("_next").isNull() | (v < F.col("_next")))
+    rows = df.withColumn("_next", following).where(F.col(OP) != F.lit(REMOVE))
+    return rows.withColumn("as_of", F.explode(F.filter(listed, current))).select("as_of", *df.columns)
+
+
+def changes(df: DataFrame, first: int | None = None, last: int | None = None, key: str = KEY) -> DataFrame:
+    """The change feed of versions ``first`` to ``last`` (both included; all by default).
+
+    change is insert (the key didn't exist), update_before and update_after (the
+    values before and after), or delete (the values before). Version and commit
+    time are those of the write that made the change. Values written before
+    ``first`` are found too.
+    """
+    values = [c for c in df.columns if c not in (key, *BOOKKEEPING)]
+    rows = df if last is None else df.where(F.col(VERSION) <= F.lit(last))
+    before = F.lag(F.struct(VERSION, OP, *values)).over(Window.partitionBy(key).orderBy(VERSION))
+    rows = rows.withColumn("_before", before).where(F.col("_before").isNull() | (F.col(f"_before.{VERSION}") < F.col(VERSION)))  # copies count once
+    if first is not None:
+        rows = rows.where(F.col(VERSION) >= F.lit(first))
+
+    def change(name: str, prefix: str = "") -> Column:
+        return F.struct(F.lit(name).alias("change"), *(F.col(f"{prefix}{c}").alias(c) for c in values))
+
+    old, new = change("update_before", "_before."), change("update_after")
+    existed = F.coalesce(F.col(f"_before.{OP}") != F.lit(REMOVE), F.lit(False))
+    removed = F.col(OP) == F.lit(REMOVE)
+    nothing = F.filter(F.array(new), lambda _: F.lit(False))
+    made = (
+        F.when(removed & existed, F.array(change("delete", "_before."))).when(removed, nothing)
+        .when(existed, F.array(old, new)).otherwise(F.array(change("insert")))
+    )
+    return rows.select(key, VERSION, WRITTEN_AT, F.explode(made).alias("_change")).select(key, VERSION, "_change.change", WRITTEN_AT, *(f"_change.{c}" for c in values))
+
+
+def restore(spark: SparkSession, path: str, version: int, written_at: dt.datetime, key: str = KEY) -> int | None:
+    """Return the table at ``path`` to an earlier version, as a new version; returns its number.
+
+    The new version has a row for every key with a row above ``version``: its
+    values as of then (``restore``), or nulls if it didn't exist (``remove``).
+    None, and no write, if there is no such key.
+    """
+    table = spark.read.parquet(path)
+    number = next_version(table)
+    values = [c for c in table.columns if c not in (key, *BOOKKEEPING)]
+    then = F.max(F.when(F.col(VERSION) <= F.lit(version), F.struct(VERSION, OP, *values)))
+    keys = table.groupBy(key).agg(F.max(VERSION).alias("_top"), then.alias("_then")).where(F.col("_top") > F.lit(version))
+    existed = F.coalesce(F.col(f"_then.{OP}") != F.lit(REMOVE), F.lit(False))
+    stamps = {VERSION: F.lit(number).cast("long"), OP: F.when(existed, RESTORE).otherwise(REMOVE), WRITTEN_AT: F.lit(written_at).cast("timestamp")}
+    rows = keys.withColumns(stamps | {c: F.when(existed, F.col(f"_then.{c}")) for c in values}).select(*table.columns)
+    return _append_staged(spark, rows, path, number)
+
+
 def history(df: DataFrame) -> DataFrame:
     """One row per version present: operation, commit time and rows written."""
     return df.groupBy(VERSION).agg(
@@ -63,12 +128,13 @@ def version_counts(df: DataFrame, key: str = KEY, measure: str = "fare_amount")
     """
     w = Window.partitionBy(key).orderBy(VERSION)
     neg = F.coalesce((F.col(measure) < 0).cast("long"), F.lit(0))
-    spans = df.select(VERSION, OP, neg.alias("_neg"), F.lead(VERSION).over(w).alias("_next"))
+    live = (F.col(OP) != F.lit(REMOVE)).cast("int")
+    spans = df.select(VERSION, OP, neg.alias("_neg"), live.alias("_live"), F.lead(VERSION).over(w).alias("_next"))
     events = spans.select(
         F.explode(
             F.array(
-                F.struct(F.col(VERSION).alias("v"), F.lit(1).alias("own"), F.lit(1).alias("live"), F.col("_neg").alias("neg"), F.col(OP).alias("op")),
-                F.struct(F.col("_next").alias("v"), F.lit(0).alias("own"), F.lit(-1).alias("live"), (-F.col("_neg")).alias("neg"), F.lit(None).cast("string").alias("op")),
+                F.struct(F.col(VERSION).alias("v"), F.lit(1).alias("own"), F.col("_live").alias("live"), F.col("_neg").alias("neg"), F.col(OP).alias("op")),
+                F.struct(F.col("_next").alias("v"), F.lit(0).alias("own"), (-F.col("_live")).alias("live"), (-F.col("_neg")).alias("neg"), F.lit(None).cast("string").alias("op")),
             )
         ).alias("e")
     ).select("e.*").where(F.col("v").isNotNull())
@@ -125,10 +191,17 @@ def update(
     changed = changed.withColumns(
         {VERSION: F.lit(version).cast("long"), OP: F.lit("update"), WRITTEN_AT: F.lit(written_at).cast("timestamp")}
     ).select(*table.columns)
-    # Materialise the new rows in the shared checkpoint folder before appending,
-    # so the append never reads the table it is writing to.
+    return _append_staged(spark, changed, path, version)
+
+
+def _append_staged(spark: SparkSession, rows: DataFrame, path: str, version: int) -> int | None:
+    """Append the rows of a new version, if there are any; returns its number.
+
+    They are first materialised in the shared checkpoint folder, so the append
+    never reads the table it is writing to.
+    """
     checkpoint_root(spark)
-    staged = changed.checkpoint(eager=True)
+    staged = rows.checkpoint(eager=True)
     if staged.isEmpty():
         return None
     append(spark, staged, path)
@@ -228,8 +301,9 @@ def retention_horizon(df: DataFrame, now: dt.datetime | None = None, retention_h
 def expire(df: DataFrame, horizon: int | None, key: str = KEY) -> DataFrame:
     """Drop rows that only snapshots older than ``horizon`` need.
 
-    A row is dropped when its key has a later row at or below the horizon;
-    every snapshot at or after the horizon is unchanged.
+    A row is dropped when its key has a later row at or below the horizon, or
+    when it removed its key by then; every snapshot at or after the horizon is
+    unchanged.
     """
     if horizon is None:
         return df
@@ -237,4 +311,5 @@ def expire(df: DataFrame, horizon: int | None, key: str = KEY) -> DataFrame:
     # so copies of one (key, version) row never count as later rows of each other.
     later = Window.partitionBy(key).orderBy(VERSION).rangeBetween(1, Window.unboundedFollowing)
     nxt = F.min(VERSION).over(later)
-    return df.withColumn("_next", nxt).where(F.col("_next").isNull() | (F.col("_next") > F.lit(horizon))).drop("_next")
+    needed = (F.col("_next").isNull() | (F.col("_next") > F.lit(horizon))) & ((F.col(OP) != F.lit(REMOVE)) | (F.col(VERSION) > F.lit(horizon)))
+    return df.withColumn("_next", nxt).where(needed).drop("_next")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.scalars import label
-from meterline.operators import metrics
+from meterline.operators import metrics, named
 from meterline.session import prepare, unique_name, work_dir
 from meterline.sinks.tables import save_named
 from meterline.sources.tables import read_named, read_table
@@ -95,6 +95,14 @@ def catalog_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_named(spark, name)
 
 
+def named_table_update(spark: SparkSession, data_dir: str, factor: float = 1.0) -> DataFrame:
+    """Save the trips as a named table, multiply its negative fares by ``factor`` by that name, and read it by name."""
+    name = unique_name("monthly_trips")
+    named.save(trips(spark, data_dir), name, work_dir(spark, "monthly-trips"))
+    named.update(spark, name, "fare_amount < 0", {"fare_amount": F.col("fare_amount") * F.lit(factor)})
+    return named.read(spark, name)
+
+
 def catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the trips back through the catalog name they were saved under."""
     df = trips(spark, data_dir)
@@ -115,6 +123,7 @@ ALL_TRIPS_SQL = f"SELECT {_TRIP_COLUMNS} FROM trip_records"
 TRIPS_ABOVE_TWO_PASSENGERS_SQL = f"SELECT {_TRIP_COLUMNS} FROM trip_records WHERE passenger_count > 2"
 TRIPS_ABOVE_200_FARE_SQL = f"SELECT {_TRIP_COLUMNS} FROM trip_records WHERE fare_amount > 200"
 NEGATIVE_FARE_TRIPS_SQL = f"SELECT {_TRIP_COLUMNS} FROM trip_records WHERE fare_amount < 0"
+UPDATED_TRIPS_SQL = f"SELECT {_TRIP_COLUMNS}, CAST(coalesce(fare_amount < 0, false) AS BIGINT) AS version FROM trip_records"
 TRIP_COUNT_SQL = "SELECT CAST(count(*) AS BIGINT) AS row_count FROM trip_records"
 TRIPS_PER_PICKUP_ZONE_SQL = (
     "SELECT pu_location_id, CAST(count(*) AS BIGINT) AS count FROM trip_records GROUP BY pu_location_id"

@@ -8,6 +8,7 @@ under the session's shared checkpoint root and never modify the source.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from meterline.sinks.tables import append, split_by
 
 VERSIONS = "trip_versions.parquet"
 SNAPSHOT_COLUMNS = ["trip_id", "version", "vendor_id", "pickup_datetime", "passenger_count", "trip_distance", "fare_amount", "payment_type"]
+#: Versions that snapshots are compared at, and the state before the first update.
+COMPARED_VERSIONS, BEFORE_FIRST_UPDATE = (0, 4, 5, 9), 4
 # Commit time given to updates made by these jobs.
 UPDATE_TIME = dt.datetime(2024, 2, 6, 12, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -48,9 +51,23 @@ def store_by_version(spark: SparkSession, df: DataFrame, name: str = "versioned"
     return path
 
 
-def snapshot_as_of(spark: SparkSession, data_dir: str, version: int = 0) -> DataFrame:
-    """The table as it stood at ``version`` (by default its first write)."""
-    return versioned.snapshot(versions(spark, data_dir), version).select(*SNAPSHOT_COLUMNS)
+def snapshot_as_of(spark: SparkSession, data_dir: str, at: Sequence[int] = COMPARED_VERSIONS) -> DataFrame:
+    """The table as it stood at each of several versions, by default around both updates."""
+    return versioned.snapshots(versions(spark, data_dir), list(at)).select("as_of", *SNAPSHOT_COLUMNS)
+
+
+def version_changes(spark: SparkSession, data_dir: str, first: int | None = None, last: int | None = None) -> DataFrame:
+    """Every insert, and every update with the values before and after it."""
+    return versioned.changes(versions(spark, data_dir), first, last)
+
+
+def version_restore(spark: SparkSession, data_dir: str, version: int = BEFORE_FIRST_UPDATE) -> DataFrame:
+    """Return the table to an earlier version; what that changed, one row per trip written since."""
+    path = store(spark, versions(spark, data_dir))
+    number = versioned.restore(spark, path, version, UPDATE_TIME)
+    written = spark.read.parquet(path).where(F.lit(False) if number is None else F.col(versioned.VERSION) == F.lit(number))
+    change = F.when(F.col(versioned.OP) == F.lit(versioned.REMOVE), "removed").otherwise("reverted").alias("change")
+    return written.select("trip_id", "version", change, *SNAPSHOT_COLUMNS[2:])
 
 
 def snapshot_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,9 +147,34 @@ SELECT * FROM (
 ) WHERE rn = 1
 """
 _SNAPSHOT_SELECT = "SELECT trip_id, version, vendor_id, pickup_datetime, passenger_count, trip_distance, fare_amount, payment_type FROM ({rows})"
-# The snapshot at any version: fill in {version}.
-SNAPSHOT_AS_OF_SQL_TEMPLATE = _SNAPSHOT_SELECT.format(rows=_NEWEST_AT_OR_BELOW.format(v="{version}"))
-SNAPSHOT_AT_FIRST_VERSION_SQL = SNAPSHOT_AS_OF_SQL_TEMPLATE.format(version=0)
+SNAPSHOTS_SQL = """
+SELECT as_of, trip_id, version, vendor_id, pickup_datetime, passenger_count, trip_distance, fare_amount, payment_type
+FROM (
+  SELECT v.as_of, t.*, row_number() OVER (PARTITION BY v.as_of, t.trip_id ORDER BY t.version DESC) AS rn
+  FROM (VALUES (0::BIGINT), (4), (5), (9)) v(as_of) JOIN trip_versions t ON t.version <= v.as_of
+) WHERE rn = 1
+"""
+VERSION_CHANGES_SQL = """
+WITH numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY version) AS n FROM (SELECT DISTINCT * FROM trip_versions)
+)
+SELECT trip_id, version, CASE n WHEN 1 THEN 'insert' ELSE 'update_after' END AS change, written_at AT TIME ZONE 'UTC' AS written_at,
+       vendor_id, pickup_datetime, passenger_count, trip_distance, fare_amount, payment_type
+FROM numbered
+UNION ALL
+SELECT a.trip_id, a.version, 'update_before', a.written_at AT TIME ZONE 'UTC',
+       b.vendor_id, b.pickup_datetime, b.passenger_count, b.trip_distance, b.fare_amount, b.payment_type
+FROM numbered a JOIN numbered b ON a.trip_id = b.trip_id AND a.n = b.n + 1
+"""
+VERSION_RESTORE_SQL = """
+WITH as_of AS (
+  SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY version DESC) AS rn FROM trip_versions WHERE version <= 4
+)
+SELECT t.trip_id, (SELECT max(version) + 1 FROM trip_versions) AS version,
+       CASE WHEN a.trip_id IS NULL THEN 'removed' ELSE 'reverted' END AS change,
+       a.vendor_id, a.pickup_datetime, a.passenger_count, a.trip_distance, a.fare_amount, a.payment_type
+FROM (SELECT DISTINCT trip_id FROM trip_versions WHERE version > 4) t LEFT JOIN as_of a ON a.trip_id = t.trip_id AND a.rn = 1
+"""
 SNAPSHOT_LATEST_SQL = _SNAPSHOT_SELECT.format(rows=_NEWEST_AT_OR_BELOW.format(v="(SELECT max(version) FROM trip_versions)"))
 VERSION_HISTORY_SQL = """
 SELECT version, max(op) AS op, max(written_at) AT TIME ZONE 'UTC' AS written_at, CAST(count(*) AS BIGINT) AS rows

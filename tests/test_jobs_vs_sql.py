@@ -20,7 +20,10 @@ CASES = {
     "payment_labels": (explore.payment_labels, explore.PAYMENT_CODE_LABELS_SQL),
     "column_arithmetic": (explore.column_arithmetic, explore.TIP_PERCENT_SQL),
     "rounded_measures": (explore.rounded_measures, explore.ROUNDED_TRIPS_SQL),
-    "snapshot_as_of": (history.snapshot_as_of, history.SNAPSHOT_AT_FIRST_VERSION_SQL),
+    "snapshot_as_of": (history.snapshot_as_of, history.SNAPSHOTS_SQL),
+    "version_changes": (history.version_changes, history.VERSION_CHANGES_SQL),
+    "version_restore": (history.version_restore, history.VERSION_RESTORE_SQL),
+    "named_table_update": (explore.named_table_update, explore.UPDATED_TRIPS_SQL),
     "snapshot_latest": (history.snapshot_latest, history.SNAPSHOT_LATEST_SQL),
     "version_history": (history.version_history, history.VERSION_HISTORY_SQL),
     "version_row_counts": (history.version_row_counts, history.VERSION_ROW_COUNTS_SQL),
@@ -85,9 +88,27 @@ def test_limit_rows_is_a_sub_multiset(spark, tables):
         pool[r] -= 1
 
 
-@pytest.mark.parametrize("version", [-1, 0, 4, 5, 9, 40])
-def test_snapshot_at_each_version_equals_sql(spark, tables, version):
+def test_snapshots_at_any_versions_equal_sql(spark, tables):
     folder, con = tables
-    got = history.snapshot_as_of(spark, folder, version).collect()
-    want = con.execute(history.SNAPSHOT_AS_OF_SQL_TEMPLATE.format(version=version)).fetchall()
-    assert _bag(got) == _bag(want)
+    listed = "(VALUES (0::BIGINT), (4), (5), (9))"
+    assert listed in history.SNAPSHOTS_SQL
+    for at in ([-1], [40, -1, 6, 11], [3, 3]):
+        got = history.snapshot_as_of(spark, folder, at).collect()
+        values = ", ".join(f"({v}::BIGINT)" for v in set(at))
+        assert _bag(got) == _bag(con.execute(history.SNAPSHOTS_SQL.replace(listed, f"(VALUES {values})")).fetchall())
+    assert history.snapshot_as_of(spark, folder, []).count() == 0
+
+
+def test_the_newest_change_per_trip_is_the_latest_snapshot(spark, tables):
+    folder, _ = tables
+    feed = history.version_changes(spark, folder).where("change <> 'update_before'")
+    newest = {}
+    for r in feed.drop("written_at", "change").collect():
+        newest[r.trip_id] = max(newest.get(r.trip_id, r), r, key=lambda x: x.version)
+    assert _bag(newest.values()) == _bag(history.snapshot_latest(spark, folder).collect())
+
+
+def test_a_later_range_of_changes_still_shows_older_values(spark, tables):
+    folder, _ = tables
+    everything = _bag(history.version_changes(spark, folder).where("version between 5 and 9").collect())
+    assert _bag(history.version_changes(spark, folder, 5, 9).collect()) == everything
