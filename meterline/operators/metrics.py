@@ -108,6 +108,24 @@ def gold_groupings(df: DataFrame, vendor_key: str = "vendor_id", payment_key: st
     )
 
 
+def corrected_groupings(groups: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
+    """``gold_groupings`` after rows were added to and removed from their table, from the groupings of these rows alone.
+
+    Sums and counts are added up and taken back; groups without rows vanish.
+    ``_stale`` marks vendors whose largest fare may be gone, and groups that lost
+    a value too large for exact sums: these must be computed anew from their
+    rows. Payment codes have no largest fare in gold, so theirs isn't kept right.
+    """
+    keys, largest = ["_set", "vendor_id", "payment_type"], ["_max", "_large_max"]
+    sums = [c for c in groups.columns if c not in keys + largest]
+    gone = {f"_gone{c}": F.col(c) for c in largest} | {c: F.lit(None).cast(groups.schema[c].dataType) for c in largest} | {c: -F.col(c) for c in sums}
+    kept = [df.withColumns({f"_gone{c}": F.lit(None).cast(groups.schema[c].dataType) for c in largest}) for df in (groups, added)]
+    everything = kept[0].unionByName(kept[1]).unionByName(removed.withColumns(gone))
+    out = everything.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in sums), *(F.max(c).alias(c) for c in largest), *(F.max(f"_gone{c}").alias(f"_gone{c}") for c in largest), F.min("_large_dist").alias("_least_dist"))
+    stale = ((F.col("_set") == 1) & F.coalesce(F.col("_gone_max") >= F.col("_max"), F.lit(False))) | F.col("_gone_large_max").isNotNull() | F.coalesce(F.col("_least_dist") < 0, F.lit(False))
+    return out.where("_rows > 0").select(*keys, *(F.col(c).cast(groups.schema[c].dataType).alias(c) for c in groups.columns if c not in keys), stale.alias("_stale"))
+
+
 def share_of_total(grouped: DataFrame, units: str, large: str, places: int = 2, name: str = "revenue_share_%") -> DataFrame:
     """Add each group's rounded measure as a percentage of the unrounded total.
 

@@ -32,7 +32,7 @@ from meterline.operators.parse import corrupt, well_formed
 from meterline.plans.layout import Layout
 from meterline.schema import BATCH_COLUMN, CORRUPT_COLUMN, FEED_SCHEMA, SOURCE_FILE_COLUMN, TRIP_FIELDS
 from meterline.session import path_exists, prepare
-from meterline.sinks.tables import append, replace, stage, write_dead_letters
+from meterline.sinks.tables import append, replace, replace_partitions, stage, write_dead_letters
 from meterline.sources.json_feed import read_json, relative_file
 
 #: Files of a run whose paths and batches are sent to every executor (some 100 MB at most).
@@ -156,7 +156,7 @@ def ingest(
     row per file of the run (parsed rows, bronze rows, dead letters).
     """
     prepare(spark)
-    files = batch_files(manifest, batches)
+    files = _without_withdrawn(spark, batch_files(manifest, batches), layout)
     if batches is None:
         return _land(spark, landing_root, _parse(spark, landing_root, files, None, schema), layout, files)
     taken, unread = readable(spark, landing_root, files.collect())
@@ -212,7 +212,7 @@ def _land(
             files = files.join(F.broadcast(spark.createDataFrame(unread, files.schema).select("file_path")), "file_path", "left_anti")
     ledger = files.join(counts.drop(BATCH_COLUMN), "file_path", "left").select(
         "file_path", BATCH_COLUMN, *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("parsed_rows", "bronze_rows"))
-    ).withColumns({"dead_letters": F.expr("parsed_rows - bronze_rows"), "ingested_at": F.current_timestamp()})
+    ).withColumns({"dead_letters": F.expr("parsed_rows - bronze_rows"), "withdrawn": F.lit(False), "ingested_at": F.current_timestamp()})
     batches = ledger.groupBy(BATCH_COLUMN).agg(*(F.sum(c).alias(c) for c in ("bronze_rows", "dead_letters")), F.count(F.lit(1)).alias("files")).collect()
 
     good = well_formed(staged).select(*TRIP_FIELDS, SOURCE_FILE_COLUMN, BATCH_COLUMN)
@@ -298,6 +298,30 @@ def ingest_new(
     return _land(spark, landing_root, _parse(spark, landing_root, files, taken, schema), layout, files, unread, known)
 
 
+def _without_withdrawn(spark: SparkSession, files: DataFrame, layout: Layout) -> DataFrame:
+    if not path_exists(spark, layout.ingest_ledger):
+        return files
+    return files.join(spark.read.parquet(layout.ingest_ledger).where("withdrawn").select("file_path"), "file_path", "left_anti")
+
+
+def withdraw(spark: SparkSession, layout: Layout, files: DataFrame) -> None:
+    """Take files (file_path, ingest_batch) back out of bronze and the dead letters, for good: no later run takes them.
+
+    Only their batches are rewritten, and doing it again changes nothing.
+    """
+    batches = [row[0] for row in files.select(BATCH_COLUMN).distinct().collect()]
+    taken = files.select(F.col("file_path").alias(SOURCE_FILE_COLUMN))
+    kept = read_bronze(spark, layout).where(F.col(BATCH_COLUMN).isin(batches)).join(taken, SOURCE_FILE_COLUMN, "left_anti")
+    replace_partitions(kept.select(*TRIP_FIELDS, SOURCE_FILE_COLUMN, BATCH_COLUMN), layout.bronze, BATCH_COLUMN, clear=batches)
+    bad = _carried(spark, read_dead_letter_table(spark, layout), batches, files, f"{layout.carried}/dead_letters")
+    left = {row[0] for row in bad.select(BATCH_COLUMN).distinct().collect()}
+    if left:
+        write_dead_letters(bad, layout.dead_letters, partition_by=[BATCH_COLUMN])
+    _emptied(spark, bad, f"{layout.dead_letters}/{BATCH_COLUMN}=", [b for b in batches if b not in left], "json")
+    none = {c: F.lit(0).cast("long") for c in ("parsed_rows", "bronze_rows", "dead_letters")}
+    append(spark, files.select("file_path", BATCH_COLUMN).withColumns(none | {"withdrawn": F.lit(True), "ingested_at": F.current_timestamp()}), layout.ingest_ledger)
+
+
 def unlisted_files(spark: SparkSession, landing_root: str, manifest: DataFrame) -> DataFrame:
     """Landed files that the manifest does not list (bronze would skip them): path and size.
 

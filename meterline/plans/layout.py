@@ -42,6 +42,10 @@ class Layout:
     def carried(self) -> str:
         return self._p("bronze_carried")
 
+    @property
+    def corrections(self) -> str:
+        return self._p("corrections")
+
     @property
     def run_log(self) -> str:
         return self._p("run_log")

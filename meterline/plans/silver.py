@@ -25,7 +25,7 @@ from meterline.functions.rules import trip_rules
 from meterline.operators.quality import conform, dedupe, failing, passing, tag, with_timestamp
 from meterline.plans.bronze import read_bronze
 from meterline.plans.layout import Layout
-from meterline.schema import BRONZE_SCHEMA, DEDUP_KEYS, DEDUP_ORDER, RULE_NAMES, SILVER_SCHEMA, TRIP_FIELDS
+from meterline.schema import BRONZE_SCHEMA, DEDUP_KEYS, DEDUP_ORDER, RULE_NAMES, SILVER_SCHEMA, SOURCE_FILE_COLUMN, TRIP_FIELDS
 from meterline.session import path_exists, prepare
 from meterline.sinks.tables import replace_partitions, write_quarantine
 
@@ -64,15 +64,21 @@ def refine(
     """
     prepare(spark)
     rules = rules or trip_rules()
-    records = read_bronze(spark, layout).select(*TRIP_FIELDS, F.lit(BRONZE_FEED).alias(FEED_COLUMN))
-    if path_exists(spark, layout.stream_records):
-        records = records.unionByName(read_stream_records(spark, layout))
-    clean, bad = split(tagged_rows(records, rules, keep=[FEED_COLUMN]), list(rules), on_unknown)
+    clean, bad = split(tagged_rows(all_records(spark, layout), rules, keep=[FEED_COLUMN]), list(rules), on_unknown)
     replace_partitions(clean.withColumn(DAY_COLUMN, pickup_day()), layout.silver, DAY_COLUMN)
     write_quarantine(bad, layout.quarantine, FEED_COLUMN)
     return RefineRun(read_silver(spark, layout), read_quarantine(spark, layout, rules))
 
 
+def all_records(spark: SparkSession, layout: Layout, without_files: DataFrame | None = None) -> DataFrame:
+    """Bronze rows and merged stream records with the feed of each, perhaps without some files (file_path)."""
+    rows = read_bronze(spark, layout)
+    if without_files is not None:
+        rows = rows.join(without_files.select(F.col("file_path").alias(SOURCE_FILE_COLUMN)), SOURCE_FILE_COLUMN, "left_anti")
+    records = rows.select(*TRIP_FIELDS, F.lit(BRONZE_FEED).alias(FEED_COLUMN))
+    return records.unionByName(read_stream_records(spark, layout)) if path_exists(spark, layout.stream_records) else records
+
+
 def merge(spark: SparkSession, layout: Layout, records: DataFrame, feed: str) -> list[str]:
     """Merge records (trip fields as in bronze) of a new feed into silver and quarantine; returns the days rewritten.
 
@@ -84,10 +90,10 @@ def merge(spark: SparkSession, layout: Layout, records: DataFrame, feed: str) ->
     new = new.withColumn(DAY_COLUMN, pickup_day())
     days = [row[0] for row in new.select(DAY_COLUMN).distinct().collect()]
     if days:
-        stored = _stored_silver(spark, layout).where(F.col(DAY_COLUMN).isin(days))
+        stored = stored_silver(spark, layout).where(F.col(DAY_COLUMN).isin(days))
         merged = dedupe(stored.unionByName(new), [*DEDUP_KEYS, DAY_COLUMN], DEDUP_ORDER)
-        replace_partitions(merged, layout.silver, DAY_COLUMN, whole=False)
-    write_quarantine(bad, layout.quarantine, FEED_COLUMN, whole=False)
+        replace_partitions(merged, layout.silver, DAY_COLUMN, clear=[])
+    write_quarantine(bad, layout.quarantine, FEED_COLUMN, clear=[feed])
     return days
 
 
@@ -95,12 +101,13 @@ def pickup_day() -> Column:
     return F.date_format("pickup_datetime", "yyyy-MM-dd")
 
 
-def _stored_silver(spark: SparkSession, layout: Layout) -> DataFrame:
+def stored_silver(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Silver with its partition column, the pickup day."""
     return spark.read.schema(T.StructType([*SILVER_SCHEMA.fields, T.StructField(DAY_COLUMN, T.StringType())])).parquet(layout.silver)
 
 
 def read_silver(spark: SparkSession, layout: Layout) -> DataFrame:
-    return _stored_silver(spark, layout).drop(DAY_COLUMN)
+    return stored_silver(spark, layout).drop(DAY_COLUMN)
 
 
 def read_quarantine(spark: SparkSession, layout: Layout, rules: dict[str, Column] | list[str] = RULE_NAMES) -> DataFrame:

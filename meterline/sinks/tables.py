@@ -5,7 +5,7 @@ kept as JSON for inspection.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -139,13 +139,13 @@ def replace(df: DataFrame, path: str, partition_by: list[str] | None = None, per
     writer.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, column: str, whole: bool = True) -> list[str]:
-    """Write a table partitioned by a text column, replacing the partitions that get rows; returns their values.
+def replace_partitions(df: DataFrame, path: str, column: str, clear: Iterable[object] | None = None) -> list[object]:
+    """Write a table partitioned by a column, replacing the partitions that get rows; returns their values.
 
-    With ``whole`` all others are emptied, so the table then holds these rows
-    only. The new files are moved into place once all of them are written: the
-    rows may be read from the same table, and a failed write leaves it as it
-    was. Rows are dealt out by partition, so each one gets few files.
+    All others are emptied, or only those listed in ``clear``. The new files are
+    moved into place once all of them are written: the rows may be read from the
+    same table, and a failed write leaves it as it was. Rows are dealt out by
+    partition, so each one gets few files.
     """
     spark = df.sparkSession
     _refuse_stream_sink(spark, path)
@@ -153,15 +153,15 @@ def replace_partitions(df: DataFrame, path: str, column: str, whole: bool = True
     observed = df.observe(written, F.collect_set(column).alias("values")).hint("rebalance", column)
     observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
     values = _observed_values(written, df)
-    if whole:
-        nothing = spark.createDataFrame([], df.drop(column).schema)
-        for name in names_in(spark, path):
-            if name.startswith(f"{column}=") and name.removeprefix(f"{column}=") not in values:
-                nothing.write.mode("overwrite").parquet(f"{path}/{name}")
+    full, stored = {f"{column}={value}" for value in values}, set(names_in(spark, path))
+    wanted = {n for n in stored if n.startswith(f"{column}=")} if clear is None else {f"{column}={value}" for value in clear} & stored
+    nothing = spark.createDataFrame([], df.drop(column).schema)
+    for name in sorted(wanted - full):
+        nothing.write.mode("overwrite").parquet(f"{path}/{name}")
     return values
 
 
-def _observed_values(written: Observation, df: DataFrame) -> list[str]:
+def _observed_values(written: Observation, df: DataFrame) -> list[object]:
     try:
         return list(written.get["values"])
     except Py4JJavaError:  # a plan that turns out to have no rows may end without metrics
@@ -182,12 +182,12 @@ def write_dead_letters(df: DataFrame, path: str, partition_by: list[str] | None
     writer.json(path)
 
 
-def write_quarantine(df: DataFrame, path: str, feed_column: str, whole: bool = True) -> None:
-    """Replace the quarantined rows of every feed (or, without ``whole``, of those in ``df``).
+def write_quarantine(df: DataFrame, path: str, feed_column: str, clear: Iterable[object] | None = None) -> None:
+    """Replace the quarantined rows of every feed, or only of those in ``df`` and in ``clear``.
 
     The table exists afterwards even when there are no failing rows.
     """
-    replace_partitions(df, path, feed_column, whole)
+    replace_partitions(df, path, feed_column, clear)
 
 
 def save_named(df: DataFrame, name: str, path: str) -> None:
