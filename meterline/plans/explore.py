@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.scalars import label
-from meterline.operators import metrics, named
+from meterline.operators import metrics, named, skew
+from meterline.operators.clustering import compact_clustered
+from meterline.operators.versioned import file_profile
 from meterline.session import prepare, unique_name, work_dir
 from meterline.sinks.tables import save_named
 from meterline.sources.tables import read_named, read_table
 
 TRIPS = "trip_records.parquet"
+#: Files that trips are stored in before compaction, and row groups of a file after it.
+SMALL_FILES, BLOCKS = 64, 32
 
 
 def trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +99,19 @@ def catalog_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_named(spark, name)
 
 
+def skewed_values(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+    """Values that more than a share of all trips hold, in any column."""
+    return skew.frequent_values(trips(spark, data_dir), share)
+
+
+def clustered_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the trips as many small files, rewrite them clustered by pickup time and zone, and read the copy."""
+    src, dst = work_dir(spark, "small-files"), work_dir(spark, "clustered")
+    trips(spark, data_dir).repartition(SMALL_FILES).write.parquet(src)
+    size = file_profile(spark, src).first()["bytes"]
+    return compact_clustered(spark, src, dst, ["pickup_datetime", "pu_location_id"], target_bytes=max(1, min(size // 4, 128 * 1024 * 1024)), blocks=BLOCKS)
+
+
 def named_table_update(spark: SparkSession, data_dir: str, factor: float = 1.0) -> DataFrame:
     """Save the trips as a named table, multiply its negative fares by ``factor`` by that name, and read it by name."""
     name = unique_name("monthly_trips")
@@ -154,3 +171,17 @@ SELECT vendor_id, pickup_datetime AT TIME ZONE 'UTC' AS pickup_datetime,
        CAST(round(CAST(CAST(total_amount AS VARCHAR) AS DECIMAL(38, 10)), 0) AS DOUBLE) AS total_amount
 FROM trip_records
 """
+_VALUE_COUNTS = """
+SELECT '{column}' AS column_name, {text} AS text_value, {number} AS number_value, {time} AS time_value,
+       CAST(count(*) AS BIGINT) AS rows, count(*) / (SELECT count(*) FROM trip_records) AS share
+FROM trip_records GROUP BY 2, 3, 4 HAVING count(*) > 0.01 * (SELECT count(*) FROM trip_records)
+"""
+_NO_VALUE = {"text": "CAST(NULL AS VARCHAR)", "number": "CAST(NULL AS DOUBLE)", "time": "CAST(NULL AS TIMESTAMP)"}
+SKEWED_VALUES_SQL = " UNION ALL ".join(
+    [_VALUE_COUNTS.format(column=c, **_NO_VALUE | {"text": c}) for c in ("vendor_id", "payment_type")]
+    + [_VALUE_COUNTS.format(column=c, **_NO_VALUE | {"time": f"{c} AT TIME ZONE 'UTC'"}) for c in ("pickup_datetime", "dropoff_datetime")]
+    + [
+        _VALUE_COUNTS.format(column=c, **_NO_VALUE | {"number": f"CAST({c} AS DOUBLE) + 0.0"})
+        for c in ("passenger_count", "trip_distance", "pu_location_id", "do_location_id", "fare_amount", "tip_amount", "total_amount")
+    ]
+)

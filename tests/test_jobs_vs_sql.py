@@ -20,6 +20,8 @@ CASES = {
     "payment_labels": (explore.payment_labels, explore.PAYMENT_CODE_LABELS_SQL),
     "column_arithmetic": (explore.column_arithmetic, explore.TIP_PERCENT_SQL),
     "rounded_measures": (explore.rounded_measures, explore.ROUNDED_TRIPS_SQL),
+    "skewed_values": (explore.skewed_values, explore.SKEWED_VALUES_SQL),
+    "clustered_compaction": (explore.clustered_compaction, explore.ALL_TRIPS_SQL),
     "snapshot_as_of": (history.snapshot_as_of, history.SNAPSHOTS_SQL),
     "version_changes": (history.version_changes, history.VERSION_CHANGES_SQL),
     "version_restore": (history.version_restore, history.VERSION_RESTORE_SQL),
