@@ -12,6 +12,7 @@ spans it accepts are added.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from math import log
 
@@ -50,23 +51,50 @@ def parted(text: Column, pattern: str) -> Column:
     return F.split(F.regexp_replace(F.translate(text, MARK, "\x02"), pattern, f"{MARK}$0{MARK}"), MARK)
 
 
-def matches(parts: Column) -> Column:
-    """The matches of a parted text: array of (start, end, value, before), in code points.
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The combination of each value of an array with all before it, in as many passes as the array's size has bits.
 
-    The parts must be a column, as they are read once for every match.
+    Growing an array value by value would copy it each time, which takes
+    quadratic time on texts with very many matches.
     """
-    none = F.array().cast(MATCHES)
+    steps = F.transform(F.sequence(F.lit(0), F.floor(F.log2(F.greatest(F.size(values), F.lit(1)))).cast("int")), lambda k: F.call_function("shiftleft", F.lit(1), k))
+    return F.aggregate(steps, values, lambda sofar, step: F.transform(sofar, lambda x, i: F.when(i >= step, combine(x, F.get(sofar, i - step))).otherwise(x)))
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def matches(parts: Column) -> Column:
+    """The matches of a parted text: array of (start, end, value, before), in code points."""
+    def spans(parts: Column, ends: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(parts) - 2, F.lit(2)), lambda i: F.struct(
+            F.get(ends, i - 1).alias("start"), F.get(ends, i).alias("end"), F.get(parts, i).alias("value"), F.right(F.get(parts, i - 1), F.lit(30)).alias("before")))
+
+    def found(parts: Column) -> Column:
+        lengths = F.transform(parts, F.char_length)
+        ends = once(lengths, lambda lengths: running(lengths, lambda x, before: x + before))
+        return F.when(F.size(parts) > 2, once(ends, lambda ends: spans(parts, ends))).otherwise(F.array().cast(MATCHES))
+
+    return F.coalesce(once(parts, found), F.array().cast(MATCHES))
+
+
+def apart(spans: Column, base: Column) -> Column:
+    """The spans that overlap none of base: none before them ends later than they start, none after them starts before they end."""
+    def free(rows: Column) -> Column:
+        last = running(F.transform(rows, lambda r: F.when(r["fixed"], r["end"]).otherwise(0)), F.greatest)
+        after = running(F.transform(F.reverse(rows), lambda r: F.when(r["fixed"], r["start"]).otherwise(2**31 - 1)), F.least)
+        return once(F.arrays_zip(rows.alias("row"), last.alias("last"), F.reverse(after).alias("after")), lambda zipped: F.transform(
+            F.filter(zipped, lambda z: ~z["row"]["fixed"] & (z["last"] <= z["row"]["start"]) & (z["after"] >= z["row"]["end"])),
+            lambda z: F.struct(*(z["row"][c].alias(c) for c in ("start", "end", "value", "before")))))
 
-    def add(state: Column, i: Column) -> Column:
-        gap, value = F.get(parts, i - 1), F.get(parts, i)
-        start = state["at"] + F.char_length(gap)
-        end = start + F.char_length(value)
-        span = F.struct(start.alias("start"), end.alias("end"), value.alias("value"), F.right(gap, F.lit(30)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+    def marked(rows: Column, fixed: bool) -> Column:
+        text = (lambda r, c: F.lit(None).cast("string")) if fixed else (lambda r, c: r[c])
+        return F.transform(rows, lambda r: F.struct(r["start"].alias("start"), r["end"].alias("end"), F.lit(fixed).alias("fixed"), *(text(r, c).alias(c) for c in ("value", "before"))))
 
-    places = F.sequence(F.lit(1), F.size(parts) - 2, F.lit(2))
-    found = F.aggregate(places, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda state: state["spans"])
-    return F.when(F.size(parts) > 2, found).otherwise(none)
+    ordered = F.array_sort(F.concat(marked(base, True), marked(spans, False)))
+    return F.when((F.size(spans) > 0) & (F.size(base) > 0), once(ordered, free)).otherwise(spans)
 
 
 def valid(kind: str, value: Column) -> Column:
@@ -100,8 +128,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
         return F.transform(spans, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
 
     rows = rows.withColumn("base", F.concat(*map(fixed, FIXED)))
-    apart = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    rows = rows.withColumn("other", F.transform(F.filter("other", apart), _traits))
+    rows = rows.withColumn("other", F.transform(apart(F.col("other"), F.col("base")), _traits))
     accepted = _classifier(rows.select(F.explode("other").alias("s")).select("s.*"))
     added = F.transform(F.filter("other", accepted), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     return rows.select("doc_id", "base", F.concat("base", F.array_sort(added)).alias("spans"))

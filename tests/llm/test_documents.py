@@ -5,10 +5,12 @@ All texts are made up: random words, with copies, edits, shared passages and odd
 
 import random
 import re
+import time
 from collections import defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from meterline.llm import decontamination, mixing, near_duplicates, passages, personal_data, sharding
@@ -178,6 +180,42 @@ def test_personal_data_equals_plain_patterns(spark):
         assert [s.kind for s in r.base if s.kind == "card"] == []  # the trailing 9 breaks the check digit
 
 
+def luhn(number):
+    digits = [int(c) for c in number if c.isdigit()][::-1]
+    return 16 <= len(digits) <= 19 and sum(digits[::2]) % 10 == sum(sum(divmod(2 * d, 10)) for d in digits[1::2]) * 9 % 10
+
+
+def test_card_numbers_equal_a_plain_search(spark):
+    # made-up numbers, valid and not
+    rng = random.Random(6)
+    texts = ["4111 1111 1111 1111", "pay 5500-0000-0000-0004, é 340000000000009", "4111 1111 1111 1112"]
+    for _ in range(200):
+        digits = "".join(rng.choices("0123456789", k=rng.randrange(12, 22)))
+        texts.append(f"ü {digits[:4]}{rng.choice(['', ' ', '-'])}{digits[4:]} {rng.choice('x7')}")
+    want = [[m.span() for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", t) if luhn(m[0])] for t in texts]
+    found = personal_data.personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [[(s.start, s.end) for s in r.base if s.kind == "card"] for r in sorted(found)] == want
+    assert sum(map(len, want)) >= 10
+
+
+def test_a_text_of_very_many_numbers_takes_seconds(spark):
+    text = "1.2.3.4 at x, id 123-45-6789; " * 70_000  # made up
+    begin = time.monotonic()
+    (row,) = personal_data.personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).select("doc_id", F.size("base").alias("n"), F.element_at("base", -1).alias("last")).collect()
+    assert (row.n, row.last.start) == (70_000, 30 * 69_999) and time.monotonic() - begin < 60
+    none = spark.createDataFrame([], "doc_id long, text string")
+    assert personal_data.personal_data(none).count() == 0
+
+
+def test_spans_apart_from_others(spark):
+    rng = random.Random(8)
+    span = lambda: (lambda a: (a, a + rng.randrange(1, 6)))(rng.randrange(60))
+    rows = [([(*span(), "v", "b") for _ in range(rng.randrange(9))], [("k", *span()) for _ in range(rng.randrange(9))]) for _ in range(200)]
+    df = spark.createDataFrame(rows, "s array<struct<start:int,end:int,value:string,before:string>>, b array<struct<kind:string,start:int,end:int>>")
+    for r in df.withColumn("got", personal_data.apart(F.col("s"), F.col("b"))).collect():
+        assert sorted(r.got) == sorted(s for s in r.s if not any(b.start < s.end and s.start < b.end for b in r.b))
+
+
 def test_repeated_rows_of_a_document_leave_one(spark):
     texts = {i: " ".join(f"w{i}x{k}" for k in range(40)) for i in range(3)}
     rows = [(0, texts[0]), (1, texts[1]), (1, texts[1]), (2, texts[1]), (2, texts[1])]
