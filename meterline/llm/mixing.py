@@ -79,7 +79,7 @@ def mixed(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3,
 
     once_more = F.expr("_range < last_range or (_range = last_range and _key <= last_key)")
     out = _by_source(docs, F.broadcast(cuts) if cuts.count() <= BROADCAST_ROWS else cuts)
-    copies = F.col("whole") + F.coalesce(once_more, F.lit(False)).cast("int")
+    copies = F.least(F.col("whole") + F.coalesce(once_more, F.lit(False)).cast("int"), F.lit(most))  # documents without words fit in any rest
     return out.withColumn("copies", copies).drop("_key", "_range", "whole", "last_range", "last_key")
 
 

@@ -149,6 +149,12 @@ def test_mix_meets_targets_with_whole_documents(docs):
     assert mixing.mixed(mixing.sized(docs.limit(0))).count() == 0
 
 
+def test_no_document_is_taken_too_often(spark):
+    rows = [(i, "a b c" if i % 3 else " ", "small" if i < 60 else "large") for i in range(1200)]
+    taken = mixing.mixed(mixing.sized(spark.createDataFrame(rows, "doc_id long, text string, source string")), weights=(1, 50)).collect()
+    assert max(r.copies for r in taken) == 3
+
+
 def test_targets_reshare_what_small_sources_cannot_take(spark):
     sources = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 1000), (None, 0)], "source string, source_size long")
     got = {r.source: r.target for r in mixing.targets(sources, (5, 2, 1), 3).collect()}
