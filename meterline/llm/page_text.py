@@ -5,9 +5,9 @@ adverts and other boxes that their element or class names give away are taken
 out; those that frame a page, such as its header, leave blank lines. Over the
 lines, the length of text outside links in a sliding window of WINDOW lines
 surges where the main text starts and dives to nothing where it ends. All
-between the first surge and the last dive is kept, with the rest of the
-container that holds it. The borders of an article element count as surge and
-dive, unless more text surges outside.
+between the first surge and the last dive is kept, up to the borders of the
+smallest container that holds its long lines. On a page without a surge, the
+largest stretch between dives is the main text.
 """
 
 from __future__ import annotations
@@ -36,7 +36,9 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 ASIDES = set("head nav header footer aside form menu dialog button select object canvas".split())
 #: Words in a class, id or role that mark such a box.
 ASIDE_NAMES = set("ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disclaimer disqus footer masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
-#: First words of class names that speak of a box elsewhere, as in "no-sidebar".
+#: Words that may follow such a mark: a "sidebar-left" is a sidebar, a "notice-period" is no notice.
+PARTS = set("area banner bar block body bottom box container content footer group header holder inner item items left link links list main outer panel right row section slot text title top unit wrap wrapper".split())
+#: Words of class names that speak of a box elsewhere, as in "no-sidebar" or "layout-with-sidebar".
 NEGATIONS = {"no", "has", "with", "without"}
 #: Boxes that frame a page rather than interrupt its text.
 BORDERS = set("head nav header footer menu contentinfo masthead navbar navigation sidebar".split())
@@ -52,7 +54,6 @@ class Layout:
         self.texts: list[str] = []
         self.weights: list[int] = []
         self.containers: list[tuple[int, int]] = []
-        self.articles: list[tuple[int, int]] = []  # the outermost ones, in order
         self._read(page)
 
     def _add(self, parts: list[str], plain: list[str]) -> None:
@@ -80,8 +81,6 @@ class Layout:
                 last, start = opened.pop()
                 names[last] -= 1
                 self.containers.append((start, len(self.texts)))
-                if last in ARTICLES and not any(names[x] for x in ARTICLES):
-                    self.articles.append(self.containers[-1])
                 if last == name:
                     break
 
@@ -126,31 +125,23 @@ class Layout:
 def main_text(page: str | None) -> str:
     """The article of a page: its blocks in order, one line each; empty for null or a page without text."""
     lines = Layout(page or "")
-    articles = [a for a in lines.articles if any(lines.texts[slice(*a)])]
-    edges = [0, *(i for a in articles for i in a), len(lines.texts)]
-    gaps = list(zip(edges[::2], edges[1::2]))
+    if span := _surged(lines):
+        start, stop = _whole(lines, span)
+    else:
+        start, stop = max(_regions(lines), key=lambda r: sum(lines.weights[slice(*r)]), default=(0, 0))
+    return "\n".join(text for text in lines.texts[start:stop] if text)
 
-    def size(spans: list[tuple[int, int]]) -> int:
-        return sum(sum(lines.weights[slice(*s)]) for s in spans)
 
-    plain = [_whole(lines, span, gap) for gap in gaps for span in _surged(lines, *gap)]
-    if not plain:
-        plain = sorted((r for gap in gaps for r in _regions(lines, *gap)), key=lambda r: size([r]))[-1:]
-        plain = plain if size(plain) > size(articles) else []
-    if size(plain) > size(articles):  # the article elements hold no more than teasers
-        articles = [a for a in articles if _surged(lines, *a)]
-    return "\n".join(text for span in sorted(articles + plain) for text in lines.texts[slice(*span)] if text)
+def _sums(lines: Layout) -> list[int]:
+    """Lengths of text in the window that starts at each line."""
+    weights = lines.weights + [0] * WINDOW
+    return [sum(weights[i : i + WINDOW]) for i in range(len(lines.weights))]
 
 
-def _sums(lines: Layout, start: int, stop: int) -> list[int]:
-    weights = lines.weights[start:stop] + [0] * WINDOW
-    return [sum(weights[i : i + WINDOW]) for i in range(stop - start)]
-
-
-def _regions(lines: Layout, start: int, stop: int) -> list[tuple[int, int]]:
+def _regions(lines: Layout) -> list[tuple[int, int]]:
     """The stretches between dives, from their first to their last line that is not all links."""
     regions, first, last = [], -1, -1
-    for i, total in enumerate([*_sums(lines, start, stop), 0], start):
+    for i, total in enumerate([*_sums(lines), 0]):
         if not total and first >= 0:
             regions.append((first, last + 1))
             first = -1
@@ -159,19 +150,18 @@ def _regions(lines: Layout, start: int, stop: int) -> list[tuple[int, int]]:
     return regions
 
 
-def _surged(lines: Layout, start: int, stop: int) -> list[tuple[int, int]]:
+def _surged(lines: Layout) -> tuple[int, int] | None:
     """The stretch from the first surge to the last dive after one, if there is a surge."""
-    sums = _sums(lines, start, stop)
-    found = [r for r in _regions(lines, start, stop) if max(sums[r[0] - start : r[1] - start]) >= SURGE]
-    return [(found[0][0], found[-1][1])] if found else []
+    sums = _sums(lines)
+    found = [r for r in _regions(lines) if max(sums[slice(*r)]) >= SURGE]
+    return (found[0][0], found[-1][1]) if found else None
 
 
-def _whole(lines: Layout, span: tuple[int, int], gap: tuple[int, int]) -> tuple[int, int]:
-    """The span with the rest of the smallest container around its long lines, such as a last short line after a removed box."""
+def _whole(lines: Layout, span: tuple[int, int]) -> tuple[int, int]:
+    """The smallest container around the long lines of a span: with a last short line after a removed box, without a teaser next to it."""
     long = [i for i in range(*span) if lines.weights[i] * WINDOW >= SURGE]
-    around = [c for c in lines.containers if long and gap[0] <= c[0] <= long[0] and long[-1] < c[1] <= gap[1]]
-    start, stop = min(around, key=lambda c: c[1] - c[0], default=span)
-    return min(start, span[0]), max(stop, span[1])
+    around = [c for c in lines.containers if long and c[0] <= long[0] and long[-1] < c[1]]
+    return min(around, key=lambda c: c[1] - c[0], default=span)
 
 
 def _aside(name: str, attributes: str, in_article: bool) -> str:
@@ -183,9 +173,11 @@ def _aside(name: str, attributes: str, in_article: bool) -> str:
     for _, value, hidden in ATTRIBUTE.findall(attributes or ""):
         if hidden:
             return "hidden"
-        for words in (re.split(r"[^a-z]+", x) for x in value.lower().strip("\"'").split()):
-            if words[0] not in NEGATIONS and (marks := ASIDE_NAMES & set(words)):
-                return min(marks, key=lambda x: (x not in BORDERS, x))
+        for words in (re.findall(r"[a-z]+", x) for x in value.lower().strip("\"'").split()):
+            while words and words[-1] in PARTS:
+                words.pop()
+            if words and words[-1] in ASIDE_NAMES and not NEGATIONS & set(words):
+                return words[-1]
     return ""
 
 
