@@ -1,14 +1,16 @@
 """Quality classifier from weak labels: heuristic detectors, their estimated reliability, and a hashed linear scorer.
 
-Detectors look for signs of text unfit for training: words decorated with
+A text can be unfit for training in several ways (FAULTS): words decorated with
 symbols, shouting, cells torn from tables, words repeated over and over,
-insults. Their votes over all documents go through expectation-maximisation
-(weak_labels), and the resulting probabilities train a logistic regression over
+insults. Three detectors look for each fault by different signs. Their votes over
+all documents go through expectation-maximisation (weak_labels), fault by fault,
+and the probability that a text has any fault trains a logistic regression over
 the votes and hashed words and word shapes, which scores every document.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +28,9 @@ SAMPLE = 5000
 #: the documents for which one more is needed, as edited copies of one document differ a little;
 #: the times it must be more frequent in flagged documents than in others, and the insults kept.
 LEAST_CONTEXTS, DOCUMENTS_PER_CONTEXT, LIFT, MOST_INSULTS = 4, 25, 20, 2000
-DETECTORS = ("decorated", "shouted", "torn", "stuttered", "insults", "insult_share")
+FAULTS = ("decorated", "shouted", "torn", "stuttered", "insulting")
+#: Detectors of each fault.
+VIEWS = 3
 FEATURES = 1 << 15
 STEPS, RATE = 300, 1.0
 #: Common English insults.
@@ -51,31 +55,37 @@ class Text:
         self.n = len(self.starts)
         letters = LOWER[data]
         self.bare = sums_over(_TABLE[letters], *bounds(letters, _LETTER))  # words of letters alone
-        repeated = np.zeros(self.n, bool)
-        if self.n > 1:
-            words = sums_over(_TABLE[letters], self.starts, self.ends)
-            repeated[1:] = words[1:] == words[:-1]
-        self.repeated = repeated
+        self.keys = sums_over(_TABLE[letters], self.starts, self.ends)
+        self.repeated = np.zeros(self.n, bool)
+        self.repeated[1:] = self.keys[1:] == self.keys[:-1]
 
 
 def votes(text: Text, insults: np.ndarray) -> list[bool]:
     """Which detectors fire; insults are sorted word hashes."""
     if not text.n:
-        return [False] * len(DETECTORS)
+        return [False] * (VIEWS * len(FAULTS))
     data, starts, ends, n = text.data, text.starts, text.ends, text.n
-    symbols = np.zeros(len(data) + 1, np.int32)
-    np.cumsum(_SYMBOL[data], out=symbols[1:])
-    found = int((insults[np.searchsorted(insults, text.bare) % len(insults)] == text.bare).sum())
+    symbol, upper, letter, bar = _SYMBOL[data], _UPPER[data], _LETTER[data], data == ord("|")
+    symbols = _within(symbol, starts, ends)
+    insults_found = text.bare[insults[np.searchsorted(insults, text.bare) % len(insults)] == text.bare]
+    counts = np.bincount(np.unique(text.keys, return_inverse=True)[1])
+    again = np.concatenate([[False] * 2, text.keys[2:] == text.keys[:-2]])[:n] | text.repeated
     return [bool(x) for x in (
-        np.count_nonzero(symbols[ends] - symbols[starts] >= 2) > 0.1 * n,
-        n >= 5 and _UPPER[data].sum() > 0.5 * _LETTER[data].sum(),
-        np.count_nonzero((ends - starts == 1) & (data[starts] == ord("|"))) > 0.1 * n,
-        n >= 10 and text.repeated.sum() > 0.2 * n,
-        found >= 2,
-        found > 0.01 * n,
+        np.count_nonzero(symbols >= 2) > 0.1 * n, symbol.sum() > 0.03 * len(data), np.count_nonzero(symbol[starts] | symbol[ends - 1]) > 0.15 * n,
+        n >= 5 and upper.sum() > 0.5 * letter.sum(), n >= 5 and np.count_nonzero(_within(upper, starts, ends) >= 2) > 0.5 * n, n >= 5 and np.count_nonzero(upper[starts] & upper[np.minimum(starts + 1, ends - 1)]) > 0.4 * n,
+        np.count_nonzero((ends - starts == 1) & bar[starts]) > 0.1 * n, bar.sum() > 0.01 * len(data), np.count_nonzero(bar[starts]) > 0.08 * n,
+        n >= 10 and text.repeated.sum() > 0.2 * n, n >= 10 and again.sum() > 0.25 * n, n >= 10 and counts.max() > 0.2 * n,
+        len(insults_found) >= 2, len(insults_found) > 0.01 * n, len(np.unique(insults_found)) >= 2,
     )]
 
 
+def _within(marks: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Marked bytes of each word."""
+    total = np.zeros(len(marks) + 1, np.int64)
+    np.cumsum(marks, out=total[1:])
+    return total[ends] - total[starts]
+
+
 def features(text: Text) -> np.ndarray:
     """A hashed feature for every word and every word's shape: its first and last two characters by kind."""
     kinds = _KIND[text.data].astype(np.uint64)
@@ -120,6 +130,18 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch([*(pa.array(np.concatenate(x).view(np.int64)) for x in (found, before)), pa.array(toxic)], ["word", "before", "toxic"])
 
 
+def unfit(counts: dict[tuple[bool, ...], int]) -> dict[tuple[bool, ...], float]:
+    """The probability that a text has any fault, for each pattern of votes and its count."""
+    fine = dict.fromkeys(counts, 1.0)
+    for k in range(0, VIEWS * len(FAULTS), VIEWS):
+        views: Counter[tuple[bool, ...]] = Counter()
+        for cast, n in counts.items():
+            views[cast[k : k + VIEWS]] += n
+        belief = posteriors(views)
+        fine = {cast: p * (1 - belief[cast[k : k + VIEWS]]) for cast, p in fine.items()}
+    return {cast: 1 - p for cast, p in fine.items()}
+
+
 def learned(docs: DataFrame, insults: np.ndarray) -> np.ndarray:
     """Weights of the scorer, for hashed features, votes and the intercept, trained on the texts of docs.
 
@@ -138,16 +160,16 @@ def learned(docs: DataFrame, insults: np.ndarray) -> np.ndarray:
 
     counts = docs.select("text").mapInArrow(vote, "votes array<boolean>").groupBy("votes").count().collect()
     counts = {tuple(row["votes"]): row["count"] for row in sorted(counts, key=lambda row: row["votes"])}
-    belief = posteriors(counts)
+    belief = unfit(counts)
     picked = docs.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 < SAMPLE / max(1, sum(counts.values())))
     rows = picked.select("doc_id", "text").mapInArrow(describe, "doc_id long, votes array<boolean>, keys array<int>").toArrow().sort_by("doc_id")
     cast = rows["votes"].to_pylist()
-    return fitted([np.asarray(keys.values) for keys in rows["keys"]], np.array(cast, float).reshape(-1, len(DETECTORS)), np.array([belief[tuple(v)] for v in cast]))
+    return fitted([np.asarray(keys.values) for keys in rows["keys"]], np.array(cast, float).reshape(-1, VIEWS * len(FAULTS)), np.array([belief[tuple(v)] for v in cast]))
 
 
 def fitted(examples: list[np.ndarray], cast: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Logistic regression on soft labels, over the mean of a text's hashed features and its votes."""
-    weights = np.zeros(FEATURES + len(DETECTORS) + 1)
+    weights = np.zeros(FEATURES + VIEWS * len(FAULTS) + 1)
     kept = [i for i, keys in enumerate(examples) if len(keys)]
     if not kept:
         return weights

@@ -1,9 +1,12 @@
 """Page text, embeddings, language and quality: known pages, all pairs, held-out accuracy."""
 
 import random
+from itertools import product
+from math import prod
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from meterline.llm import language, near_vectors, page_text, quality
 from meterline.llm.weak_labels import posteriors
@@ -31,6 +34,23 @@ def test_main_text_beside_an_article_element_with_a_teaser():
     assert page_text.main_text(page) == "\n".join(body)
 
 
+@pytest.mark.parametrize("wrapper", ['div class="layout-with-sidebar"', 'main class="nav-open"', 'article class="post share-enabled"', 'div id="no-comments"'])
+def test_class_names_that_only_mention_a_box(wrapper):
+    # a made-up page
+    body = ["Title", "Long enough sentence to be the main text of this page. " * 3, "The end."]
+    inner = f"<h1>{body[0]}</h1><p>{body[1]}</p><p class='notice-period'>{body[2]}</p><div class='sidebar-left'>More</div>"
+    assert page_text.main_text(f"<{wrapper}>{inner}</{wrapper.split()[0]}><div class='site-footer'>Imprint</div>") == "\n".join(map(str.strip, body))
+
+
+def test_the_search_tells_text_from_links_without_article_elements():
+    # made-up pages; the long text moves from one box to the next
+    text = "<p>Long enough sentence to be the main text of this page, and then some more of it.</p>" * 2
+    links = "<ul>" + "<li><a href=x>Another story of the day, with a long title</a></li>" * 9 + "</ul>"
+    for parts in ([text, links, links], [links, text, links], [links, links, text]):
+        found = page_text.main_text("".join(f"<div>{part}</div>" for part in parts))
+        assert found.count("main text") == 2 and "Another" not in found
+
+
 def test_short_and_linked_blocks_around_removed_boxes_stay():
     # a made-up page
     long = "<p>Long enough sentence to be the main text of this page, and then some more of it.</p>"
@@ -45,6 +65,7 @@ def test_short_and_linked_blocks_around_removed_boxes_stay():
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, 1), (2, "", 1), (3, "a < b", 1), (4, "<p", 1)], "page_id long, html string, text int")
     assert {r.page_id: r.text for r in page_text.extracted(pages).collect()} == {1: "", 2: "", 3: "a < b", 4: "<p"}
+    assert page_text.extracted(pages.limit(0)).count() == 0
 
 
 def test_embedding_links_equal_all_pairs(spark):
@@ -146,6 +167,41 @@ def test_copies_of_a_flagged_document_teach_no_insults(spark):
     assert learnt.tolist() == zonk.tolist()
 
 
-def test_rare_detectors_are_trusted():
-    belief = posteriors({(False, False): 9000, (True, False): 500, (False, True): 300})
-    assert belief[True, False] > 0.5 and belief[False, True] > 0.5 and belief[False, False] < 0.5
+def expected_patterns(positive, rates, n=100_000):
+    """Counts of all vote patterns, and the true share of positive cases in each."""
+    counts, truth = {}, {}
+    for votes in product((False, True), repeat=len(rates)):
+        yes = positive * prod(hit if v else 1 - hit for v, (hit, _) in zip(votes, rates))
+        no = (1 - positive) * prod(alarm if v else 1 - alarm for v, (_, alarm) in zip(votes, rates))
+        counts[votes], truth[votes] = round(n * (yes + no)), yes / (yes + no)
+    return counts, truth
+
+
+@pytest.mark.parametrize("rates", [[(0.9, 0.02), (0.8, 0.01), (0.3, 0.3), (0.6, 0.05)], [(0.9, 0.001), (0.7, 0.001), (0.5, 0.001)]])
+def test_reliabilities_follow_from_agreement(rates):
+    counts, truth = expected_patterns(0.1, rates)
+    belief = posteriors(counts)
+    assert all(abs(belief[v] - truth[v]) < 0.02 for v in counts)
+
+
+def test_a_detector_that_fires_at_random_is_not_believed():
+    counts, _ = expected_patterns(0.1, [(0.9, 0.02), (0.8, 0.01), (0.3, 0.3)])
+    belief = posteriors(counts)
+    assert belief[False, False, True] < 0.02 and belief[False, False, False] < 0.02 and belief[True, True, False] > 0.98
+    assert posteriors({}) == {}
+
+
+def test_toxic_texts_whose_labels_were_not_seen(spark, folder):
+    docs, labels = (spark.read.parquet(f"{folder}/../sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    found = quality.classified(docs.select("doc_id", "text"), labels.where("doc_id % 2 = 0")).join(labels.where("doc_id % 2 = 1"), "doc_id").collect()
+    toxic = [r.unfit for r in found if r.toxic == 1]
+    clean = [r.unfit for r in found if r.toxic == 0 and r.quality == 1]
+    assert sum(p >= 0.5 for p in toxic) > 0.9 * len(toxic) and sum(p < 0.5 for p in clean) > 0.995 * len(clean)
+
+
+def test_quality_of_odd_and_repeated_rows(spark):
+    rows = [(1, None, "x"), (1, None, "x"), (2, " ", "x"), (3, "word", "x"), (3, "word", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, unfit string")
+    got = sorted((r.doc_id, r.unfit) for r in quality.classified(docs).collect())
+    assert [p for i, p in got if i < 3] == [1.0] * 3 and got[3] == got[4]
+    assert quality.classified(docs.limit(0)).count() == 0
