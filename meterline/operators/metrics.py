@@ -96,6 +96,14 @@ def summarize(df: DataFrame, key: str = "vendor_id", places: int = 2, sort: bool
     return ordered(out, "total_revenue", [key]) if sort else out
 
 
+def hourly_revenue(df: DataFrame, places: int = 2) -> DataFrame:
+    """Per pickup hour and vendor: trips and exact revenue, rounded half-up."""
+    hour = F.date_trunc("HOUR", "pickup_datetime").alias("pickup_hour")
+    grouped = df.groupBy(hour, "vendor_id").agg(F.count(F.lit(1)).alias("trips"), _units("fare_amount").alias("_fare"), _large("fare_amount").alias("_large_fare"))
+    revenue = F.coalesce(_with_large("_fare", "_large_fare"), half_up_ratio("_fare", str(10**MEASURE_SCALE), places))
+    return grouped.select("pickup_hour", "vendor_id", "trips", revenue.alias("revenue"))
+
+
 def gold_groupings(df: DataFrame, vendor_key: str = "vendor_id", payment_key: str = "payment_type") -> DataFrame:
     """Both gold groupings from one scan: ``GROUPING SETS ((vendor), (payment))``.
 

@@ -322,6 +322,33 @@ def withdraw(spark: SparkSession, layout: Layout, files: DataFrame) -> None:
     append(spark, files.select("file_path", BATCH_COLUMN).withColumns(none | {"withdrawn": F.lit(True), "ingested_at": F.current_timestamp()}), layout.ingest_ledger)
 
 
+def add_recovered(spark: SparkSession, layout: Layout, rows: DataFrame, per_file: DataFrame, letters: DataFrame, batches: list[int]) -> None:
+    """Append rows recovered from dead letters, then keep only ``letters`` as dead letters of the given batches.
+
+    ``per_file`` counts the recovered rows of each file. Files that hold more
+    rows than the ledger says have been completed by an earlier attempt.
+    """
+    newest = spark.read.parquet(layout.ingest_ledger).groupBy(F.col("file_path").alias(SOURCE_FILE_COLUMN)).agg(
+        F.max_by(F.struct("parsed_rows", "bronze_rows", "dead_letters"), "ingested_at").alias("then")
+    )
+    stored = read_bronze(spark, layout).where(F.col(BATCH_COLUMN).isin(batches)).groupBy(SOURCE_FILE_COLUMN).agg(F.count(F.lit(1)).alias("stored"))
+    files = per_file.join(newest, SOURCE_FILE_COLUMN).join(stored, SOURCE_FILE_COLUMN, "left").cache()
+    missing = files.where(F.coalesce("stored", F.lit(0)) <= F.col("then.bronze_rows")).select(SOURCE_FILE_COLUMN)
+    ledger = files.select(
+        F.col(SOURCE_FILE_COLUMN).alias("file_path"), BATCH_COLUMN, "then.parsed_rows", (F.col("then.bronze_rows") + F.col("found")).alias("bronze_rows"),
+        (F.col("then.dead_letters") - F.col("found")).alias("dead_letters"), F.lit(False).alias("withdrawn"), F.current_timestamp().alias("ingested_at"),
+    )
+    files.count()  # holds the counts from before the rows are added
+    append(spark, rows.join(missing, SOURCE_FILE_COLUMN, "left_semi").select(*TRIP_FIELDS, SOURCE_FILE_COLUMN, BATCH_COLUMN), layout.bronze, [BATCH_COLUMN])
+    rest = letters.where(F.col(BATCH_COLUMN).isin(batches))
+    left = {row[0] for row in rest.select(BATCH_COLUMN).distinct().collect()}
+    if left:
+        write_dead_letters(rest, layout.dead_letters, partition_by=[BATCH_COLUMN])
+    _emptied(spark, rest, f"{layout.dead_letters}/{BATCH_COLUMN}=", [b for b in batches if b not in left], "json")
+    append(spark, ledger, layout.ingest_ledger)
+    files.unpersist()
+
+
 def unlisted_files(spark: SparkSession, landing_root: str, manifest: DataFrame) -> DataFrame:
     """Landed files that the manifest does not list (bronze would skip them): path and size.
 

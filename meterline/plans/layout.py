@@ -78,6 +78,15 @@ class Layout:
     def stream_records(self) -> str:
         return self._p("stream_records")
 
+    @property
+    def stream_only(self) -> Layout:
+        """Tables of the stream's trips alone."""
+        return Layout(self._p("stream_only"))
+
+    @property
+    def hourly_revenue(self) -> str:
+        return self._p("gold/hourly_revenue")
+
     @property
     def merge_checkpoint(self) -> str:
         return self._p("checkpoints/stream_merge")

@@ -90,8 +90,9 @@ def merge(spark: SparkSession, layout: Layout, records: DataFrame, feed: str) ->
     new = new.withColumn(DAY_COLUMN, pickup_day())
     days = [row[0] for row in new.select(DAY_COLUMN).distinct().collect()]
     if days:
-        stored = stored_silver(spark, layout).where(F.col(DAY_COLUMN).isin(days))
-        merged = dedupe(stored.unionByName(new), [*DEDUP_KEYS, DAY_COLUMN], DEDUP_ORDER)
+        if path_exists(spark, layout.silver):
+            new = new.unionByName(stored_silver(spark, layout).where(F.col(DAY_COLUMN).isin(days)))
+        merged = dedupe(new, [*DEDUP_KEYS, DAY_COLUMN], DEDUP_ORDER)
         replace_partitions(merged, layout.silver, DAY_COLUMN, clear=[])
     write_quarantine(bad, layout.quarantine, FEED_COLUMN, clear=[feed])
     return days
