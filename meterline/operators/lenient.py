@@ -13,7 +13,7 @@ JSON_NUMBER = r"^ *-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)? *$"
 SPECIAL_NUMBERS = ("NaN", "INF", "+INF", "-INF", "Infinity", "+Infinity", "-Infinity")
 
 
-def _number(text: Column) -> Column:
+def number(text: Column) -> Column:
     """The number that a text spells, else NULL."""
     special = F.when(text == "NaN", "NaN").when(text.startswith("-"), "-Infinity").otherwise("Infinity")
     return F.when(text.rlike(JSON_NUMBER), F.trim(text).cast("double")).when(text.isin(*SPECIAL_NUMBERS), special.cast("double"))
@@ -22,9 +22,9 @@ def _number(text: Column) -> Column:
 def _fits(field: T.StructField, text: Column) -> Column:
     if isinstance(field.dataType, T.StringType):
         return F.lit(True)
-    number = _number(text)
-    whole = number.between(-(2**31), 2**31 - 1) & (F.floor(number) == number) & ~text.isin(*SPECIAL_NUMBERS)
-    return text.isNull() | F.coalesce(whole if isinstance(field.dataType, T.IntegerType) else number.isNotNull(), F.lit(False))
+    value = number(text)
+    whole = value.between(-(2**31), 2**31 - 1) & (F.floor(value) == value) & ~text.isin(*SPECIAL_NUMBERS)
+    return text.isNull() | F.coalesce(whole if isinstance(field.dataType, T.IntegerType) else value.isNotNull(), F.lit(False))
 
 
 def recovered(line: str) -> Column:
@@ -44,5 +44,5 @@ def recovered(line: str) -> Column:
     for field in BRONZE_SCHEMA.fields:
         fits = fits & F.forall(values(field), lambda text: _fits(field, text))
         last = F.try_element_at(values(field), F.lit(-1))
-        fields.append((last if isinstance(field.dataType, T.StringType) else _number(last).cast(field.dataType)).alias(field.name))
+        fields.append((last if isinstance(field.dataType, T.StringType) else number(last).cast(field.dataType)).alias(field.name))
     return F.when(fits, F.struct(*fields))

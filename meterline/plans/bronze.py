@@ -24,10 +24,11 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meterline.operators.lenient import number
 from meterline.operators.parse import corrupt, well_formed
 from meterline.plans.layout import Layout
 from meterline.schema import BATCH_COLUMN, CORRUPT_COLUMN, FEED_SCHEMA, SOURCE_FILE_COLUMN, TRIP_FIELDS
@@ -42,11 +43,8 @@ LOOKUPS = 32
 #: Spark skips files and folders with such names.
 HIDDEN = re.compile(r"(?:^|/)(?:\.|_(?![^/]*=))")
 
-# Bronze as stored: the trip fields as received, the file they came from, and the batch partition.
-BRONZE_TABLE_SCHEMA = T.StructType(
-    FEED_SCHEMA.fields[:-1]
-    + [T.StructField(SOURCE_FILE_COLUMN, T.StringType()), T.StructField(BATCH_COLUMN, T.LongType())]
-)
+# Bookkeeping columns of bronze: the file a row came from, and the batch partition.
+ORIGIN = [T.StructField(SOURCE_FILE_COLUMN, T.StringType()), T.StructField(BATCH_COLUMN, T.LongType())]
 FILES_SCHEMA = T.StructType([T.StructField("file_path", T.StringType()), T.StructField(BATCH_COLUMN, T.LongType())])
 DEAD_LETTER_SCHEMA = T.StructType(
     [
@@ -157,6 +155,7 @@ def ingest(
     """
     prepare(spark)
     files = _without_withdrawn(spark, batch_files(manifest, batches), layout)
+    schema = _raw_schema(schema, added_fields(spark, layout))
     if batches is None:
         return _land(spark, landing_root, _parse(spark, landing_root, files, None, schema), layout, files)
     taken, unread = readable(spark, landing_root, files.collect())
@@ -179,7 +178,7 @@ def ingest_directory(
     """
     prepare(spark)
     bid = int(batch_id) if batch_id is not None else int(time.time() * 1000)
-    parsed = read_json(spark, source, schema).withColumn(BATCH_COLUMN, F.lit(bid).cast("long"))
+    parsed = read_json(spark, source, _raw_schema(schema, added_fields(spark, layout))).withColumn(BATCH_COLUMN, F.lit(bid).cast("long"))
     return _land(spark, source, parsed, layout, None)
 
 
@@ -215,7 +214,7 @@ def _land(
     ).withColumns({"dead_letters": F.expr("parsed_rows - bronze_rows"), "withdrawn": F.lit(False), "ingested_at": F.current_timestamp()})
     batches = ledger.groupBy(BATCH_COLUMN).agg(*(F.sum(c).alias(c) for c in ("bronze_rows", "dead_letters")), F.count(F.lit(1)).alias("files")).collect()
 
-    good = well_formed(staged).select(*TRIP_FIELDS, SOURCE_FILE_COLUMN, BATCH_COLUMN)
+    good = well_formed(staged).select(*TRIP_FIELDS, *_typed(added_fields(spark, layout)), SOURCE_FILE_COLUMN, BATCH_COLUMN)
     bad = corrupt(staged).select(SOURCE_FILE_COLUMN, CORRUPT_COLUMN, BATCH_COLUMN)
     quiet = {kind: [row[BATCH_COLUMN] for row in batches if not row[kind]] for kind in ("bronze_rows", "dead_letters")}
     any_bad = any(row["dead_letters"] for row in batches)
@@ -295,6 +294,7 @@ def ingest_new(
     if path_exists(spark, layout.ingest_ledger):
         batches = spark.read.parquet(layout.ingest_ledger).select(BATCH_COLUMN).distinct()
         known = [row[0] for row in batches.join(files, BATCH_COLUMN, "left_semi").collect()]
+    schema = _raw_schema(schema, added_fields(spark, layout))
     return _land(spark, landing_root, _parse(spark, landing_root, files, taken, schema), layout, files, unread, known)
 
 
@@ -312,7 +312,7 @@ def withdraw(spark: SparkSession, layout: Layout, files: DataFrame) -> None:
     batches = [row[0] for row in files.select(BATCH_COLUMN).distinct().collect()]
     taken = files.select(F.col("file_path").alias(SOURCE_FILE_COLUMN))
     kept = read_bronze(spark, layout).where(F.col(BATCH_COLUMN).isin(batches)).join(taken, SOURCE_FILE_COLUMN, "left_anti")
-    replace_partitions(kept.select(*TRIP_FIELDS, SOURCE_FILE_COLUMN, BATCH_COLUMN), layout.bronze, BATCH_COLUMN, clear=batches)
+    replace_partitions(kept.select(*read_bronze(spark, layout).columns), layout.bronze, BATCH_COLUMN, clear=batches)
     bad = _carried(spark, read_dead_letter_table(spark, layout), batches, files, f"{layout.carried}/dead_letters")
     left = {row[0] for row in bad.select(BATCH_COLUMN).distinct().collect()}
     if left:
@@ -339,7 +339,8 @@ def add_recovered(spark: SparkSession, layout: Layout, rows: DataFrame, per_file
         (F.col("then.dead_letters") - F.col("found")).alias("dead_letters"), F.lit(False).alias("withdrawn"), F.current_timestamp().alias("ingested_at"),
     )
     files.count()  # holds the counts from before the rows are added
-    append(spark, rows.join(missing, SOURCE_FILE_COLUMN, "left_semi").select(*TRIP_FIELDS, SOURCE_FILE_COLUMN, BATCH_COLUMN), layout.bronze, [BATCH_COLUMN])
+    unknown = [F.lit(None).cast(f.dataType).alias(f.name) for f in added_fields(spark, layout)]
+    append(spark, rows.join(missing, SOURCE_FILE_COLUMN, "left_semi").select(*TRIP_FIELDS, *unknown, SOURCE_FILE_COLUMN, BATCH_COLUMN), layout.bronze, [BATCH_COLUMN])
     rest = letters.where(F.col(BATCH_COLUMN).isin(batches))
     left = {row[0] for row in rest.select(BATCH_COLUMN).distinct().collect()}
     if left:
@@ -366,8 +367,55 @@ def read_ledger(spark: SparkSession, layout: Layout) -> DataFrame:
 
 
 def read_bronze(spark: SparkSession, layout: Layout) -> DataFrame:
-    """The bronze table: trip fields as received, source file and ingest batch."""
-    return spark.read.schema(BRONZE_TABLE_SCHEMA).parquet(layout.bronze)
+    """The bronze table: trip fields as received, fields added later, source file and ingest batch."""
+    return spark.read.schema(T.StructType([*FEED_SCHEMA.fields[:-1], *added_fields(spark, layout), *ORIGIN])).parquet(layout.bronze)
+
+
+def added_fields(spark: SparkSession, layout: Layout) -> list[T.StructField]:
+    """Fields that bronze carries beyond the trip fields (see ``add_fields``)."""
+    if not path_exists(spark, f"{layout.bronze_fields}/_SUCCESS"):
+        return []
+    return list(spark.read.parquet(layout.bronze_fields).schema.fields)
+
+
+def _raw_schema(schema: T.StructType, added: list[T.StructField]) -> T.StructType:
+    """The read schema with added fields as text, so that none of their values makes a line corrupt."""
+    return T.StructType([*(T.StructField(f.name, T.StringType()) for f in added), *schema.fields])
+
+
+def _typed(added: list[T.StructField]) -> list[Column]:
+    """Added fields as their types: text as it is, numbers where the text spells one, else NULL."""
+    return [F.col(f.name) if isinstance(f.dataType, T.StringType) else number(F.col(f.name)).cast(f.dataType).alias(f.name) for f in added]
+
+
+def add_fields(spark: SparkSession, landing_root: str, layout: Layout, fields: list[T.StructField]) -> DataFrame:
+    """Add text and number fields of the feed to bronze, for all history and all later files; returns bronze.
+
+    Every file taken is read again, and each stored row finds its record among
+    the equal ones of its file. No row is lost or changed: where a file is gone,
+    or a row came from a dead letter, the new fields are NULL.
+    """
+    prepare(spark)
+    stored = read_bronze(spark, layout)
+    ledger = spark.read.parquet(layout.ingest_ledger).groupBy("file_path").agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN), F.max("withdrawn").alias("gone"))
+    files = ledger.where("not gone").select("file_path", BATCH_COLUMN)
+    taken, _ = readable(spark, landing_root, files.collect())
+    parsed = _parse(spark, landing_root, files, taken, _raw_schema(FEED_SCHEMA, fields))
+    # staged whole, so that corruption is judged by all columns
+    records = well_formed(stage(spark, parsed, layout.staging)).select(*TRIP_FIELDS, *_typed(fields), SOURCE_FILE_COLUMN, BATCH_COLUMN)
+
+    def counted(rows: DataFrame) -> DataFrame:
+        alike = [BATCH_COLUMN, SOURCE_FILE_COLUMN, "_trip"]
+        rows = rows.withColumn("_trip", F.struct(*TRIP_FIELDS))
+        return rows.withColumn("_n", F.row_number().over(Window.partitionBy(*alike).orderBy(F.lit(1))))
+
+    new = counted(records).select(BATCH_COLUMN, SOURCE_FILE_COLUMN, "_trip", "_n", *(f.name for f in fields))
+    names = [c for c in stored.columns if c not in {f.name for f in fields} | {SOURCE_FILE_COLUMN, BATCH_COLUMN}]
+    wide = counted(stored.drop(*(f.name for f in fields))).join(new, [BATCH_COLUMN, SOURCE_FILE_COLUMN, "_trip", "_n"], "left")
+    replace_partitions(wide.select(*names, *(f.name for f in fields), SOURCE_FILE_COLUMN, BATCH_COLUMN), layout.bronze, BATCH_COLUMN, clear=[])
+    kept = [f for f in added_fields(spark, layout) if f.name in names]
+    spark.createDataFrame([], T.StructType([*kept, *fields])).write.mode("overwrite").parquet(layout.bronze_fields)
+    return read_bronze(spark, layout)
 
 
 def read_dead_letter_table(spark: SparkSession, layout: Layout) -> DataFrame:

@@ -38,6 +38,10 @@ class Layout:
     def ingest_ledger(self) -> str:
         return self._p("bronze_ledger")
 
+    @property
+    def bronze_fields(self) -> str:
+        return self._p("bronze_fields")
+
     @property
     def carried(self) -> str:
         return self._p("bronze_carried")
