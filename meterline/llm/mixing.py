@@ -10,6 +10,7 @@ and each source needs no more than its cut point.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import isqrt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from meterline.llm.tables import BROADCAST_ROWS, saved
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: Rows that one range of keys holds on average, over all sources.
+#: Rows that one range of keys holds on average, over all sources; of very many rows, as many as there are ranges.
 RANGE_ROWS = 1_000
 
 
@@ -60,7 +61,8 @@ def mixed(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3,
     """
     key = F.xxhash64(F.col("doc_id").cast("string"), F.lit(seed))
     docs = docs.drop("source_size", "target", "copies").withColumn("_key", key)
-    ranges = max(1, docs.count() // RANGE_ROWS)
+    rows = docs.count()
+    ranges = max(1, rows // max(RANGE_ROWS, isqrt(rows)))
     docs = docs.withColumn("_range", F.floor((F.col("_key") / 2.0**64 + 0.5) * ranges))
     narrow = saved(docs.select("source", "size", "_key", "_range"), "mix-keys")
     sums = narrow.groupBy("source", "_range").agg(F.sum("size").alias("words"))
