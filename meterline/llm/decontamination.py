@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -72,6 +73,17 @@ def compiled(items: list[tuple[str, str | None]]) -> list[Patterns]:
     return [Patterns(n, by_length[n]) for n in sorted(by_length)]
 
 
+class Items:
+    """Benchmark items (id, text); their search tables are built once in each Python worker."""
+
+    def __init__(self, rows: list[tuple[str, str | None]]):
+        self.rows = rows
+
+    @cached_property
+    def tables(self) -> list[Patterns]:
+        return compiled(self.rows)
+
+
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Search the texts of docs for the passages of benchmark (item_id, text).
 
@@ -90,7 +102,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ids = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
     for k in range(rounds):
         part = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == k).select(ids, "text")
-        items = docs.sparkSession.sparkContext.broadcast([tuple(row) for row in part.collect()])
+        items = docs.sparkSession.sparkContext.broadcast(Items([tuple(row) for row in part.collect()]))
         docs = docs.mapInArrow(_searcher(items), docs.schema)
         if k + 1 < rounds:
             docs = saved(docs, "decontamination")
@@ -99,7 +111,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def _searcher(items):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = compiled(items.value)
+        tables = items.value.tables
         for batch in batches:
             counts, hits, names = [], [], []
             for text, old, before in zip(batch["text"], batch["hits"], batch["items"]):
