@@ -5,6 +5,8 @@
     python -m meterline ingest-pending --landing L --manifest M --root R
     python -m meterline ingest-dir     --source S --root R [--batch-id N]
     python -m meterline stream         --landing L --root R [--dead-letters]
+    python -m meterline merge-stream   --landing L --root R
+    python -m meterline replay         --root R
     python -m meterline compact        --table T --to D [--target-mb 128] [--no-sort]
     python -m meterline expire         --table T --to D [--retention-hours 168]
 
@@ -19,11 +21,12 @@ import argparse
 from pyspark.sql import SparkSession
 
 from meterline.operators import versioned
-from meterline.plans import bronze, pipeline
+from meterline.plans import bronze, pipeline, replay
 from meterline.plans.layout import Layout
 from meterline.schema import RETENTION_HOURS
 from meterline.session import prepare
 from meterline.streaming import ingest as streaming
+from meterline.streaming import merge
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -42,6 +45,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--landing", required=True)
     stream.add_argument("--root", required=True)
     stream.add_argument("--dead-letters", action="store_true", help="also keep corrupt lines")
+    merged = jobs.add_parser("merge-stream")
+    merged.add_argument("--landing", required=True)
+    merged.add_argument("--root", required=True)
+    jobs.add_parser("replay").add_argument("--root", required=True)
     compact = jobs.add_parser("compact")
     compact.add_argument("--table", required=True)
     compact.add_argument("--to", required=True)
@@ -78,6 +85,10 @@ def main(argv: list[str] | None = None) -> None:
         layout = Layout(args.root)
         dead = (layout.stream_dead_letters, layout.stream_dead_letter_checkpoint) if args.dead_letters else None
         streaming.ingest_stream(spark, args.landing, layout.stream_bronze, layout.stream_checkpoint, dead_letters=dead)
+    elif args.job == "merge-stream":
+        merge.merge_stream(spark, args.landing, Layout(args.root))
+    elif args.job == "replay":
+        print(f"recovered {replay.replay_dead_letters(spark, Layout(args.root)).count()} rows")
     elif args.job == "compact":
         versioned.compact(spark, args.table, args.to, args.target_mb * 1024 * 1024, sort=not args.no_sort)
     elif args.job == "expire":

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 from pyspark.sql import SparkSession
@@ -34,13 +35,23 @@ def manifest(spark: SparkSession, files: list[tuple[str, str, int | None]]):
     return spark.createDataFrame(rows, MANIFEST_SCHEMA)
 
 
-# Made up for the tests: three good trips, a negative fare, a cut-off line, and a missing time and vendor.
+def trip(vendor: str | None, pickup: str, passengers: int, distance: float, fare: float, payment: str = "1") -> str:
+    """A feed line; without a vendor the field is missing."""
+    fields = {"vendor_id": vendor, "pickup_datetime": pickup, "passenger_count": passengers, "trip_distance": distance, "fare_amount": fare, "payment_type": payment}
+    return json.dumps({k: v for k, v in fields.items() if v is not None}, separators=(",", ":"))
+
+
+# Made up for the tests: three good trips (0, 1, 3), a line cut off (4), a second row for
+# the key of trip 1 (6), and one line that breaks each of the five rules.
 MESSY_BATCH = [
-    '{"vendor_id":"6","pickup_datetime":"2024-01-19 23:41:07","passenger_count":1,"trip_distance":2.75,"fare_amount":14.2,"payment_type":"2"}',
-    '{"vendor_id":"7","pickup_datetime":"2024-01-20 00:03:55","passenger_count":3,"trip_distance":9.6,"fare_amount":38.4,"payment_type":"1"}',
-    '{"vendor_id":"6","pickup_datetime":"2024-01-20 00:20:41","passenger_count":2,"trip_distance":1.9,"fare_amount":-7.3,"payment_type":"4"}',
-    '{"vendor_id":"7","pickup_datetime":"2024-01-20 01:12:30","passenger_count":4,"trip_distance":0.8,"fare_amount":6.6,"payment_type":"1"}',
-    '{"vendor_id":"7","pickup_datetime":"2024-01-20 01:1',
-    '{"vendor_id":"6","pickup_datetime":null,"passenger_count":1,"trip_distance":3.3,"fare_amount":16.9,"payment_type":"2"}',
-    '{"vendor_id":null,"pickup_datetime":"2024-01-20 02:47:18","passenger_count":5,"trip_distance":6.4,"fare_amount":27.7,"payment_type":"1"}',
+    trip("6", "2024-01-19 23:41:07", 1, 2.75, 14.2, "2"),
+    trip("7", "2024-01-20 00:03:55", 3, 9.6, 38.4),
+    trip("6", "2024-01-20 00:20:41", 2, 0.0, 7.3, "4"),
+    trip("7", "2024-01-20 01:12:30", 4, 0.8, 6.6),
+    trip("7", "2024-01-20 01:19:02", 1, 5.1, 21.5)[:52],
+    trip("6", "2024-01-20 01:44:10", 9, 3.3, 16.9, "2"),
+    trip("7", "2024-01-20 00:03:55", 5, 9.6, 12.0),
+    trip("7", "2024-01-20 02:05:28", 2, 4.4, 0.0, "3"),
+    trip("6", "2024-02-30 10:00:00", 1, 1.2, 8.1),
+    trip(None, "2024-01-20 02:47:18", 5, 6.4, 27.7),
 ]

@@ -16,7 +16,7 @@ def _parse(spark, root, lines):
 
 def test_line_outcomes(spark, tmp_root):
     # Made-up feed lines, many deliberately broken, each with the outcome the reader must give.
-    ok = '"vendor_id":"1","pickup_datetime":"2024-01-01 10:00:00"'
+    ok = '"vendor_id":"7","pickup_datetime":"2024-01-23 04:17:36"'
     cases = {
         # integer field: text, quoted digits, empty text, 2.0 and 3e9 are corrupt
         '{"passenger_count":"x"}': "corrupt",

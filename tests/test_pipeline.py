@@ -25,21 +25,21 @@ def test_messy_batch_end_to_end(spark, tmp_root, landed):
     root, files = landed
     layout = Layout(tmp_root + "/lake")
     run = pipeline.run(spark, root, files, layout)
-    assert (run.bronze.parsed_rows, run.bronze.bronze_rows, run.bronze.dead_letters) == (7, 6, 1)
+    assert (run.bronze.parsed_rows, run.bronze.bronze_rows, run.bronze.dead_letters) == (10, 9, 1)
     q = run.quality.first()
-    assert (q.bronze_rows, q.silver_rows, q.quarantine_rows, q.duplicates_removed, q.pass_rate) == (6, 3, 3, 0, 50.0)
+    assert (q.bronze_rows, q.silver_rows, q.quarantine_rows, q.duplicates_removed, q.pass_rate) == (9, 3, 5, 1, 33.3)
     vendors = _rows(run.gold["vendor_revenue_summary"], ["vendor_id", "total_trips", "total_revenue", "avg_fare", "avg_distance_miles", "avg_passengers", "max_fare"])
     assert vendors == [("6", 1, 14.2, 14.2, 2.75, 1.0, 14.2), ("7", 2, 45.0, 22.5, 5.2, 3.5, 38.4)]
     pay = _rows(run.gold["payment_distribution"], ["payment_type", "trip_count", "revenue", "revenue_share_%", "payment_label"])
     assert pay == [("1", 2, 45.0, 76.01, "Credit Card"), ("2", 1, 14.2, 23.99, "Cash")]
     assert [r.total_revenue for r in run.gold["vendor_revenue_summary"].collect()] == [45.0, 14.2]
     summary = {r.layer: (r.row_count, r.column_count) for r in run.summary.collect()}
-    assert summary == {"bronze": (6, 6), "silver": (3, 6), "vendor_revenue_summary": (2, 7), "payment_distribution": (2, 5)}
+    assert summary == {"bronze": (9, 6), "silver": (3, 6), "vendor_revenue_summary": (2, 7), "payment_distribution": (2, 5)}
     dead = read_dead_letters(spark, layout.dead_letters).collect()
     assert [r.raw_line for r in dead] == [MESSY_BATCH[4]]
     quarantine = silver.read_quarantine(spark, layout)
     flags = _rows(quarantine, ["vendor_id_not_null", "pickup_datetime_not_null", "fare_amount_positive"])
-    assert flags == sorted([(False, True, True), (True, False, True), (True, True, False)], key=repr)
+    assert flags == sorted([(False, True, True), (True, False, True), (True, True, False), (True, True, True), (True, True, True)], key=repr)
 
 
 def test_rerun_of_a_batch_changes_nothing(spark, tmp_root, landed):
@@ -48,7 +48,7 @@ def test_rerun_of_a_batch_changes_nothing(spark, tmp_root, landed):
     pipeline.run(spark, root, files, layout)
     second = pipeline.run(spark, root, files, layout)
     q = second.quality.first()
-    assert (q.bronze_rows, q.silver_rows, q.quarantine_rows) == (6, 3, 3)
+    assert (q.bronze_rows, q.silver_rows, q.quarantine_rows) == (9, 3, 5)
     assert read_dead_letters(spark, layout.dead_letters).count() == 1
 
 
@@ -127,10 +127,10 @@ def test_pending_ingest_reads_only_new_batches(spark, tmp_root):
     second = manifest(spark, [("a.json", "batch", 1), ("b.json", "batch", 2), ("empty.json", "batch", 3)])
     assert bronze.pending_batches(spark, second, layout) == [2, 3]
     run = bronze.ingest_new(spark, tmp_root + "/in", second, layout)
-    assert (run.parsed_rows, run.bronze_rows, run.dead_letters) == (4, 3, 1)
-    assert bronze.read_bronze(spark, layout).count() == 6
+    assert (run.parsed_rows, run.bronze_rows, run.dead_letters) == (7, 6, 1)
+    assert bronze.read_bronze(spark, layout).count() == 9
     ledger = {r.ingest_batch: (r.files, r.parsed_rows) for r in bronze.read_ledger(spark, layout).collect()}
-    assert ledger == {1: (1, 3), 2: (1, 4), 3: (1, 0)}
+    assert ledger == {1: (1, 3), 2: (1, 7), 3: (1, 0)}
     assert bronze.pending_batches(spark, second, layout) == []
 
 
@@ -159,11 +159,11 @@ def test_directory_ingest_without_manifest(spark, tmp_root):
     write_file(tmp_root, "raw/part1.json", MESSY_BATCH)
     layout = Layout(tmp_root + "/lake")
     run = bronze.ingest_directory(spark, tmp_root + "/raw", layout, batch_id=5)
-    assert (run.parsed_rows, run.bronze_rows, run.dead_letters) == (7, 6, 1)
+    assert (run.parsed_rows, run.bronze_rows, run.dead_letters) == (10, 9, 1)
     bronze.ingest_directory(spark, tmp_root + "/raw", layout, batch_id=5)
-    assert bronze.read_bronze(spark, layout).count() == 6
+    assert bronze.read_bronze(spark, layout).count() == 9
     bronze.ingest_directory(spark, tmp_root + "/raw", layout)
-    assert bronze.read_bronze(spark, layout).count() == 12
+    assert bronze.read_bronze(spark, layout).count() == 18
     assert bronze.read_dead_letter_table(spark, layout).count() == 2
     assert silver.refine(spark, layout).silver.count() == 3
 
@@ -173,4 +173,4 @@ def test_command_line_directory_ingest(spark, tmp_root, capsys):
 
     write_file(tmp_root, "raw/part1.json", MESSY_BATCH)
     main(["ingest-dir", "--source", tmp_root + "/raw", "--root", tmp_root + "/lake", "--batch-id", "9"])
-    assert capsys.readouterr().out.strip() == "ingested 6 rows, 1 dead letters"
+    assert capsys.readouterr().out.strip() == "ingested 9 rows, 1 dead letters"

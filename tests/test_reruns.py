@@ -66,7 +66,7 @@ def test_a_failed_refine_leaves_silver_readable(spark, tmp_root):
     with pytest.raises(PySparkException):  # the only rule lets a missing vendor through
         silver.refine(spark, layout, rules={"any": F.col("trip_distance") > 0})
     assert silver.read_silver(spark, layout).count() == 3
-    assert silver.read_quarantine(spark, layout).count() == 3
+    assert silver.read_quarantine(spark, layout).count() == 5
 
 
 def test_revenue_above_a_trillion_is_exact(spark):
