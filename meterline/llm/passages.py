@@ -19,7 +19,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.tables import BROADCAST_ROWS, saved
@@ -67,13 +67,14 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     runs = runs.unionByName(copies.select("doc_id", F.lit(0).alias("start"), F.lit(2**31 - 1).alias("end")))
     removed = saved(runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("_removed")), "removed")
 
-    out = docs.join(_narrow(removed), "doc_id", "left")
+    out = docs.join(_narrow(removed, F.sum(F.size("_removed"))), "doc_id", "left")
     out = out.withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long"), "kept_text": F.lit("").cast("string")})
     return out.mapInArrow(_kept, out.schema).drop("_removed")
 
 
-def _narrow(rows: DataFrame) -> DataFrame:
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+def _narrow(rows: DataFrame, size: Column | None = None) -> DataFrame:
+    """Rows marked to be broadcast if they are few; `size` counts what takes up space."""
+    return F.broadcast(rows) if (rows.agg(F.count("*") if size is None else size).first()[0] or 0) <= BROADCAST_ROWS else rows
 
 
 def _spelt(words: np.ndarray) -> np.ndarray:
