@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from meterline.llm import decontamination, mixing, near_duplicates, passages, personal_data, sharding
+from meterline.llm import graph
 from meterline.llm.graph import components
 
 ODD = [None, "", "  \n", "One", "one ONE", "é ü\tß", "a b c d e", "a b c d e"]
@@ -94,6 +95,11 @@ def test_large_groups_of_near_copies_are_intersected(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in got} == grouped(sets, linked(sets))
 
 
+def test_very_many_edges_have_a_fingerprint(spark):
+    edges = spark.range(3_000_000).selectExpr("id as a", "id + 1 as b")
+    assert graph._fingerprint(edges)[0] == 3_000_000
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(1, 60).selectExpr("id as a", "id - 1 as b")
     assert {r.component for r in components(chain).collect()} == {0}
