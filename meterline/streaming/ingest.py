@@ -36,7 +36,7 @@ class CheckpointMismatch(RuntimeError):
 
 
 class StreamTimeout(RuntimeError):
-    """A streaming run that did not finish within its time limit."""
+    """A streaming run in which no micro-batch ended within the time limit."""
 
 
 def bronze_stream(spark: SparkSession, landing_root: str, schema: T.StructType = FEED_SCHEMA, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -68,12 +68,16 @@ def write_stream(stream: DataFrame, sink: str, checkpoint: str) -> DataStreamWri
 
 
 def drain(writer: DataStreamWriter, timeout_s: float = 600.0) -> StreamingQuery:
-    """Start the query and wait for it to stop by itself; raise on failure or timeout."""
-    query = writer.start()
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
-        query.stop()
-        raise StreamTimeout(f"stream did not finish within {timeout_s} s")
+    """Start the query and wait for it to stop by itself; raise on failure, or if no micro-batch ends for ``timeout_s`` seconds.
+
+    A long backlog may take as many micro-batches, and as much time, as it needs.
+    """
+    query, ended = writer.start(), None
+    while not query.awaitTermination(timeout_s):
+        before, ended = ended, (query.lastProgress or {}).get("batchId")
+        if ended == before:
+            query.stop()
+            raise StreamTimeout(f"no micro-batch of the stream ended within {timeout_s} s")
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"stream failed: {error}")
