@@ -118,7 +118,7 @@ def _rows_of(spark: SparkSession, layout: Layout, files: DataFrame) -> DataFrame
     """Bronze rows of some files, read from their batches alone."""
     batches = [row[0] for row in files.select(BATCH_COLUMN).distinct().collect()]
     named = files.select(F.col("file_path").alias(SOURCE_FILE_COLUMN))
-    return bronze.read_bronze(spark, layout).where(F.col(BATCH_COLUMN).isin(batches)).join(named, SOURCE_FILE_COLUMN, "left_semi")
+    return bronze.read_batches(spark, layout, batches).join(named, SOURCE_FILE_COLUMN, "left_semi")
 
 
 def _days(trips: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from helpers import MESSY_BATCH, manifest, write_file
 from meterline.operators.metrics import distribution, revenue_shares
 from meterline.plans import bronze, pipeline, silver
 from meterline.plans.layout import Layout
-from meterline.session import checkpoint_root
+from meterline.session import checkpoint_root, names_in
 
 
 def test_a_late_file_of_a_known_batch_is_ingested(spark, tmp_root):
@@ -86,3 +86,18 @@ def test_checkpoint_folder_is_required_on_a_cluster():
 
     with pytest.raises(RuntimeError):
         checkpoint_root(Session())
+
+
+def test_successive_batches_share_a_folder_and_are_replaced_one_by_one(spark, tmp_root):
+    layout, land = Layout(tmp_root + "/lake"), tmp_root + "/in"
+    names = [f"{k}.json" for k in range(5)]
+    for name in names:
+        write_file(land, name, MESSY_BATCH[:5])
+    files = manifest(spark, [(name, "batch", 1000 + k) for k, name in enumerate(names)])
+    bronze.ingest(spark, land, files, layout)
+    assert [len([n for n in names_in(spark, table) if "=" in n]) for table in (layout.bronze, layout.dead_letters)] == [1, 1]
+    write_file(land, names[2], MESSY_BATCH[:2])
+    bronze.ingest(spark, land, files, layout, batches=[1002])
+    for table, counts in ((bronze.read_bronze(spark, layout), [4, 4, 2, 4, 4]), (bronze.read_dead_letter_table(spark, layout), [1, 1, 0, 1, 1])):
+        found = {row["ingest_batch"]: row["count"] for row in table.groupBy("ingest_batch").count().collect()}
+        assert [found.get(1000 + k, 0) for k in range(5)] == counts
