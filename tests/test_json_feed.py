@@ -1,10 +1,13 @@
 """The JSON-lines reader: which lines parse, which become dead letters."""
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from helpers import manifest, write_file
+from meterline.plans import bronze
 from meterline.plans.bronze import parse_batches, stage_batches
 from meterline.schema import CORRUPT_COLUMN
+from meterline.session import path_exists
 from meterline.sources.json_feed import read_json
 
 
@@ -114,3 +117,25 @@ def test_unlisted_files_are_reported(spark, tmp_root):
     m = manifest(spark, [("a.json", "batch", 1)])
     got = [(r.file_path, r.bytes) for r in unlisted_files(spark, tmp_root + "/in", m).collect()]
     assert got == [("stray/b.json", len('{"vendor_id":"2"}'))]
+
+
+def test_plain_paths_are_not_decoded_by_patterns(spark, tmp_root, capsys):
+    write_file(tmp_root, "a+b.json", ['{"vendor_id":"1"}'])
+    rows = read_json(spark, tmp_root)
+    rows.explain()
+    assert "regexp" not in capsys.readouterr().out
+    assert [r["_source_file"] for r in rows.collect()] == ["a+b.json"]
+
+
+def test_many_files_are_found_by_their_folders(spark, tmp_root, monkeypatch):
+    there = ["a.json", "in dir+1/b%c.json", "in dir+1/d.json", "in dir+1/deeper/e.json"]
+    for path in [*there, "in dir+1/_hidden.json", "_hidden/f.json"]:
+        write_file(tmp_root, path, ["{}"])
+    missing = ["in dir+1/_hidden.json", "_hidden/f.json", "in dir+1/gone.json", "gone/g.json"]
+    rows = [Row(file_path=path) for path in [*missing, *there]]
+    one_by_one = bronze.readable(spark, tmp_root, rows)
+    looked_up = []
+    monkeypatch.setattr(bronze, "path_exists", lambda spark, path: looked_up.append(path) or path_exists(spark, path))
+    monkeypatch.setattr(bronze, "LISTED_FROM", 3)
+    assert bronze.readable(spark, tmp_root, rows) == one_by_one == (rows[4:], rows[:4])
+    assert not [path for path in looked_up if path.endswith(".json")]
