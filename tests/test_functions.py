@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from meterline.functions.rules import in_range, not_null, positive
 from meterline.functions.scalars import half_up_ratio, label, pattern_shape, percent, rounded, typed_timestamp
+from meterline.schema import PICKUP_PATTERN
 
 
 def _one(spark, values, dtype, expr):
@@ -41,6 +42,17 @@ def test_typed_timestamp_accepts_only_the_exact_shape(spark):
     assert got[1:] == [None] * (len(values) - 1)
 
 
+def test_typed_timestamp_casts_only_what_the_pattern_reads(spark, capsys):
+    # made-up texts: a line break at the end, leap days, hour 24, second 60, first and last year
+    values = ["2024-01-31 08:05:09\n", "2024-02-29 00:00:00", "2023-02-29 00:00:00", "2024-01-31 24:00:00", "2024-01-31 23:59:60", "0000-01-01 00:00:00", "9999-12-31 23:59:59"]
+    texts = spark.createDataFrame([(v,) for v in values], "v string")
+    read = F.when(F.col("v").rlike(pattern_shape(PICKUP_PATTERN)), F.try_to_timestamp("v", F.lit(PICKUP_PATTERN)))
+    typed = texts.select(typed_timestamp("v").alias("cast"), read.alias("read"))
+    assert typed.where(~F.col("cast").eqNullSafe(F.col("read"))).count() == 0
+    typed.select("cast").explain()
+    assert "gettimestamp" not in capsys.readouterr().out.lower()
+
+
 def test_positive_rule(spark):
     values = [1.5, 0.0, -1.0, float("nan"), float("inf"), float("-inf"), None, 1e-9]
     got = _one(spark, values, T.DoubleType(), positive)

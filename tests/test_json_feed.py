@@ -8,7 +8,7 @@ from meterline.plans import bronze
 from meterline.plans.bronze import parse_batches, stage_batches
 from meterline.schema import CORRUPT_COLUMN
 from meterline.session import path_exists
-from meterline.sources.json_feed import read_json
+from meterline.sources.json_feed import read_json, relative_file
 
 
 def _parse(spark, root, lines):
@@ -139,3 +139,21 @@ def test_many_files_are_found_by_their_folders(spark, tmp_root, monkeypatch):
     monkeypatch.setattr(bronze, "LISTED_FROM", 3)
     assert bronze.readable(spark, tmp_root, rows) == one_by_one == (rows[4:], rows[:4])
     assert not [path for path in looked_up if path.endswith(".json")]
+
+
+def test_one_task_reads_many_small_files(spark, tmp_root):
+    for i in range(640):
+        write_file(tmp_root, f"landing/{i}.json", ["{}"])
+    assert read_json(spark, tmp_root).rdd.getNumPartitions() <= 8
+
+
+def test_file_paths_are_relative_to_the_landing_root(spark):
+    def relative(uri, root):
+        return spark.range(1).select(relative_file(F.lit(uri), root)).first()[0]
+
+    assert relative("file:///in/a/b.json", "/in") == relative("file:///in/a/b.json", "file:///in/") == "a/b.json"
+    assert relative("file:///in/in/b.json", "/in") == "in/b.json"
+    assert relative("file:///in/a%20+b.json", "/in") == "a +b.json"
+    assert relative("file:///my%20in/a.json", "/my in") == "a.json"
+    assert relative("hdfs://host:8020/in/a.json", "hdfs://host:8020/in") == "a.json"
+    assert relative("file:///other/a.json", "/in") is None
